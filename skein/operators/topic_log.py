@@ -130,66 +130,92 @@ def late_records(log: DataFrame, bucket: int = OFFSET_BUCKET) -> DataFrame:
 
 
 RETRY_SCHEMA = "topic string, partition int, offset bigint, original_offset bigint"
+_RETRY_GROUP = ["topic", "partition", "group_tb", "k", "v"]
 
 
-def _retries_in_group(pdf: pd.DataFrame, window_us: int) -> pd.DataFrame:
-    """Within one (partition, key, value, time bucket) group: the latest earlier offset in time range."""
-    queries = pdf[pdf["is_query"]]
-    if queries.empty:
-        return pd.DataFrame({"topic": [], "partition": [], "offset": [], "original_offset": []})
-    cand = pdf.sort_values("offset")
-    c_off = cand["offset"].to_numpy()
-    c_ts = cand["ts_us"].to_numpy()
-    q_off = queries["offset"].to_numpy()
-    q_ts = queries["ts_us"].to_numpy()
-    # Candidates strictly before each query in offset order: scan back to the first in range.
-    ends = np.searchsorted(c_off, q_off, side="left")
-    found = np.full(len(q_off), -1, dtype=np.int64)
-    for i in range(len(q_off)):
-        j = ends[i] - 1
-        t = q_ts[i]
-        while j >= 0:
-            if abs(c_ts[j] - t) <= window_us:
-                found[i] = c_off[j]
-                break
-            j -= 1
-    hit = found >= 0
-    return pd.DataFrame({
-        "topic": queries["topic"].to_numpy()[hit],
-        "partition": queries["partition"].to_numpy()[hit],
-        "offset": q_off[hit],
-        "original_offset": found[hit],
-    })
-
-
-def producer_retries(log: DataFrame, window_us: int = 5_000_000) -> DataFrame:
+def _scan_retries(batches, window_us: int):
+    """Per task: rows sorted by group then offset; find each query's latest earlier offset in range.
+
+    Every row of a group is a candidate; a query looks back one row at a time,
+    vectorised over all still unresolved queries, until a candidate lies within
+    ``window_us`` or its group ends.
+    """
+    frames = list(batches)
+    if not frames:
+        return
+    pdf = pd.concat(frames, ignore_index=True)
+    if pdf.empty:
+        return
+    n = len(pdf)
+    new_group = np.zeros(n, dtype=bool)
+    new_group[0] = True
+    for col in _RETRY_GROUP:
+        values = pdf[col].to_numpy()
+        new_group[1:] |= values[1:] != values[:-1]
+    group_start = np.maximum.accumulate(np.where(new_group, np.arange(n), 0))
+    offsets = pdf["offset"].to_numpy()
+    ts = pdf["ts_us"].to_numpy()
+    pending = np.flatnonzero(pdf["is_query"].to_numpy())
+    found = np.full(n, -1, dtype=np.int64)
+    step = 1
+    while pending.size:
+        back = pending - step
+        pending = pending[back >= group_start[pending]]
+        back = pending - step
+        if not pending.size:
+            break
+        hit = np.abs(ts[back] - ts[pending]) <= window_us
+        found[pending[hit]] = offsets[back[hit]]
+        pending = pending[~hit]
+        step += 1
+    rows = np.flatnonzero(found >= 0)
+    if rows.size:
+        yield pd.DataFrame({
+            "topic": pd.Series(pdf["topic"].to_numpy()[rows], dtype=object),
+            "partition": pd.Series(pdf["partition"].to_numpy()[rows], dtype="int32"),
+            "offset": pd.Series(offsets[rows], dtype="int64"),
+            "original_offset": pd.Series(found[rows], dtype="int64"),
+        })
+
+
+def producer_retries(log: DataFrame, window_us: int = 5_000_000, bucket_us: int | None = None) -> DataFrame:
     """Records a producer sent again: equal key and value bytes at a later offset, close in time.
 
-    Keys and values are compared through SHA-256 digests of their bytes plus a
-    null flag, so large payloads are hashed once and never shuffled. Records are
-    grouped by partition, key, value and a time bucket of ``window_us``; each
-    record also joins the two neighbouring buckets as a candidate, so a group is
-    bounded by three time windows of one key and value, however hot the key.
-    Inside a group a scan finds, per record, the largest earlier offset within
-    the time window.
+    Keys and values are compared through SHA-256 digests of their bytes, so
+    large payloads are hashed once and never shuffled. Records are grouped by
+    partition and time bucket (``bucket_us``, at least ``window_us``); a record
+    within ``window_us`` of its bucket's edge is also sent to the neighbouring
+    bucket as a candidate, so every record meets all records it can match
+    without any pairing of rows. Each task sorts its rows by group and offset
+    and scans back from every record, vectorised, to its latest earlier match.
     """
+    bucket_us = max(bucket_us or 4 * window_us, window_us)
     recs = records(log, columns=["timestamp", "key", "value"]).select(
         *RECORD_ID, F.unhex(F.sha2("key", 256)).alias("k"), F.col("key").isNull().alias("k_null"),
         F.unhex(F.sha2("value", 256)).alias("v"), F.col("value").isNull().alias("v_null"),
         F.unix_micros("timestamp").alias("ts_us"))
-    group_keys = [*PARTITION_ID, "k", "k_null", "v", "v_null"]
+    pair = [*PARTITION_ID, "k", "k_null", "v", "v_null"]
     # Only key/value pairs stored at least twice in a partition can hold retries.
-    repeated = (recs.groupBy(*group_keys).agg(F.count(F.lit(1)).alias("n"))
+    repeated = (recs.groupBy(*pair).agg(F.count(F.lit(1)).alias("n"))
                 .where(F.col("n") > 1).drop("n"))
-    cand = recs.join(repeated, [recs[c].eqNullSafe(repeated[c]) for c in group_keys], "left_semi")
-    shifted = cand.select(
-        *RECORD_ID, "k", "k_null", "v", "v_null", "ts_us",
-        F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1))).alias("shift")).select(
-        *group_keys, "offset", "ts_us",
-        (F.floor(F.col("ts_us") / F.lit(window_us)) + F.col("shift")).alias("group_tb"),
-        (F.col("shift") == 0).alias("is_query"))
-    return (shifted.groupBy(*group_keys, "group_tb")
-            .applyInPandas(lambda pdf: _retries_in_group(pdf, window_us), RETRY_SCHEMA))
+    cand = recs.join(repeated, [recs[c].eqNullSafe(repeated[c]) for c in pair], "left_semi")
+    tb = F.floor(F.col("ts_us") / F.lit(bucket_us))
+    into_previous = F.col("ts_us") - tb * F.lit(bucket_us) < F.lit(window_us)
+    into_next = (tb + 1) * F.lit(bucket_us) - F.col("ts_us") <= F.lit(window_us)
+    shifts = F.filter(F.array(F.lit(0), F.when(into_previous, F.lit(-1)), F.when(into_next, F.lit(1))),
+                      lambda x: x.isNotNull())
+    spread = cand.select(
+        "topic", "partition", "offset", "ts_us",
+        F.concat(F.coalesce(F.col("k"), F.lit(b"").cast("binary")), F.col("k_null").cast("string").cast("binary"))
+        .alias("k"),
+        F.concat(F.coalesce(F.col("v"), F.lit(b"").cast("binary")), F.col("v_null").cast("string").cast("binary"))
+        .alias("v"),
+        tb.alias("tb"), F.explode(shifts).alias("shift"))
+    grouped = spread.select("topic", "partition", "offset", "ts_us", "k", "v",
+                            (F.col("tb") + F.col("shift")).alias("group_tb"),
+                            (F.col("shift") == 0).alias("is_query"))
+    ordered = grouped.repartition("topic", "partition", "group_tb").sortWithinPartitions(*_RETRY_GROUP, "offset")
+    return ordered.mapInPandas(lambda it: _scan_retries(it, window_us), RETRY_SCHEMA)
 
 
 def hot_keys(log: DataFrame, k: int = 10, spread: int = 64) -> DataFrame:
