@@ -273,3 +273,27 @@ SELECT c.topic, c."partition", c."offset", c.trace_id, c.parent_span_id AS span_
 FROM ctx c LEFT JOIN s ON s.trace_id = c.trace_id AND s.span_id = c.parent_span_id
 WHERE c.status = 'valid'
 """
+
+# Full upper-case mappings that DuckDB's upper() lacks: sharp s and the Latin ligatures.
+_FULL_UPPER = [("ß", "SS"), ("ﬀ", "FF"), ("ﬁ", "FI"), ("ﬂ", "FL"), ("ﬃ", "FFI"), ("ﬄ", "FFL"), ("ﬅ", "ST"),
+               ("ﬆ", "ST")]
+
+
+def _upper(expr: str) -> str:
+    for char, upper in _FULL_UPPER:
+        expr = f"replace({expr}, '{char}', '{upper}')"
+    return f"upper({expr})"
+
+
+UPPERCASE_RECORDS_SQL = f"""
+SELECT "partition", "offset", 'output-topic' AS topic, {_upper(q.decoded('key'))} AS key,
+       {_upper(q.decoded('value'))} AS value
+FROM {_INPUT}
+"""
+
+UPPERCASE_RELAY_SQL = f"""
+SELECT "partition" AS source_partition, "offset" AS source_offset, key, value, line
+FROM (SELECT "partition", "offset", {_upper('k')} AS key, {_upper('v')} AS value,
+             'Consumed message: ' || {q.shown('v')} AS line
+      FROM (SELECT "partition", "offset", {q.decoded('key')} AS k, {q.decoded('value')} AS v FROM {_INPUT}))
+"""

@@ -164,7 +164,7 @@ _FIRSTS = """(SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION
                                                          ORDER BY arrival_ts) AS rn FROM span_records) WHERE rn = 1)"""
 
 _FRAGMENT_ROWS = """
-SELECT *, sum(is_new) OVER (PARTITION BY trace_id ORDER BY arrival_ts ROWS UNBOUNDED PRECEDING) AS fragment
+SELECT *, sum(is_new) OVER (PARTITION BY trace_id ORDER BY arrival_ts) AS fragment
 FROM (SELECT *, CASE WHEN arrival_ts - lag(arrival_ts) OVER (PARTITION BY trace_id ORDER BY arrival_ts)
                           > INTERVAL 10 SECOND THEN 1 ELSE 0 END AS is_new FROM span_records)
 """
@@ -261,3 +261,33 @@ SPAN_FORWARDING_SQL = """
 SELECT trace_id, span_id, nullif(parent_span_id, '') AS parent_span_id, service_name, kind, start_us
 FROM span_records
 """
+
+SPAN_INGEST_SQL = """
+WITH ok AS (SELECT batch_id, received_ts, body FROM otlp_batches
+            WHERE json_valid(body) AND json_type(body, '$.resourceSpans') = 'ARRAY'),
+     rs AS (SELECT batch_id, received_ts, unnest(json_extract(body, '$.resourceSpans[*]')) AS r FROM ok),
+     rs2 AS (SELECT batch_id, received_ts, r,
+                    (SELECT json_extract_string(a, '$.value.stringValue')
+                     FROM unnest(json_extract(r, '$.resource.attributes[*]')) AS t(a)
+                     WHERE json_extract_string(a, '$.key') = 'service.name' LIMIT 1) AS service_name
+             FROM rs),
+     ss AS (SELECT batch_id, received_ts, service_name, unnest(json_extract(r, '$.scopeSpans[*]')) AS s FROM rs2),
+     sp AS (SELECT batch_id, received_ts, service_name, unnest(json_extract(s, '$.spans[*]')) AS x FROM ss)
+SELECT batch_id, x->>'$.traceId' AS trace_id, x->>'$.spanId' AS span_id,
+       nullif(x->>'$.parentSpanId', '') AS parent_span_id, x->>'$.name' AS name,
+       CAST(x->>'$.kind' AS INTEGER) AS kind, service_name,
+       CAST(CAST(x->>'$.startTimeUnixNano' AS HUGEINT) // 1000 AS BIGINT) AS start_us,
+       CAST(CAST(x->>'$.endTimeUnixNano' AS HUGEINT) // 1000 AS BIGINT) AS end_us,
+       received_ts AS arrival_ts
+FROM sp
+"""
+
+TRACE_STORE_INGEST_SQL = f"""
+WITH s AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY trace_id, span_id ORDER BY arrival_ts) AS rn
+                          FROM ({SPAN_INGEST_SQL})) WHERE rn = 1),
+     g AS (SELECT *, CASE WHEN arrival_ts - lag(arrival_ts) OVER (PARTITION BY trace_id ORDER BY arrival_ts)
+                              > INTERVAL 10 SECOND THEN 1 ELSE 0 END AS is_new FROM s),
+     f AS (SELECT *, sum(is_new) OVER (PARTITION BY trace_id ORDER BY arrival_ts) AS fragment FROM g)
+SELECT trace_id, min(arrival_ts) AS opened, max(arrival_ts) + INTERVAL 10 SECOND AS closed, count(*) AS n_spans
+FROM f GROUP BY trace_id, fragment
+"""
