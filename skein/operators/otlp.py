@@ -100,21 +100,33 @@ def _span_document(df_span_cols: dict[str, Column]) -> Column:
                     ).alias("attributes"))
 
 
-def batch_spans(spans: DataFrame, window: str = "1 hour", buckets: int = 16,
-                time: str = "arrival_ts") -> DataFrame:
+def batch_spans(spans: DataFrame, window: str = "1 hour", buckets: int | None = None,
+                time: str = "arrival_ts", max_spans: int = 1000) -> DataFrame:
     """Group span rows into OTLP/JSON batch documents, one service per batch.
 
     A batch holds the spans of one ``service_name`` (null service in its own
-    batches) whose ``time`` falls in one window, split into ``buckets`` by a hash
-    of the span, which bounds each batch's size. Every input row lands in exactly
-    one batch; nothing is sampled. Works on streams once ``time`` has a watermark.
-    Returns ``service_name``, ``window_start``, ``bucket``, ``n_spans`` and ``body``.
+    batches) whose ``time`` falls in one window, split into hash buckets of the
+    span. With ``buckets`` unset, each (service, window) gets
+    ``ceil(count / max_spans)`` buckets from a small per-window count table, so
+    batches stay near ``max_spans`` however busy a service is; a fixed
+    ``buckets`` is what a stream uses. Every input row lands in exactly one
+    batch; nothing is sampled. Returns ``service_name``, ``window_start``,
+    ``bucket``, ``n_spans`` and ``body``.
     """
     cols = {c: F.col(c) for c in ["trace_id", "span_id", "parent_span_id", "name", "kind",
                                  "start_us", "end_us", "attributes"]}
-    bucket = F.pmod(F.xxhash64("trace_id", "span_id", "start_us", time), F.lit(buckets))
-    grouped = (spans.withColumn("_doc", _span_document(cols)).withColumn("bucket", bucket)
-               .groupBy("service_name", F.window(time, window).alias("w"), "bucket")
+    keyed = spans.withColumn("w", F.window(time, window)).withColumn(
+        "_h", F.xxhash64("trace_id", "span_id", "start_us", time))
+    if buckets is None:
+        sizes = keyed.groupBy("service_name", "w").agg(
+            F.ceil(F.count(F.lit(1)) / F.lit(max_spans)).cast("bigint").alias("_n"))
+        keyed = keyed.join(sizes, [keyed["service_name"].eqNullSafe(sizes["service_name"]),
+                                   keyed["w"] == sizes["w"]]).drop(sizes["service_name"]).drop(sizes["w"])
+        bucket = F.pmod(F.col("_h"), F.col("_n"))
+    else:
+        bucket = F.pmod(F.col("_h"), F.lit(buckets))
+    grouped = (keyed.withColumn("_doc", _span_document(cols)).withColumn("bucket", bucket)
+               .groupBy("service_name", "w", "bucket")
                .agg(F.collect_list("_doc").alias("docs")))
     resource_attrs = F.when(F.col("service_name").isNull(), F.array().cast(ATTRS)).otherwise(F.array(
         F.struct(F.lit(SERVICE_NAME).alias("key"),

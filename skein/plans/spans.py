@@ -17,9 +17,9 @@ from skein.operators import traces as ops
 from skein.plans.common import load, stage, workspace, write_table
 from skein.sources.tables import OTLP_BATCHES, SPAN_RECORDS
 
-# Default arrival window and hash buckets of a forwarded batch.
+# Default arrival window of a forwarded batch and the span count a batch aims at.
 BATCH_WINDOW = "1 hour"
-BATCH_BUCKETS = 16
+BATCH_SPANS = 1000
 
 
 def ingest(batches: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -52,9 +52,9 @@ def trace_store_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{ws}/fragments").select("trace_id", "opened", "closed", "n_spans")
 
 
-def forward(spans: DataFrame, location: str, window: str = BATCH_WINDOW, buckets: int = BATCH_BUCKETS) -> None:
+def forward(spans: DataFrame, location: str, window: str = BATCH_WINDOW, max_spans: int = BATCH_SPANS) -> None:
     """Write span rows as batch documents, one JSON document per line."""
-    otlp.batch_spans(spans, window, buckets).select("body").write.mode("errorifexists").text(location)
+    otlp.batch_spans(spans, window, max_spans=max_spans).select("body").write.mode("errorifexists").text(location)
 
 
 def read_forwarded(spark: SparkSession, location: str) -> DataFrame:
@@ -65,10 +65,10 @@ def read_forwarded(spark: SparkSession, location: str) -> DataFrame:
 
 
 def span_batches(spark: SparkSession, data_dir: str, window: str = BATCH_WINDOW,
-                 buckets: int = BATCH_BUCKETS) -> DataFrame:
+                 max_spans: int = BATCH_SPANS) -> DataFrame:
     """Batch spans per service and arrival window, then parse the batches back."""
     out = f"{workspace(spark, 'span-batches')}/batches"
-    forward(load(spark, data_dir, SPAN_RECORDS), out, window, buckets)
+    forward(load(spark, data_dir, SPAN_RECORDS), out, window, max_spans)
     return read_forwarded(spark, out).select("trace_id", "span_id", "parent_span_id", "name", "kind",
                                              "service_name", "start_us", "end_us")
 

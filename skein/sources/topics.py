@@ -37,12 +37,15 @@ PRINTER_GROUP = "consumer-group"
 
 
 def records(log: DataFrame, topics: Iterable[str] | None = None,
-            columns: Iterable[str] | None = None) -> DataFrame:
-    """One row per stored record of the chosen topics, exact copies collapsed.
+            columns: Iterable[str] | None = None, exact_copies: bool = True) -> DataFrame:
+    """One row per stored record of the chosen topics, stored copies collapsed.
 
     ``columns`` prunes the log before the de-duplicating shuffle, so only the
     columns a job needs travel over the network. The topic filter is pushed into
-    the scan.
+    the scan. A stored log repeats a record only as an exact copy (a re-ingested
+    segment), so distinct rows are distinct records: a hash aggregate with
+    map-side combining, no sort. With ``exact_copies=False`` rows sharing an
+    identity may differ, and the first one seen is kept.
     """
     df = log
     if topics is not None:
@@ -50,7 +53,7 @@ def records(log: DataFrame, topics: Iterable[str] | None = None,
     if columns is not None:
         wanted = list(dict.fromkeys([*RECORD_ID, *columns]))
         df = df.select(*wanted)
-    return df.dropDuplicates(RECORD_ID)
+    return df.distinct() if exact_copies else df.dropDuplicates(RECORD_ID)
 
 
 def values(log: DataFrame, topic: str, keep: Iterable[str] = ()) -> DataFrame:

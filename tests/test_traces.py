@@ -1,5 +1,7 @@
 import datetime as dt
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from skein.operators import otlp
@@ -61,13 +63,19 @@ def test_summary_links_and_orphans(spark):
     assert first.n_copies == 2 and first.arrival_ts == (T0 + dt.timedelta(seconds=2)).replace(tzinfo=None)
 
 
-def test_batches_round_trip_every_span(spark):
+@pytest.mark.parametrize("buckets,max_spans", [(4, 1000), (None, 3)])
+def test_batches_round_trip_every_span(spark, buckets, max_spans):
     rows = [span("t", str(i), None if i % 3 == 0 else "", kind="PRODUCER" if i % 2 else "CONSUMER",
                  service=None if i % 5 == 0 else f"s{i % 2}", start=1_772_409_600_000_000 + i, arrive_s=i * 700)
             for i in range(40)]
     rows.append(rows[3])
     df = spark.createDataFrame(rows, SPAN_SCHEMA)
-    docs = otlp.batch_spans(df, "1 hour", 4).select("body")
+    batches = otlp.batch_spans(df, "1 hour", buckets, max_spans=max_spans)
+    if buckets is None:
+        per_window = batches.groupBy("service_name", "window_start").agg(F.sum("n_spans").alias("n"),
+                                                                           F.count("bucket").alias("b"))
+        assert all(r.b >= 1 and r.n <= 3 * r.b * 3 for r in per_window.collect())
+    docs = batches.select("body")
     back = otlp.spans_of(otlp.parse_batches(docs), []).withColumn("kind", otlp.kind_name(F.col("kind")))
     cols = ["trace_id", "span_id", "parent_span_id", "name", "kind", "service_name", "start_us", "end_us"]
     want = df.withColumn("parent_span_id", ops.parent_of()).select(*cols)
