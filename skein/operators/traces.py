@@ -40,32 +40,93 @@ def first_arrivals(spans: DataFrame, count_copies: bool = False) -> DataFrame:
     return df.where(F.col("_rn") == 1).drop("_rn")
 
 
+# Arrival-time bucket that splits one trace's rows over tasks in batch sessionisation.
+SESSION_BUCKET_US = 300_000_000
+
+
 def fragments(spans: DataFrame, idle: str = TRACE_IDLE, time: str = "arrival_ts",
               with_ids: bool = True) -> DataFrame:
-    """Group span rows into trace fragments separated by ``idle`` without a new arrival.
+    """Group span rows into trace fragments separated by ``idle`` without a new arrival (streams).
 
     A gap of exactly ``idle`` stays in the fragment; anything longer starts a new
     one. Each row is one fragment: ``trace_id``, ``opened`` (first arrival),
     ``closed`` (last arrival plus ``idle``), ``n_spans`` and, with ``with_ids``,
-    the sorted ``span_ids``. Works on streams once ``time`` has a watermark.
+    the sorted ``span_ids``. This is Spark's session window, which a stream
+    keeps in state once ``time`` has a watermark; ``bucketed_fragments`` gives the
+    same rows for tables without sorting a whole trace in one task.
     """
     aggs = [F.count(F.lit(1)).alias("n_spans")]
     if with_ids:
         aggs.append(F.array_sort(F.collect_list("span_id")).alias("span_ids"))
-    out = (spans.groupBy("trace_id", F.session_window(time, idle).alias("s")).agg(*aggs)
-           .select("trace_id", F.col("s.start").alias("opened"), F.col("s.end").alias("closed"),
-                   *[a for a in ["n_spans", "span_ids"] if with_ids or a != "span_ids"]))
-    return out
-
-
-def split_traces(spans: DataFrame, idle_us: int = TRACE_IDLE_US) -> DataFrame:
-    """Traces that the idle period split into several fragments, with their longest arrival gap."""
-    w = Window.partitionBy("trace_id").orderBy("arrival_ts")
-    gaps = spans.select("trace_id", (F.unix_micros("arrival_ts") - F.lag(F.unix_micros("arrival_ts")).over(w))
-                        .alias("gap"))
-    return (gaps.groupBy("trace_id").agg(
-        (F.count_if(F.col("gap") > idle_us) + 1).alias("n_fragments"), F.max("gap").alias("max_gap_us"))
-        .where(F.col("n_fragments") >= 2))
+    return (spans.groupBy("trace_id", F.session_window(time, idle).alias("s")).agg(*aggs)
+            .select("trace_id", F.col("s.start").alias("opened"), F.col("s.end").alias("closed"),
+                    *[a for a in ["n_spans", "span_ids"] if with_ids or a != "span_ids"]))
+
+
+def _bucketed_gaps(spans: DataFrame, time: str, idle_us: int, bucket_us: int) -> tuple[DataFrame, DataFrame]:
+    """Rows with their gap inside (trace, time bucket), and one row per (trace, bucket).
+
+    The per-bucket table carries the gap from the previous non-empty bucket of
+    the trace (``cross_gap``) and whether the bucket continues that bucket's last
+    fragment (``cont``).
+    """
+    rows = spans.withColumn("_t", F.unix_micros(time)).withColumn(
+        "_b", F.floor(F.col("_t") / F.lit(bucket_us)))
+    in_bucket = Window.partitionBy("trace_id", "_b").orderBy("_t")
+    rows = rows.withColumn("_gap", F.col("_t") - F.lag("_t").over(in_bucket))
+    rows = rows.withColumn("_lf", F.sum((F.col("_gap").isNull() | (F.col("_gap") > idle_us)).cast("int"))
+                           .over(in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    per_bucket = rows.groupBy("trace_id", "_b").agg(
+        F.min("_t").alias("_lo"), F.max("_t").alias("_hi"), F.max("_lf").alias("_n"),
+        F.max("_gap").alias("_inner_max"), F.count_if(F.col("_gap") > idle_us).alias("_inner_splits"))
+    by_bucket = Window.partitionBy("trace_id").orderBy("_b")
+    per_bucket = per_bucket.withColumn("cross_gap", F.col("_lo") - F.lag("_hi").over(by_bucket))
+    per_bucket = per_bucket.withColumn("cont", F.coalesce(F.col("cross_gap") <= idle_us, F.lit(False)))
+    return rows, per_bucket
+
+
+def bucketed_fragments(spans: DataFrame, idle_us: int = TRACE_IDLE_US, time: str = "arrival_ts",
+                       with_ids: bool = True, bucket_us: int = SESSION_BUCKET_US) -> DataFrame:
+    """``fragments`` for tables, robust to a trace holding a large share of all spans.
+
+    Rows are sessionised inside (trace, time bucket) with a window; a bucket's
+    first local fragment joins the previous bucket's last fragment when the gap
+    between them is at most ``idle_us``. Which fragment that is follows from a
+    running maximum over the small per-bucket table, so chains across many
+    buckets resolve without another pass over the rows.
+    """
+    rows, per_bucket = _bucketed_gaps(spans, time, idle_us, bucket_us)
+    by_bucket = Window.partitionBy("trace_id").orderBy("_b")
+    # The id of a bucket's last local fragment: itself, unless the bucket holds one
+    # fragment that continues the previous bucket, in which case it inherits.
+    owns_last = (F.col("_n") > 1) | ~F.col("cont")
+    last_id = F.max(F.when(owns_last, F.struct("_b", "_n"))).over(
+        by_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    per_bucket = per_bucket.withColumn("_last", last_id).withColumn(
+        "_prev_last", F.lag("_last").over(by_bucket)).select("trace_id", "_b", "cont", "_prev_last")
+    joined = rows.join(per_bucket, ["trace_id", "_b"])
+    inherit = (F.col("_lf") == 1) & F.col("cont")
+    fid = F.when(inherit, F.col("_prev_last")).otherwise(F.struct(F.col("_b"), F.col("_lf").alias("_n")))
+    aggs = [F.min("_t").alias("_open"), F.max("_t").alias("_close"), F.count(F.lit(1)).alias("n_spans")]
+    if with_ids:
+        aggs.append(F.array_sort(F.collect_list("span_id")).alias("span_ids"))
+    out = joined.withColumn("_fid", fid).groupBy("trace_id", "_fid").agg(*aggs)
+    return out.select("trace_id", F.timestamp_micros("_open").alias("opened"),
+                      F.timestamp_micros(F.col("_close") + F.lit(idle_us)).alias("closed"), "n_spans",
+                      *(["span_ids"] if with_ids else []))
+
+
+def split_traces(spans: DataFrame, idle_us: int = TRACE_IDLE_US, bucket_us: int = SESSION_BUCKET_US) -> DataFrame:
+    """Traces that the idle period split into several fragments, with their longest arrival gap.
+
+    Gaps inside time buckets and gaps between consecutive non-empty buckets are
+    summed up per trace, so no task orders a whole trace.
+    """
+    _, per_bucket = _bucketed_gaps(spans, "arrival_ts", idle_us, bucket_us)
+    per_trace = per_bucket.groupBy("trace_id").agg(
+        (F.sum("_inner_splits") + F.count_if(F.col("cross_gap") > idle_us) + 1).alias("n_fragments"),
+        F.greatest(F.max("_inner_max"), F.max("cross_gap")).alias("max_gap_us"))
+    return per_trace.where(F.col("n_fragments") >= 2)
 
 
 def orphans(spans: DataFrame) -> DataFrame:

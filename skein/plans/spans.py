@@ -47,7 +47,7 @@ def trace_store_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     write_table(bad, f"{ws}/unparsed")
     stored = ops.first_arrivals(spans.drop("batch_id"))
     write_table(stored, f"{ws}/spans")
-    frags = ops.fragments(spark.read.parquet(f"{ws}/spans"), with_ids=False)
+    frags = ops.bucketed_fragments(spark.read.parquet(f"{ws}/spans"), with_ids=False)
     write_table(frags, f"{ws}/fragments")
     return spark.read.parquet(f"{ws}/fragments").select("trace_id", "opened", "closed", "n_spans")
 
@@ -91,7 +91,7 @@ def span_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trace_assembly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.fragments(load(spark, data_dir, SPAN_RECORDS))
+    return ops.bucketed_fragments(load(spark, data_dir, SPAN_RECORDS))
 
 
 def split_traces(spark: SparkSession, data_dir: str) -> DataFrame:

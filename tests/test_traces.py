@@ -95,3 +95,30 @@ def test_unparsable_batches_are_returned_not_lost(spark):
     rows = otlp.spans_of(parsed, ["batch_id"]).collect()
     assert [(r.batch_id, r.parent_span_id, r.kind, r.service_name, r.start_us, r.end_us) for r in rows] == [
         (5, None, 5, "svc", 1772409600123456, 1772409600123457)]
+
+
+def test_bucketed_fragments_equal_session_windows_across_many_buckets(spark):
+    import random
+    rnd = random.Random(3)
+    rows = []
+    for t in range(6):
+        clock = 0.0
+        for i in range(60):
+            clock += rnd.choice([0, 0.5, 3, 9.9, 10, 10.000001, 10.5, 40])
+            rows.append(span(f"t{t}", f"s{i}", None, arrive_s=clock))
+    rows.extend(rows[:5])
+    df = spark.createDataFrame(rows, SPAN_SCHEMA)
+    want = sorted(tuple(r) for r in ops.fragments(df).collect())
+    for bucket_us in (7_000_000, 25_000_000, 3_600_000_000):
+        got = sorted(tuple(r) for r in ops.bucketed_fragments(df, bucket_us=bucket_us).collect())
+        assert got == want
+        split = {r.trace_id: (r.n_fragments, r.max_gap_us) for r in ops.split_traces(df, bucket_us=bucket_us)
+                 .collect()}
+        expected = {}
+        for trace in {r[0] for r in rows}:
+            times = sorted(round(r[8].timestamp() * 1e6) for r in rows if r[0] == trace)
+            gaps = [b - a for a, b in zip(times, times[1:])]
+            n = 1 + sum(g > 10_000_000 for g in gaps)
+            if n >= 2:
+                expected[trace] = (n, max(gaps))
+        assert split == expected
