@@ -27,16 +27,19 @@ def parent_of(col: str = "parent_span_id") -> Column:
     return F.when(F.col(col) != "", F.col(col))
 
 
-def first_arrivals(spans: DataFrame, count_copies: bool = False) -> DataFrame:
+def first_arrivals(spans: DataFrame, count_copies: bool = False, last_arrival: bool = False) -> DataFrame:
     """One row per span, from its earliest arrival; ``n_copies`` counts its stored rows.
 
     A rank-one filter over the span's rows: Spark cuts each partition to its
-    local first row before the shuffle, so copies cost little network.
+    local first row before the shuffle, so copies cost little network. The
+    optional copy count and latest arrival come from the same window.
     """
     w = Window.partitionBy(*SPAN_ID).orderBy("arrival_ts")
     df = spans.withColumn("_rn", F.row_number().over(w))
     if count_copies:
         df = df.withColumn("n_copies", F.count(F.lit(1)).over(Window.partitionBy(*SPAN_ID)))
+    if last_arrival:
+        df = df.withColumn("last_arrival", F.max("arrival_ts").over(Window.partitionBy(*SPAN_ID)))
     return df.where(F.col("_rn") == 1).drop("_rn")
 
 
@@ -129,29 +132,52 @@ def split_traces(spans: DataFrame, idle_us: int = TRACE_IDLE_US, bucket_us: int
     return per_trace.where(F.col("n_fragments") >= 2)
 
 
-def orphans(spans: DataFrame) -> DataFrame:
-    """Spans (earliest arrival) whose non-empty parent names no span of the same trace."""
-    firsts = first_arrivals(spans).withColumn("parent_span_id", parent_of())
+def _orphans_of(firsts: DataFrame) -> DataFrame:
     known = firsts.select(F.col("trace_id").alias("p_trace"), F.col("span_id").alias("p_span"))
     cond = (F.col("trace_id") == F.col("p_trace")) & (F.col("parent_span_id") == F.col("p_span"))
     return firsts.where(F.col("parent_span_id").isNotNull()).join(known, cond, "left_anti")
 
 
+def orphans(spans: DataFrame) -> DataFrame:
+    """Spans (earliest arrival) whose non-empty parent names no span of the same trace."""
+    return _orphans_of(first_arrivals(spans).withColumn("parent_span_id", parent_of()))
+
+
 def summary(spans: DataFrame) -> DataFrame:
-    """Per trace: span count, time range, services, root presence, orphans and arrival range."""
-    firsts = first_arrivals(spans).withColumn("parent_span_id", parent_of())
-    per_trace = firsts.groupBy("trace_id").agg(
-        F.count(F.lit(1)).alias("n_spans"), F.min("start_us").alias("start_us"),
-        F.max("end_us").alias("end_us"),
-        F.array_sort(F.collect_set("service_name")).alias("services"),
-        F.max(F.col("parent_span_id").isNull()).alias("has_root"))
-    arrivals = spans.groupBy("trace_id").agg(F.min("arrival_ts").alias("first_arrival"),
-                                             F.max("arrival_ts").alias("last_arrival"))
-    orphan_counts = orphans(spans).groupBy("trace_id").agg(F.count(F.lit(1)).alias("n_orphans"))
-    return (per_trace.join(arrivals, "trace_id").join(orphan_counts, "trace_id", "left")
-            .select("trace_id", "n_spans", "start_us", "end_us",
-                    (F.col("end_us") - F.col("start_us")).alias("duration_us"), "services", "has_root",
-                    F.coalesce("n_orphans", F.lit(0)).alias("n_orphans"), "first_arrival", "last_arrival"))
+    """Per trace: span count, time range, services, root presence, orphans and arrival range.
+
+    One scan and three shuffles. Spans are de-duplicated by a rank-one window
+    (which also yields each span's latest arrival). Each span then emits a
+    ``has`` row under its own id and a ``wants`` row under its parent's id;
+    aggregating by (trace, id) tells which wanted parents exist, and carries the
+    span's fields for the per-trace aggregate, so no anti-join and no second
+    pass over the spans is needed.
+    """
+    firsts = first_arrivals(spans, last_arrival=True).withColumn("parent_span_id", parent_of())
+    facts = F.struct(F.lit(1).alias("has"), F.lit(0).alias("wants"), F.col("start_us"), F.col("end_us"),
+                     F.col("service_name"), F.col("parent_span_id").isNull().alias("is_root"),
+                     F.col("arrival_ts"), F.col("last_arrival"))
+    wants = F.struct(F.lit(0).alias("has"), F.lit(1).alias("wants"), F.lit(None).cast("bigint").alias("start_us"),
+                     F.lit(None).cast("bigint").alias("end_us"), F.lit(None).cast("string").alias("service_name"),
+                     F.lit(None).cast("boolean").alias("is_root"), F.lit(None).cast("timestamp").alias("arrival_ts"),
+                     F.lit(None).cast("timestamp").alias("last_arrival"))
+    rows = firsts.select("trace_id", F.inline(F.array(
+        F.struct(F.col("span_id").alias("id"), facts.alias("f")),
+        F.struct(F.col("parent_span_id").alias("id"), wants.alias("f")))))
+    per_id = rows.where(F.col("id").isNotNull()).groupBy("trace_id", "id").agg(
+        F.sum("f.has").alias("has"), F.sum("f.wants").alias("wants"),
+        F.min("f.start_us").alias("start_us"), F.max("f.end_us").alias("end_us"),
+        F.collect_set("f.service_name").alias("services"), F.max("f.is_root").alias("is_root"),
+        F.min("f.arrival_ts").alias("first_arrival"), F.max("f.last_arrival").alias("last_arrival"))
+    per_trace = per_id.groupBy("trace_id").agg(
+        F.sum("has").alias("n_spans"), F.min("start_us").alias("start_us"), F.max("end_us").alias("end_us"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("services")))).alias("services"),
+        F.coalesce(F.max("is_root"), F.lit(False)).alias("has_root"),
+        F.sum(F.when(F.col("has") == 0, F.col("wants")).otherwise(0)).alias("n_orphans"),
+        F.min("first_arrival").alias("first_arrival"), F.max("last_arrival").alias("last_arrival"))
+    return per_trace.where(F.col("n_spans") > 0).select(
+        "trace_id", "n_spans", "start_us", "end_us", (F.col("end_us") - F.col("start_us")).alias("duration_us"),
+        "services", "has_root", "n_orphans", "first_arrival", "last_arrival")
 
 
 def lookup(spans: DataFrame, trace_id) -> DataFrame:
