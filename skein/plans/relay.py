@@ -18,30 +18,30 @@ from skein.operators.tracing import extract_context, receive_spans, send_spans,
 from skein.operators.traces import record_span_links as link_records
 from skein.plans import sql_text as q
 from skein.plans.common import load, stage, workspace, write_lines, write_table
-from skein.sources.tables import SPAN_RECORDS, TOPIC_RECORDS
+from skein.sources.tables import SPAN_RECORDS, TOPIC_RECORDS, stream_table
 from skein.sources.topics import (
-    INPUT_TOPIC, OUTPUT_TOPIC, PRINTER_GROUP, RELAY_GROUP, from_position, keyed, read_records, records,
-    to_records, values, write_records)
+    INPUT_TOPIC, KAFKA_SCHEMA, OUTPUT_TOPIC, PRINTER_GROUP, RELAY_GROUP, from_position, keyed, read_records,
+    records, to_records, values, write_records)
+from skein.streaming import jobs
+from skein.streaming.sinks import read_output
 
 RELAY_SERVICE = "uppercase-relay"
 SENDER_SERVICE = "input-publisher"
 
 
-def relay_records(log: DataFrame, strict: bool = False) -> DataFrame:
-    """Input records upper-cased for ``output-topic``, with the consumed line of each."""
-    recs = keyed(log, INPUT_TOPIC)
-    lined = ops.consumed_lines(recs, "value", form="relay")
-    return ops.uppercase(lined, strict=strict)
+def uppercase_relay(spark: SparkSession, data_dir: str, strict: bool = False, group: str = RELAY_GROUP,
+                    out: str | None = None) -> DataFrame:
+    """Relay every input record upper-cased to ``output-topic`` and print its consumed line.
 
-
-def uppercase_relay(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Relay every input record upper-cased to ``output-topic`` and print its consumed line."""
-    relayed = stage(relay_records(load(spark, data_dir, TOPIC_RECORDS), strict=strict))
+    Runs as consumer ``group``: a checkpointed stream over the topic table whose
+    checkpoint is the group's position, writing records, console lines and a
+    relay log (source partition and offset with what was sent).
+    """
     ws = workspace(spark, "uppercase-relay")
-    write_records(to_records(relayed, "topic", "key", "value"), f"{ws}/topics")
-    write_lines(relayed, "line", f"{ws}/lines")
-    return relayed.select(F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"),
-                          "key", "value", "line")
+    out = out or f"{ws}/out"
+    log = stream_table(spark, data_dir, TOPIC_RECORDS, KAFKA_SCHEMA)
+    jobs.start_uppercase_relay(log, out, f"{ws}/checkpoint-{group}", strict=strict).awaitTermination()
+    return read_output(spark, out, "relayed").select("source_partition", "source_offset", "key", "value", "line")
 
 
 def uppercase_records(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -82,18 +82,17 @@ def traced_uppercase_relay(spark: SparkSession, data_dir: str) -> DataFrame:
                          F.col("traceparent").alias("out_traceparent"), "key", "value")
 
 
-def printed_lines(log: DataFrame, topic: str = INPUT_TOPIC) -> DataFrame:
-    """``Consumed: <value>`` per record of the topic, as the console consumer prints it."""
-    vals = values(log, topic, keep=["partition", "offset"])
-    return vals.select("partition", "offset", consumed_line("value", "printer").alias("line"))
-
-
 def topic_printer(spark: SparkSession, data_dir: str, topic: str = INPUT_TOPIC,
                   group: str = PRINTER_GROUP) -> DataFrame:
-    """Consume a topic as ``group`` and print one line per record to a text sink."""
-    lines = stage(printed_lines(load(spark, data_dir, TOPIC_RECORDS), topic))
-    write_lines(lines, "line", f"{workspace(spark, 'printer-' + group)}/lines")
-    return lines
+    """Consume a topic as ``group`` and print one line per record to a text sink.
+
+    A checkpointed stream over the topic table; the checkpoint is the group's
+    position, so a restart prints nothing twice.
+    """
+    ws = workspace(spark, "printer")
+    log = stream_table(spark, data_dir, TOPIC_RECORDS, KAFKA_SCHEMA)
+    jobs.start_topic_printer(log, f"{ws}/out", f"{ws}/checkpoint-{group}", topic=topic).awaitTermination()
+    return read_output(spark, f"{ws}/out", "printed").select("partition", "offset", "line")
 
 
 def consumed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,12 +127,17 @@ def value_decode(spark: SparkSession, data_dir: str) -> DataFrame:
                        as_bytes(as_text("value")).alias("reencoded"))
 
 
-def value_sink(spark: SparkSession, data_dir: str, target: str = OUTPUT_TOPIC) -> DataFrame:
-    """Write input values as keyless records to ``target``; return what was written, read back."""
-    vals = values(load(spark, data_dir, TOPIC_RECORDS), INPUT_TOPIC).where(F.col("value").isNotNull())
-    out = workspace(spark, "value-sink")
-    write_records(to_records(vals, target, None, "value"), out)
-    return read_records(spark, out).select("topic", "key", "value")
+def value_sink(spark: SparkSession, data_dir: str, target: str = OUTPUT_TOPIC, sink: str | None = None,
+               checkpoint: str | None = None) -> DataFrame:
+    """Write input values as keyless records to ``target``; return what was written, read back.
+
+    A checkpointed stream: rerunning on the same checkpoint writes nothing twice.
+    """
+    ws = workspace(spark, "value-sink")
+    sink = sink or f"{ws}/{target}"
+    log = stream_table(spark, data_dir, TOPIC_RECORDS, KAFKA_SCHEMA)
+    jobs.start_value_sink(log, sink, checkpoint or f"{ws}/checkpoint", target=target).awaitTermination()
+    return read_records(spark, sink).select("topic", "key", "value")
 
 
 def record_sink(spark: SparkSession, data_dir: str) -> DataFrame:

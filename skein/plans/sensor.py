@@ -16,17 +16,17 @@ from skein.functions.clock import record_clock, wall_clock
 from skein.functions.codec import as_text
 from skein.functions.text import sent_line
 from skein.operators import records as ops
+from skein.operators.publishing import publish_readings
 from skein.operators.tracing import receive_spans, send_spans, trace_receives, trace_sends
 from skein.plans import sql_text as q
 from skein.plans.common import load, stage, workspace, write_lines, write_table
-from skein.sources.tables import SENSOR_READINGS, TOPIC_RECORDS
+from skein.sources.tables import SENSOR_READINGS, TOPIC_RECORDS, stream_table
 from skein.sources.topics import (
-    MERGE_GROUP, OUTPUT_TOPIC, PRESSURE_TOPIC, TEMPERATURE_TOPIC, read_records, records, to_records,
-    values, write_records)
+    KAFKA_SCHEMA, MERGE_GROUP, OUTPUT_TOPIC, PRESSURE_TOPIC, SENSOR_TOPICS, TEMPERATURE_TOPIC, records,
+    to_records, values, write_records)
+from skein.streaming import jobs
 
-SENSOR_TOPICS = [PRESSURE_TOPIC, TEMPERATURE_TOPIC]
 MERGE_SERVICE = "sensor-merge"
-PUBLISH_SERVICE = "sensor-publisher"
 
 
 def sensor_lines(log: DataFrame, clock: Column | None = None, keep: list[str] | None = None) -> DataFrame:
@@ -41,22 +41,39 @@ def sensor_lines(log: DataFrame, clock: Column | None = None, keep: list[str] |
         "topic", "partition", "offset", "value", *keep)
 
 
-def sensor_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_sensor_merge(spark: SparkSession, data_dir: str, sink: str | None = None,
+                     checkpoint: str | None = None) -> str:
+    """Run the merge job over the topic table as a checkpointed stream; return the sink folder.
+
+    The job reads both sensor topics from the earliest offset and writes
+    keyless tagged records to ``output-topic``. Given the same ``checkpoint``, a
+    restart resumes where the last run stopped and writes nothing twice; fresh
+    folders are used when none are given.
+    """
+    ws = workspace(spark, "sensor-merge")
+    sink = sink or f"{ws}/{OUTPUT_TOPIC}"
+    checkpoint = checkpoint or f"{ws}/checkpoint-{MERGE_GROUP}"
+    log = stream_table(spark, data_dir, TOPIC_RECORDS, KAFKA_SCHEMA)
+    jobs.start_sensor_merge(log, sink, checkpoint).awaitTermination()
+    return sink
+
+
+def sensor_merge(spark: SparkSession, data_dir: str, sink: str | None = None,
+                 checkpoint: str | None = None) -> DataFrame:
     """Merge both sensor topics into keyless tagged records on ``output-topic``; return them read back."""
-    lines = sensor_lines(load(spark, data_dir, TOPIC_RECORDS))
-    out = workspace(spark, "sensor-merge")
-    write_records(to_records(lines, OUTPUT_TOPIC, None, "value"), out)
-    return read_records(spark, out).select(as_text("value").alias("value"))
+    out = run_sensor_merge(spark, data_dir, sink, checkpoint)
+    return spark.read.parquet(out).select(as_text("value").alias("value"))
 
 
-def sensor_merge_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The record-based merge: keyed records (``pressure-key`` ...) whose key is dropped on write."""
-    lines = sensor_lines(load(spark, data_dir, TOPIC_RECORDS))
-    keyed = lines.withColumn("key", ops.sensor_record_key("topic"))
-    out = workspace(spark, "sensor-merge-records")
-    # The record sink writes the value only: the key is built and then dropped.
-    write_records(to_records(keyed, OUTPUT_TOPIC, None, "value"), out)
-    return read_records(spark, out).select(as_text("key").alias("key"), as_text("value").alias("value"))
+def sensor_merge_records(spark: SparkSession, data_dir: str, sink: str | None = None,
+                         checkpoint: str | None = None) -> DataFrame:
+    """The record-based merge: lines built as keyed records, written by a sink that keeps the value only.
+
+    The keyed form is ``tag_readings_keyed``; the record sink drops the key, so
+    what reaches ``output-topic`` is the plain merge's output.
+    """
+    out = run_sensor_merge(spark, data_dir, sink, checkpoint)
+    return spark.read.parquet(out).select(as_text("key").alias("key"), as_text("value").alias("value"))
 
 
 def tag_readings(spark: SparkSession, data_dir: str, topic: str = PRESSURE_TOPIC,
@@ -129,13 +146,6 @@ def sensor_sent_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.select("tick", sent_line("pressure", "temperature").alias("line"))
 
 
-def publish_readings(readings: DataFrame, service: str = PUBLISH_SERVICE) -> DataFrame:
-    """Fan readings out to sensor topics with a traced send per record and the sent line per reading."""
-    with_line = readings.withColumn("line", sent_line("pressure", "temperature"))
-    recs = ops.fan_out(with_line, ids=["tick", "line"])
-    return trace_sends(recs, service, record_id=[F.col("topic"), F.col("tick")], headers=None)
-
-
 def sensor_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every reading to the sensor topics, write send spans and print sent lines."""
     readings = distinct_readings(load(spark, data_dir, SENSOR_READINGS))

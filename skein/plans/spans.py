@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from skein.operators import otlp
 from skein.operators import traces as ops
-from skein.plans.common import load, stage, workspace, write_table
+from skein.plans.common import load, workspace, write_table
 from skein.sources.tables import OTLP_BATCHES, SPAN_RECORDS
 
 # Default arrival window of a forwarded batch and the span count a batch aims at.

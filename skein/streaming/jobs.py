@@ -21,8 +21,8 @@ from skein.operators import otlp
 from skein.operators import records as ops
 from skein.operators import traces
 from skein.operators.tracing import send_spans
-from skein.plans.sensor import SENSOR_TOPICS, publish_readings
-from skein.sources.topics import INPUT_TOPIC, OUTPUT_TOPIC, RECORD_ID
+from skein.operators.publishing import publish_readings
+from skein.sources.topics import INPUT_TOPIC, OUTPUT_TOPIC, RECORD_ID, SENSOR_TOPICS
 from skein.streaming.sinks import multi_sink
 
 
@@ -54,7 +54,8 @@ def merged_sensor_stream(log_stream: DataFrame, dedupe: bool = True) -> DataFram
 def start_sensor_merge(log_stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True,
                        interval: str | None = None, query_name: str = "sensor_merge") -> StreamingQuery:
     """Run the sensor merge into a Parquet topic folder, append-only, exactly once per checkpoint."""
-    writer = (merged_sensor_stream(log_stream).writeStream.format("parquet").outputMode("append")
+    merged = merged_sensor_stream(log_stream)
+    writer = (merged.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).queryName(query_name))
     return _trigger(writer, available_now, interval).start(sink)
 
@@ -69,13 +70,24 @@ def kafka_sensor_merge(log_stream: DataFrame, checkpoint: str, bootstrap: str,
     return _trigger(writer, False, interval).start()
 
 
+def start_value_sink(log_stream: DataFrame, sink: str, checkpoint: str, target: str = OUTPUT_TOPIC,
+                     source_topic: str = INPUT_TOPIC, available_now: bool = True) -> StreamingQuery:
+    """Write a topic's non-null values as keyless records to ``target``, exactly once per checkpoint."""
+    vals = (log_stream.where(F.col("topic") == source_topic).select(*RECORD_ID, "value")
+            .dropDuplicates(RECORD_ID).where(F.col("value").isNotNull()))
+    out = vals.select(F.lit(target).alias("topic"), F.lit(None).cast("binary").alias("key"),
+                      F.encode(as_text("value"), "UTF-8").alias("value"))
+    writer = (out.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint))
+    return _trigger(writer, available_now, None).start(sink)
+
+
 def start_uppercase_relay(log_stream: DataFrame, root: str, checkpoint: str,
-                          available_now: bool = True) -> StreamingQuery:
+                          available_now: bool = True, strict: bool = False) -> StreamingQuery:
     """Relay ``input-topic`` upper-cased; outputs ``records``, ``lines`` (text) and ``relayed``."""
     recs = (log_stream.where(F.col("topic") == INPUT_TOPIC)
             .select("partition", "offset", "topic", as_text("key").alias("key"), as_text("value").alias("value"))
             .dropDuplicates(["partition", "offset"]))
-    relayed = ops.uppercase(ops.consumed_lines(recs, "value", "relay"))
+    relayed = ops.uppercase(ops.consumed_lines(recs, "value", "relay"), strict=strict)
     sink = multi_sink(root, {
         "records": (lambda b: b.select("topic", F.encode("key", "UTF-8").alias("key"),
                                        F.encode("value", "UTF-8").alias("value")), "parquet"),

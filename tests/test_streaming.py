@@ -88,3 +88,18 @@ def test_stream_trace_assembly_equals_batch_with_sentinel(spark):
     want = sorted(tuple(r) for r in traces.fragments(spark.createDataFrame(rows, schema), with_ids=False).collect())
     assert got == want
     assert spark.read.parquet(raw).count() == len(rows) + 1
+
+
+def test_rerunning_sink_jobs_on_their_checkpoint_writes_nothing_twice(spark, data_root):
+    import os
+
+    from skein.plans import relay, sensor
+
+    tables = os.path.join(data_root, "sf0.001")
+    sink, ckpt = folder(spark, "merge-sink"), folder(spark, "merge-ckpt")
+    first = sensor.sensor_merge(spark, tables, sink=sink, checkpoint=ckpt).count()
+    again = sensor.sensor_merge(spark, tables, sink=sink, checkpoint=ckpt).count()
+    assert first == again > 0
+    sink, ckpt = folder(spark, "value-sink"), folder(spark, "value-ckpt")
+    first = relay.value_sink(spark, tables, sink=sink, checkpoint=ckpt).count()
+    assert relay.value_sink(spark, tables, sink=sink, checkpoint=ckpt).count() == first > 0
