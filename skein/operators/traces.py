@@ -13,7 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skein.session import ensure_checkpoint_dir
+from skein.session import materialize
 
 SPAN_ID = ["trace_id", "span_id"]
 
@@ -266,12 +266,10 @@ def depth(spans: DataFrame) -> DataFrame:
 
     Pointer doubling: every round replaces a span's ancestor pointer by its
     ancestor's pointer and adds up the hops, so chains of length ``L`` resolve
-    in ``log2(L)`` rounds of one join each; the rounds needed follow from the
-    largest trace. A chain whose top names a missing parent is ``broken``; a
-    chain that never reaches a top loops, and gets null depth and root.
+    in ``log2(L)`` rounds of one join each, stopping as soon as no pointer
+    moves. A chain whose top names a missing parent is ``broken``; a chain that
+    never reaches a top loops, and gets null depth and root.
     """
-    spark = spans.sparkSession
-    ensure_checkpoint_dir(spark)
     firsts = first_arrivals(spans).select("trace_id", "span_id", parent_of().alias("parent_span_id"))
     known = firsts.select("trace_id", F.col("span_id").alias("parent_span_id"), F.lit(True).alias("_exists"))
     linked = firsts.join(known, ["trace_id", "parent_span_id"], "left")
@@ -282,19 +280,25 @@ def depth(spans: DataFrame) -> DataFrame:
         F.when(has_parent, F.col("parent_span_id")).otherwise(F.col("span_id")).alias("up"),
         F.when(has_parent, 1).otherwise(0).alias("hops"),
         (~has_parent).alias("top"),
-        (~has_parent & F.col("parent_span_id").isNotNull()).alias("dangling")).checkpoint()
-    largest = spans.groupBy("trace_id").agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0] or 1
-    rounds = max(1, math.ceil(math.log2(largest + 1)) + 1)
+        (~has_parent & F.col("parent_span_id").isNotNull()).alias("dangling"))
+    state = materialize(state, "span-depth")
+    # No chain is longer than the number of spans; only a loop runs to this bound.
+    rounds = max(1, math.ceil(math.log2(state.count() + 1)) + 1)
     for _ in range(rounds):
         ahead = state.select("trace_id", F.col("span_id").alias("up"), F.col("up").alias("up2"),
-                             F.col("hops").alias("hops2"), F.col("top").alias("top2"))
+                             F.col("hops").alias("hops2"))
         state = (state.join(ahead, ["trace_id", "up"], "left")
                  .select("trace_id", "span_id",
                          F.when(F.col("top"), F.col("up")).otherwise(F.col("up2")).alias("up"),
                          F.when(F.col("top"), F.col("hops")).otherwise(F.col("hops") + F.col("hops2")).alias("hops"),
-                         F.col("top"), F.col("dangling"))
-                 .withColumnRenamed("top", "top")
-                 .checkpoint())
+                         "top", "dangling",
+                         (~F.col("top") & (F.col("up2") != F.col("up"))).alias("moved")))
+        state = materialize(state, "span-depth")
+        # Pointers stop moving once every chain has reached its top (loops keep moving until the bound).
+        if state.where(F.col("moved")).isEmpty():
+            break
+        state = state.drop("moved")
+    state = state.drop("moved") if "moved" in state.columns else state
     tops = state.where(F.col("top")).select("trace_id", F.col("span_id").alias("up"),
                                             F.col("dangling").alias("broken"))
     resolved = state.join(tops, ["trace_id", "up"], "left")

@@ -21,6 +21,15 @@ def stage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when its scan gives fewer partitions than that.
+
+    Large tables already arrive in many splits and pass unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def workspace(spark: SparkSession, purpose: str) -> str:
     return new_workspace(spark, purpose)
 

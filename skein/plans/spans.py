@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from skein.operators import otlp
 from skein.operators import traces as ops
-from skein.plans.common import load, workspace, write_table
+from skein.plans.common import load, spread, workspace, write_table
 from skein.sources.tables import OTLP_BATCHES, SPAN_RECORDS
 
 # Default arrival window of a forwarded batch and the span count a batch aims at.
@@ -23,8 +23,12 @@ BATCH_SPANS = 1000
 
 
 def ingest(batches: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Span rows of every parsable batch, and the ids of the batches that did not parse."""
-    parsed = otlp.parse_batches(batches)
+    """Span rows of every parsable batch, and the ids of the batches that did not parse.
+
+    Parsing is the expensive, map-side part, so a scan that yields fewer
+    partitions than the cluster has cores is spread round-robin first.
+    """
+    parsed = otlp.parse_batches(spread(batches))
     spans = otlp.spans_of(parsed, ["batch_id", "received_ts"]).withColumnRenamed("received_ts", "arrival_ts")
     return spans, otlp.unparsed(parsed, ["batch_id", "received_ts", "body"])
 

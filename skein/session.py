@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job in this library assumes: UTC timestamps, adaptive query
 # execution with partition coalescing and skew-join splitting, no web UI.
@@ -59,3 +59,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def new_workspace(spark: SparkSession, purpose: str) -> str:
     """A fresh, never reused sub-folder of the shared folder for one run."""
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared folder and read it back.
+
+    Cuts the lineage of iterative or multi-consumer plans; the written table
+    survives lost executors and gives the optimizer exact sizes.
+    """
+    spark = df.sparkSession
+    path = new_workspace(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
