@@ -261,3 +261,41 @@ def key_cardinality(log: DataFrame, rsd: float = 0.01) -> DataFrame:
     return (recs.groupBy("topic", F.date_trunc("hour", "timestamp").alias("hour"))
             .agg(F.count(F.lit(1)).alias("n_records"),
                  F.approx_count_distinct("key", rsd).alias("n_keys_approx")))
+
+
+def header_inventory(log: DataFrame) -> DataFrame:
+    """Per topic and header key: how many records carry it, how often, and how many repeat it.
+
+    Records are distinct; ``share`` is the fraction of the topic's records
+    carrying the key. Null and empty header lists carry no key.
+    """
+    recs = records(log, columns=["headers"])
+    per_record = (recs.select("topic", "partition", "offset", F.explode("headers.key").alias("header_key"))
+                  .groupBy("topic", "partition", "offset", "header_key").agg(F.count(F.lit(1)).alias("n")))
+    per_key = per_record.groupBy("topic", "header_key").agg(
+        F.count(F.lit(1)).alias("records_with_key"), F.sum("n").alias("entries"),
+        F.count_if(F.col("n") > 1).alias("records_repeating_key"))
+    totals = recs.groupBy("topic").agg(F.count(F.lit(1)).alias("n_records"))
+    return per_key.join(totals, "topic").select(
+        "topic", "header_key", "records_with_key", "entries", "records_repeating_key",
+        (F.col("records_with_key") / F.col("n_records")).alias("share"))
+
+
+def payload_profile(log: DataFrame) -> DataFrame:
+    """Per topic: value sizes and the kinds of payload a consumer must cope with.
+
+    Counts null, empty, invalid UTF-8, non-ASCII and multi-line values, values
+    that look like JSON objects, and the byte size range of non-null values.
+    """
+    recs = records(log, columns=["value"])
+    text = as_text("value")
+    return recs.groupBy("topic").agg(
+        F.count(F.lit(1)).alias("n_records"),
+        F.count_if(F.col("value").isNull()).alias("null_values"),
+        F.count_if(F.length("value") == 0).alias("empty_values"),
+        F.count_if(~F.is_valid_utf8(F.col("value").cast("string"))).alias("invalid_utf8"),
+        F.count_if(text.rlike("[^\\x00-\\x7F]")).alias("non_ascii"),
+        F.count_if(F.instr(text, "\n") > 0).alias("multi_line"),
+        F.count_if(F.ltrim(text).startswith("{")).alias("json_like"),
+        F.min(F.length("value")).alias("min_bytes"), F.max(F.length("value")).alias("max_bytes"),
+        F.avg(F.length("value")).alias("avg_bytes"))

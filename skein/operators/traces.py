@@ -320,3 +320,25 @@ def record_span_links(traced_records: DataFrame, spans: DataFrame) -> DataFrame:
     return (recs.join(firsts, ["trace_id", "context_span_id"], "left")
             .select("topic", "partition", "offset", "trace_id", F.col("context_span_id").alias("span_id"),
                     F.col("span_name").isNotNull().alias("span_found"), "span_service", "span_name"))
+
+
+def span_quality(spans: DataFrame) -> DataFrame:
+    """Per emitting service: stored rows, distinct spans, repeats, clock faults, roots and orphans.
+
+    ``negative_duration`` counts spans ending before they start; ``orphans``
+    counts spans whose parent is missing from their trace. A null service is
+    its own group.
+    """
+    firsts = first_arrivals(spans).withColumn("parent_span_id", parent_of())
+    rows = spans.groupBy("service_name").agg(F.count(F.lit(1)).alias("n_rows"))
+    per_service = firsts.groupBy("service_name").agg(
+        F.count(F.lit(1)).alias("n_spans"),
+        F.count_if(F.col("end_us") < F.col("start_us")).alias("negative_duration"),
+        F.count_if(F.col("parent_span_id").isNull()).alias("roots"))
+    orphan_counts = _orphans_of(firsts).groupBy(F.col("service_name").alias("o_service")).agg(
+        F.count(F.lit(1)).alias("orphans"))
+    per_service = per_service.withColumnRenamed("service_name", "s_service")
+    joined = (rows.join(per_service, rows["service_name"].eqNullSafe(per_service["s_service"]))
+              .join(orphan_counts, F.col("service_name").eqNullSafe(F.col("o_service")), "left"))
+    return joined.select("service_name", "n_rows", "n_spans", (F.col("n_rows") - F.col("n_spans")).alias("repeats"),
+                         "negative_duration", "roots", F.coalesce("orphans", F.lit(0)).alias("orphans"))

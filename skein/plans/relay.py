@@ -82,6 +82,18 @@ def traced_uppercase_relay(spark: SparkSession, data_dir: str) -> DataFrame:
                          F.col("traceparent").alias("out_traceparent"), "key", "value")
 
 
+def traced_relay_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The traced relay with propagation on: each republished record continues its received trace.
+
+    The send span is a child of the receive span, so one trace follows a
+    record from its producer through the relay to ``output-topic``.
+    """
+    traced = traced_relay(load(spark, data_dir, TOPIC_RECORDS), propagate=True)
+    return traced.select("partition", "offset", F.col("trace_id").alias("receive_trace_id"),
+                         F.col("span_id").alias("receive_span_id"), "send_trace_id", "send_span_id",
+                         "send_parent_span_id", F.col("traceparent").alias("out_traceparent"))
+
+
 def topic_printer(spark: SparkSession, data_dir: str, topic: str = INPUT_TOPIC,
                   group: str = PRINTER_GROUP) -> DataFrame:
     """Consume a topic as ``group`` and print one line per record to a text sink.

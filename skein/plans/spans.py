@@ -159,6 +159,10 @@ def latency_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.latency_percentiles(load(spark, data_dir, SPAN_RECORDS))
 
 
+def span_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.span_quality(load(spark, data_dir, SPAN_RECORDS))
+
+
 def distinct_traces_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.distinct_traces(load(spark, data_dir, SPAN_RECORDS))
 
@@ -295,3 +299,15 @@ WITH s AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY trace_id, sp
 SELECT trace_id, min(arrival_ts) AS opened, max(arrival_ts) + INTERVAL 10 SECOND AS closed, count(*) AS n_spans
 FROM f GROUP BY trace_id, fragment
 """
+
+SPAN_QUALITY_SQL = f"""
+WITH f AS (SELECT * REPLACE (nullif(parent_span_id, '') AS parent_span_id) FROM {_FIRSTS}),
+     r AS (SELECT service_name, count(*) AS n_rows FROM span_records GROUP BY ALL),
+     s AS (SELECT service_name, count(*) AS n_spans, count(*) FILTER (WHERE end_us < start_us) AS negative_duration,
+                  count(*) FILTER (WHERE parent_span_id IS NULL) AS roots FROM f GROUP BY ALL),
+     o AS (SELECT service_name, count(*) AS orphans FROM ({_ORPHANS}) GROUP BY ALL)
+SELECT r.service_name, n_rows, n_spans, n_rows - n_spans AS repeats, negative_duration, roots,
+       coalesce(orphans, 0) AS orphans
+FROM r JOIN s ON r.service_name IS NOT DISTINCT FROM s.service_name
+LEFT JOIN o ON r.service_name IS NOT DISTINCT FROM o.service_name
+"""

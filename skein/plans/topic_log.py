@@ -56,6 +56,14 @@ def key_cardinality_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.key_cardinality(load(spark, data_dir, TOPIC_RECORDS))
 
 
+def header_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.header_inventory(load(spark, data_dir, TOPIC_RECORDS))
+
+
+def payload_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.payload_profile(load(spark, data_dir, TOPIC_RECORDS))
+
+
 def dedupe_topic_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a clean copy of the log, one row per record, partitioned by topic; return it read back."""
     clean = records(load(spark, data_dir, TOPIC_RECORDS))
@@ -159,3 +167,27 @@ FROM {q.distinct_records('topic, "timestamp", value')} GROUP BY ALL
 """
 
 DEDUPE_TOPIC_LOG_SQL = q.distinct_records('key, value, topic, "partition", "offset", "timestamp", timestampType, headers')
+
+HEADER_INVENTORY_SQL = f"""
+WITH r AS {q.distinct_records('topic, "partition", "offset", headers')},
+     e AS (SELECT topic, "partition", "offset", unnest(headers).key AS header_key FROM r),
+     k AS (SELECT topic, header_key, count(*) AS records_with_key, sum(n) AS entries,
+                  count(*) FILTER (WHERE n > 1) AS records_repeating_key
+           FROM (SELECT topic, "partition", "offset", header_key, count(*) AS n FROM e GROUP BY ALL) GROUP BY ALL),
+     t AS (SELECT topic, count(*) AS n_records FROM r GROUP BY ALL)
+SELECT k.topic, header_key, records_with_key, entries, records_repeating_key, records_with_key / n_records AS share
+FROM k JOIN t USING (topic)
+"""
+
+PAYLOAD_PROFILE_SQL = f"""
+SELECT topic, count(*) AS n_records, count(*) FILTER (WHERE value IS NULL) AS null_values,
+       count(*) FILTER (WHERE octet_length(value) = 0) AS empty_values,
+       count(*) FILTER (WHERE value IS NOT NULL AND try(decode(value)) IS NULL) AS invalid_utf8,
+       count(*) FILTER (WHERE regexp_matches(txt, '[^\x00-\x7F]')) AS non_ascii,
+       count(*) FILTER (WHERE strpos(txt, chr(10)) > 0) AS multi_line,
+       count(*) FILTER (WHERE starts_with(ltrim(txt, ' '), '{{')) AS json_like,
+       min(octet_length(value)) AS min_bytes, max(octet_length(value)) AS max_bytes,
+       avg(octet_length(value)) AS avg_bytes
+FROM (SELECT *, {q.decoded('value')} AS txt FROM {q.distinct_records('topic, "partition", "offset", value')})
+GROUP BY topic
+"""

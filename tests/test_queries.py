@@ -43,6 +43,9 @@ CASES = [
     (topic_log.partition_skew, topic_log.PARTITION_SKEW_SQL),
     (topic_log.topic_minute_throughput, topic_log.TOPIC_MINUTE_THROUGHPUT_SQL),
     (topic_log.dedupe_topic_log, topic_log.DEDUPE_TOPIC_LOG_SQL),
+    (topic_log.header_inventory, topic_log.HEADER_INVENTORY_SQL),
+    (topic_log.payload_profile, topic_log.PAYLOAD_PROFILE_SQL),
+    (spans.span_quality, spans.SPAN_QUALITY_SQL),
     (spans.span_ingest, spans.SPAN_INGEST_SQL),
     (spans.trace_store_ingest, spans.TRACE_STORE_INGEST_SQL),
     (spans.span_batches, spans.SPAN_BATCHES_SQL),
@@ -167,3 +170,13 @@ def test_traced_jobs_link_receives_to_contexts_and_start_fresh_sends(spark, data
     sends = relay.trace_sends_job(spark, folder)
     counts = sends.select(F.size(F.filter("out_headers", lambda h: h["key"] == "traceparent")).alias("n"))
     assert Counter(r.n for r in counts.collect()) == Counter({1: sends.count()})
+
+
+def test_propagating_relay_continues_the_received_trace(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    rows = relay.traced_relay_propagation(spark, folder).collect()
+    assert rows
+    for r in rows:
+        assert r.send_trace_id == r.receive_trace_id
+        assert r.send_parent_span_id == r.receive_span_id
+        assert r.out_traceparent == f"00-{r.receive_trace_id}-{r.send_span_id}-01"
