@@ -299,3 +299,46 @@ def payload_profile(log: DataFrame) -> DataFrame:
         F.count_if(F.ltrim(text).startswith("{")).alias("json_like"),
         F.min(F.length("value")).alias("min_bytes"), F.max(F.length("value")).alias("max_bytes"),
         F.avg(F.length("value")).alias("avg_bytes"))
+
+
+# Create-time bucket of the as-of join between commits and records.
+TIME_BUCKET_US = 60_000_000
+
+
+def commit_lag_history(log: DataFrame, commits: DataFrame, bucket_us: int = TIME_BUCKET_US) -> DataFrame:
+    """Each commit with its partition's end offset at commit time and the lag it left.
+
+    ``end_offset`` is one past the largest offset among records created at or
+    before ``commit_ts`` (null when there were none). An as-of join without
+    pairing rows: commits and records are interleaved by time inside
+    (partition, time bucket) and a running maximum of record offsets is read off
+    at each commit; a carry from all earlier buckets comes from a running
+    maximum over the small per-bucket table.
+    """
+    recs = records(log, columns=["timestamp"]).select(
+        *PARTITION_ID, F.col("offset").alias("rec_offset"), F.unix_micros("timestamp").alias("t"),
+        F.lit(None).cast("string").alias("group_id"), F.lit(None).cast("bigint").alias("committed_offset"),
+        F.lit(0).alias("is_commit"))
+    cmts = commits.select(*COMMIT_ID, "commit_ts", "committed_offset").dropDuplicates().select(
+        *PARTITION_ID, F.lit(None).cast("bigint").alias("rec_offset"), F.unix_micros("commit_ts").alias("t"),
+        "group_id", "committed_offset", F.lit(1).alias("is_commit"))
+    both = recs.unionByName(cmts).withColumn("bucket", F.floor(F.col("t") / F.lit(bucket_us)))
+    # Records at the commit's own instant count as created before it.
+    upto = Window.partitionBy(*PARTITION_ID, "bucket").orderBy("t", "is_commit").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    local = both.withColumn("local_max", F.max("rec_offset").over(upto)).where(F.col("is_commit") == 1)
+    # Carry: the largest offset in all buckets before a commit's bucket, from a running
+    # maximum over one row per record bucket and one per commit bucket.
+    record_buckets = recs.groupBy(*PARTITION_ID, F.floor(F.col("t") / F.lit(bucket_us)).alias("bucket")).agg(
+        F.max("rec_offset").alias("bucket_max")).withColumn("kind", F.lit(1))
+    commit_buckets = (cmts.select(*PARTITION_ID, F.floor(F.col("t") / F.lit(bucket_us)).alias("bucket")).distinct()
+                      .withColumn("bucket_max", F.lit(None).cast("bigint")).withColumn("kind", F.lit(0)))
+    preceding = Window.partitionBy(*PARTITION_ID).orderBy("bucket", "kind").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    carry = (record_buckets.unionByName(commit_buckets)
+             .withColumn("before", F.max("bucket_max").over(preceding))
+             .where(F.col("kind") == 0).select(*PARTITION_ID, "bucket", "before"))
+    end = F.greatest("local_max", "before") + 1
+    return (local.join(carry, [*PARTITION_ID, "bucket"], "left")
+            .select("group_id", *PARTITION_ID, F.timestamp_micros("t").alias("commit_ts"), "committed_offset",
+                    end.alias("end_offset"), (end - F.col("committed_offset")).alias("lag")))

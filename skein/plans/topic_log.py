@@ -56,6 +56,10 @@ def key_cardinality_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.key_cardinality(load(spark, data_dir, TOPIC_RECORDS))
 
 
+def commit_lag_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.commit_lag_history(load(spark, data_dir, TOPIC_RECORDS), load(spark, data_dir, OFFSET_COMMITS))
+
+
 def header_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.header_inventory(load(spark, data_dir, TOPIC_RECORDS))
 
@@ -191,3 +195,12 @@ SELECT topic, count(*) AS n_records, count(*) FILTER (WHERE value IS NULL) AS nu
 FROM (SELECT *, {q.decoded('value')} AS txt FROM {q.distinct_records('topic, "partition", "offset", value')})
 GROUP BY topic
 """
+
+COMMIT_LAG_HISTORY_SQL = f"""
+WITH r AS {q.distinct_records('topic, "partition", "offset", "timestamp"')},
+     c AS (SELECT DISTINCT group_id, topic, "partition", commit_ts, committed_offset FROM offset_commits)
+SELECT group_id, topic, "partition", commit_ts, committed_offset, end_offset, end_offset - committed_offset AS lag
+FROM (SELECT c.*, (SELECT max(r."offset") + 1 FROM r WHERE r.topic = c.topic AND r."partition" = c."partition"
+                                                         AND r."timestamp" <= c.commit_ts) AS end_offset
+      FROM c)
+"""

@@ -115,3 +115,21 @@ def test_consumer_lag_and_resume_use_latest_commit(spark):
     assert resumed == [12, 15, 16]
     regressions = ops.commit_regressions(commits).collect()
     assert [(r.previous_offset, r.committed_offset, r.replayed) for r in regressions] == [(16, 12, 4)]
+
+
+def test_commit_lag_history_matches_brute_force_with_small_buckets(spark):
+    rows = random_rows(seed=5, n=300)
+    rnd = random.Random(9)
+    commits = [("g", "input-topic", p, 100 * p + rnd.randint(0, 150), T0 + dt.timedelta(seconds=rnd.uniform(-20, 400)),
+                None) for p in range(3) for _ in range(15)]
+    commits.append(commits[0])
+    cdf = spark.createDataFrame(commits, "group_id string, topic string, partition int, committed_offset bigint, "
+                                         "commit_ts timestamp, metadata string")
+    got = {(r.partition, r.commit_ts, r.committed_offset): r.end_offset
+           for r in ops.commit_lag_history(make_log(spark, rows), cdf, bucket_us=7_000_000).collect()}
+    recs = distinct(rows)
+    want = {}
+    for _, _, p, off, ts, _ in commits:
+        before = [r[2] for r in recs if r[1] == p and T0 + dt.timedelta(seconds=r[3]) <= ts]
+        want[(p, ts.replace(tzinfo=None), off)] = max(before) + 1 if before else None
+    assert got == want
