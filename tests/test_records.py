@@ -49,3 +49,32 @@ def test_to_records_encodes_text_and_passes_bytes(spark):
     df = spark.createDataFrame([("é", bytearray(b"\xff"))], "t string, b binary")
     out = to_records(df, "out", "t", "b").collect()[0]
     assert (out.topic, bytes(out.key), bytes(out.value)) == ("out", "é".encode(), b"\xff")
+
+
+def test_kafka_option_maps():
+    import json
+
+    from skein.sources.topics import kafka_options, kafka_sink_options
+
+    opts = kafka_options(["pressure-topic", "temperature-topic"], group="flink-group")
+    assert opts["subscribe"] == "pressure-topic,temperature-topic"
+    assert opts["startingOffsets"] == "earliest" and opts["includeHeaders"] == "true"
+    assert opts["kafka.group.id"] == "flink-group"
+    per_partition = kafka_options(["input-topic"], start={("input-topic", 0): 42, ("input-topic", 3): 7})
+    assert json.loads(per_partition["startingOffsets"]) == {"input-topic": {"0": 42, "3": 7}}
+    assert kafka_sink_options(topic="output-topic") == {
+        "kafka.bootstrap.servers": "localhost:9092", "kafka.acks": "all", "topic": "output-topic"}
+
+
+def test_wall_clock_tags_read_the_executor_clock(spark):
+    import time
+
+    from skein.functions.clock import wall_clock
+
+    before = int(time.time() * 1000)
+    df = spark.createDataFrame([("955",), ("956",)], "value string")
+    lines = [r.line for r in ops.tag(df, "PRESSURE", wall_clock()).collect()]
+    after = int(time.time() * 1000)
+    for line in lines:
+        label, value, ms = line.split("|")
+        assert label == "PRESSURE" and before <= int(ms) <= after
