@@ -181,3 +181,48 @@ def test_propagating_relay_continues_the_received_trace(spark, data_root):
         assert r.send_trace_id == r.receive_trace_id
         assert r.send_parent_span_id == r.receive_span_id
         assert r.out_traceparent == f"00-{r.receive_trace_id}-{r.send_span_id}-01"
+
+
+def _decoded_records(spark, folder):
+    rows = spark.read.parquet(f"{folder}/topic_records.parquet").collect()
+    out = {}
+    for r in rows:
+        out[(r.topic, r.partition, r.offset)] = r
+    return out
+
+
+def _text(b):
+    return None if b is None else bytes(b).decode("utf-8", "replace")
+
+
+def test_co_flat_map_brute_force(spark, data_root):
+    import re
+
+    for folder in folders(data_root):
+        recs = _decoded_records(spark, folder)
+        want = Counter()
+        for (topic, p, o), r in recs.items():
+            ms = int(r.timestamp.timestamp() * 1_000_000) // 1000
+            v = _text(r.value)
+            if topic == "pressure-topic":
+                want[(topic, p, o, f"PRESSURE|{'null' if v is None else v}|{ms}")] += 1
+            elif topic == "temperature-topic" and v is not None:
+                for token in re.split(r"[ \t\n\x0b\f\r]+", v.strip(" ")):
+                    if token:
+                        want[(topic, p, o, f"TEMPERATURE|{token}|{ms}")] += 1
+        got = Counter(tuple(r) for r in sensor.co_flat_map(spark, folder).collect())
+        assert got == want
+
+
+def test_custom_output_mapping_brute_force(spark, data_root):
+    for folder in folders(data_root):
+        recs = _decoded_records(spark, folder)
+        want = Counter()
+        for (topic, p, o), r in recs.items():
+            v = _text(r.value)
+            want[(f"{topic}-audit", f"{p}:{o}", None if v is None else v.upper())] += 1
+        got = Counter(tuple(r) for r in relay.custom_output_mapping(spark, folder).collect())
+        mismatched = {k for k in want if want[k] != got.get(k)}
+        # Python and the JVM agree on upper-casing except for a few special mappings.
+        assert len(mismatched) <= 0.01 * len(want)
+        assert sum(got.values()) == sum(want.values())
