@@ -18,12 +18,33 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str | None = None, app_name: str = "skein", **conf: str) -> SparkSession:
-    """Create or fetch a session with the library's recommended settings."""
+# Settings for large clusters and logs of many terabytes: many initial shuffle
+# partitions that adaptive execution coalesces toward 256 MB each, large scan
+# splits, skew splitting above 1 GB, and RocksDB for streaming state (record
+# identities kept by de-duplicating streams) with changelog checkpoints.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1g",
+    "spark.sql.files.maxPartitionBytes": "512m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def build_session(master: str | None = None, app_name: str = "skein", cluster: bool = False,
+                  **conf: str) -> SparkSession:
+    """Create or fetch a session with the library's recommended settings.
+
+    ``cluster`` adds ``CLUSTER_CONF``; keyword settings override both.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**RECOMMENDED_CONF, **conf}.items():
+    base = {**RECOMMENDED_CONF, **(CLUSTER_CONF if cluster else {})}
+    for key, value in {**base, **conf}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 

@@ -84,9 +84,9 @@ def start_value_sink(log_stream: DataFrame, sink: str, checkpoint: str, target:
 def start_uppercase_relay(log_stream: DataFrame, root: str, checkpoint: str,
                           available_now: bool = True, strict: bool = False) -> StreamingQuery:
     """Relay ``input-topic`` upper-cased; outputs ``records``, ``lines`` (text) and ``relayed``."""
-    recs = (log_stream.where(F.col("topic") == INPUT_TOPIC)
-            .select("partition", "offset", "topic", as_text("key").alias("key"), as_text("value").alias("value"))
-            .dropDuplicates(["partition", "offset"]))
+    recs = (log_stream.where(F.col("topic") == INPUT_TOPIC).select("partition", "offset", "topic", "key", "value")
+            .dropDuplicates(["partition", "offset"])
+            .withColumns({"key": as_text("key"), "value": as_text("value")}))
     relayed = ops.uppercase(ops.consumed_lines(recs, "value", "relay"), strict=strict)
     sink = multi_sink(root, {
         "records": (lambda b: b.select("topic", F.encode("key", "UTF-8").alias("key"),

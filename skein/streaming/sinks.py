@@ -13,7 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from skein.session import ensure_checkpoint_dir
+from pyspark import StorageLevel
 
 Output = Callable[[DataFrame], DataFrame]
 
@@ -26,14 +26,17 @@ def multi_sink(root: str, outputs: dict[str, tuple[Output, str]]) -> Callable[[D
     """A ``foreachBatch`` function writing several projections of each micro-batch.
 
     ``outputs`` maps an output name to ``(projection, format)`` where format is
-    ``parquet`` or ``text``. The micro-batch is checkpointed once into the shared
-    folder, so the projections do not recompute it.
+    ``parquet`` or ``text``. The micro-batch is persisted while its outputs are
+    written, so the projections do not recompute it; a lost block is recomputed
+    from the source, which replays the same micro-batch.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        ensure_checkpoint_dir(batch.sparkSession)
-        staged = batch.checkpoint(eager=True)
-        for name, (project, fmt) in outputs.items():
-            project(staged).write.mode("overwrite").format(fmt).save(batch_folder(root, name, batch_id))
+        staged = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            for name, (project, fmt) in outputs.items():
+                project(staged).write.mode("overwrite").format(fmt).save(batch_folder(root, name, batch_id))
+        finally:
+            staged.unpersist()
 
     return write
 
