@@ -84,8 +84,16 @@ def partition_offset_summary(log: DataFrame) -> DataFrame:
         F.sum(F.col("copies") - 1).cast("bigint").alias("n_repeated_rows"))
 
 
-def _bucketed(df: DataFrame, bucket: int) -> DataFrame:
-    return df.withColumn("bucket", F.floor(F.col("offset") / F.lit(bucket)))
+def _bucketed_records(log: DataFrame, columns: list[str], bucket: int) -> DataFrame:
+    """Distinct records with their offset bucket, hash-partitioned by (topic, partition, bucket).
+
+    One exchange serves both the de-duplication (its keys include the
+    partitioning columns) and the per-bucket windows that follow; a bucket
+    bounds how many rows share a partitioning key, so a busy partition spreads.
+    """
+    cols = list(dict.fromkeys([*RECORD_ID, *columns]))
+    return (log.select(*cols).withColumn("bucket", F.floor(F.col("offset") / F.lit(bucket)))
+            .repartition(*PARTITION_ID, "bucket").distinct())
 
 
 def offset_gaps(log: DataFrame, bucket: int = OFFSET_BUCKET) -> DataFrame:
@@ -94,11 +102,13 @@ def offset_gaps(log: DataFrame, bucket: int = OFFSET_BUCKET) -> DataFrame:
     Gaps inside an offset bucket come from a window over that bucket; gaps that
     straddle buckets come from the buckets' bounds, a table of one row per bucket.
     """
-    offs = _bucketed(log.select(*RECORD_ID).dropDuplicates(), bucket)
+    offs = _bucketed_records(log, [], bucket)
     inner_w = Window.partitionBy(*PARTITION_ID, "bucket").orderBy("offset")
     inner = (offs.withColumn("prev", F.lag("offset").over(inner_w))
              .select(*PARTITION_ID, "prev", F.col("offset").alias("next")))
-    bounds = offs.groupBy(*PARTITION_ID, "bucket").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
+    # Bounds ignore copies, so they aggregate the raw log with map-side combining.
+    bounds = (log.groupBy(*PARTITION_ID, F.floor(F.col("offset") / F.lit(bucket)).alias("bucket"))
+              .agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")))
     outer_w = Window.partitionBy(*PARTITION_ID).orderBy("bucket")
     outer = (bounds.withColumn("prev", F.lag("hi").over(outer_w))
              .select(*PARTITION_ID, "prev", F.col("lo").alias("next")))
@@ -115,11 +125,13 @@ def late_records(log: DataFrame, bucket: int = OFFSET_BUCKET) -> DataFrame:
     window gives it, and a carry-in from all earlier buckets comes from a running
     maximum over the per-bucket maxima.
     """
-    recs = _bucketed(records(log, columns=["timestamp"]), bucket)
+    recs = _bucketed_records(log, ["timestamp"], bucket)
     before = Window.partitionBy(*PARTITION_ID, "bucket").orderBy("offset").rowsBetween(
         Window.unboundedPreceding, -1)
     local = recs.withColumn("local_high", F.max("timestamp").over(before))
-    per_bucket = recs.groupBy(*PARTITION_ID, "bucket").agg(F.max("timestamp").alias("bucket_high"))
+    # A maximum ignores copies, so it aggregates the raw log with map-side combining.
+    per_bucket = (log.groupBy(*PARTITION_ID, F.floor(F.col("offset") / F.lit(bucket)).alias("bucket"))
+                  .agg(F.max("timestamp").alias("bucket_high")))
     earlier = Window.partitionBy(*PARTITION_ID).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_bucket.select(*PARTITION_ID, "bucket", F.max("bucket_high").over(earlier).alias("carry_high"))
     high = F.greatest("local_high", "carry_high")
