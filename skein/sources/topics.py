@@ -123,6 +123,26 @@ def read_kafka(spark: SparkSession, topics: Iterable[str], **options) -> DataFra
     return spark.read.format("kafka").options(**kafka_options(topics, **options)).load()
 
 
+def stream_kafka(spark: SparkSession, topics: Iterable[str], max_offsets_per_trigger: int | None = None,
+                 **options) -> DataFrame:
+    """Streaming read of topics from a broker, in the same row layout as a topic folder."""
+    reader = spark.readStream.format("kafka").options(**kafka_options(topics, **options))
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    return reader.load()
+
+
+def write_kafka(records_stream: DataFrame, checkpoint: str, bootstrap: str = DEFAULT_BROKER,
+                topic: str | None = None):
+    """Start a stream of outgoing records (``topic``, ``key``, ``value``, optional ``headers``) to a broker.
+
+    Delivery to a broker is at least once; the checkpoint keeps the source position.
+    """
+    cols = [c for c in ["topic", "key", "value", "headers"] if c in records_stream.columns]
+    return (records_stream.select(*cols).writeStream.format("kafka")
+            .options(**kafka_sink_options(bootstrap, topic)).option("checkpointLocation", checkpoint).start())
+
+
 def read_log(spark: SparkSession, location: str) -> DataFrame:
     """Batch read of a Parquet topic folder (partitioned by ``topic``) or a single Parquet log."""
     return spark.read.schema(KAFKA_SCHEMA).parquet(location)
