@@ -76,7 +76,7 @@ def _micros(nanos_text: Column) -> Column:
 
 def kind_name(kind: Column) -> Column:
     """Integer span kind to its name (4 ``PRODUCER``, 5 ``CONSUMER``)."""
-    return F.element_at(F.array(*[F.lit(k) for k in SPAN_KINDS]), kind + 1)
+    return F.try_element_at(F.array(*[F.lit(k) for k in SPAN_KINDS]), kind + 1)
 
 
 def kind_number(kind: Column) -> Column:
