@@ -148,9 +148,10 @@ _RETRY_GROUP = ["topic", "partition", "group_tb", "k", "v"]
 def _scan_retries(batches, window_us: int):
     """Per task: rows sorted by group then offset; find each query's latest earlier offset in range.
 
-    Every row of a group is a candidate; a query looks back one row at a time,
-    vectorised over all still unresolved queries, until a candidate lies within
-    ``window_us`` or its group ends.
+    Stored copies of a record sit next to each other after the sort and are
+    dropped first. Every row of a group is a candidate; a query looks back one
+    row at a time, vectorised over all still unresolved queries, until a
+    candidate lies within ``window_us`` or its group ends.
     """
     frames = list(batches)
     if not frames:
@@ -158,6 +159,12 @@ def _scan_retries(batches, window_us: int):
     pdf = pd.concat(frames, ignore_index=True)
     if pdf.empty:
         return
+    same = np.ones(len(pdf) - 1, dtype=bool)
+    for col in [*_RETRY_GROUP, "offset"]:
+        values = pdf[col].to_numpy()
+        same &= values[1:] == values[:-1]
+    if same.any():
+        pdf = pdf[np.concatenate([[True], ~same])].reset_index(drop=True)
     n = len(pdf)
     new_group = np.zeros(n, dtype=bool)
     new_group[0] = True
@@ -190,39 +197,39 @@ def _scan_retries(batches, window_us: int):
         })
 
 
+def _digest(column: str):
+    """SHA-256 of the bytes, with a trailing marker byte that tells null from empty."""
+    return F.concat(F.coalesce(F.unhex(F.sha2(column, 256)), F.lit(b"").cast("binary")),
+                    F.when(F.col(column).isNull(), F.lit(b"n")).otherwise(F.lit(b"v")).cast("binary"))
+
+
 def producer_retries(log: DataFrame, window_us: int = 5_000_000, bucket_us: int | None = None) -> DataFrame:
     """Records a producer sent again: equal key and value bytes at a later offset, close in time.
 
-    Keys and values are compared through SHA-256 digests of their bytes, so
-    large payloads are hashed once and never shuffled. Records are grouped by
-    partition and time bucket (``bucket_us``, at least ``window_us``); a record
-    within ``window_us`` of its bucket's edge is also sent to the neighbouring
-    bucket as a candidate, so every record meets all records it can match
-    without any pairing of rows. Each task sorts its rows by group and offset
-    and scans back from every record, vectorised, to its latest earlier match.
+    Keys and values are compared through SHA-256 digests taken while scanning,
+    so no shuffle ever carries a payload. Only key/value pairs stored more than
+    once in a partition can hold retries; their records are grouped by
+    partition and time bucket (``bucket_us``, at least ``window_us``), and a
+    record within ``window_us`` of its bucket's edge is also sent to the
+    neighbouring bucket as a candidate, so every record meets all records it
+    can match without any pairing of rows. Each task sorts its rows by group
+    and offset, drops stored copies, and scans back from every record,
+    vectorised, to its latest earlier match.
     """
     bucket_us = max(bucket_us or 4 * window_us, window_us)
-    recs = records(log, columns=["timestamp", "key", "value"]).select(
-        *RECORD_ID, F.unhex(F.sha2("key", 256)).alias("k"), F.col("key").isNull().alias("k_null"),
-        F.unhex(F.sha2("value", 256)).alias("v"), F.col("value").isNull().alias("v_null"),
-        F.unix_micros("timestamp").alias("ts_us"))
-    pair = [*PARTITION_ID, "k", "k_null", "v", "v_null"]
-    # Only key/value pairs stored at least twice in a partition can hold retries.
-    repeated = (recs.groupBy(*pair).agg(F.count(F.lit(1)).alias("n"))
-                .where(F.col("n") > 1).drop("n"))
-    cand = recs.join(repeated, [recs[c].eqNullSafe(repeated[c]) for c in pair], "left_semi")
+    digests = log.select(*RECORD_ID, _digest("key").alias("k"), _digest("value").alias("v"),
+                         F.unix_micros("timestamp").alias("ts_us"))
+    pair = [*PARTITION_ID, "k", "v"]
+    # Pairs stored at least twice (copies included, which only lets a few more through).
+    repeated = digests.groupBy(*pair).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).drop("n")
+    cand = digests.join(repeated, pair, "left_semi")
     tb = F.floor(F.col("ts_us") / F.lit(bucket_us))
     into_previous = F.col("ts_us") - tb * F.lit(bucket_us) < F.lit(window_us)
     into_next = (tb + 1) * F.lit(bucket_us) - F.col("ts_us") <= F.lit(window_us)
     shifts = F.filter(F.array(F.lit(0), F.when(into_previous, F.lit(-1)), F.when(into_next, F.lit(1))),
                       lambda x: x.isNotNull())
-    spread = cand.select(
-        "topic", "partition", "offset", "ts_us",
-        F.concat(F.coalesce(F.col("k"), F.lit(b"").cast("binary")), F.col("k_null").cast("string").cast("binary"))
-        .alias("k"),
-        F.concat(F.coalesce(F.col("v"), F.lit(b"").cast("binary")), F.col("v_null").cast("string").cast("binary"))
-        .alias("v"),
-        tb.alias("tb"), F.explode(shifts).alias("shift"))
+    spread = cand.select("topic", "partition", "offset", "ts_us", "k", "v", tb.alias("tb"),
+                         F.explode(shifts).alias("shift"))
     grouped = spread.select("topic", "partition", "offset", "ts_us", "k", "v",
                             (F.col("tb") + F.col("shift")).alias("group_tb"),
                             (F.col("shift") == 0).alias("is_query"))
