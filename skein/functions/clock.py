@@ -21,3 +21,17 @@ def query_clock() -> Column:
 def wall_clock() -> Column:
     """Processing time read per row from the executor's system clock."""
     return F.reflect(F.lit("java.lang.System"), F.lit("currentTimeMillis")).cast("bigint")
+
+
+def floor_utc(timestamp, unit_us: int) -> Column:
+    """A timestamp floored to a whole ``unit_us`` since the epoch (a UTC minute, hour ...).
+
+    Computed on epoch microseconds, so the result does not depend on the
+    session time zone.
+    """
+    micros = F.unix_micros(col_of(timestamp))
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(unit_us)))
+
+
+MINUTE_US = 60_000_000
+HOUR_US = 3_600_000_000

@@ -12,6 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skein.functions.clock import HOUR_US, MINUTE_US, floor_utc
 from skein.functions.codec import as_text
 from skein.operators.sizing import broadcast_if_small
 from skein.sources.topics import RECORD_ID, records
@@ -269,7 +270,7 @@ def partition_skew(log: DataFrame) -> DataFrame:
 def minute_throughput(log: DataFrame) -> DataFrame:
     """Records and value bytes per topic per minute of create time."""
     recs = records(log, columns=["timestamp", "value"])
-    return (recs.groupBy("topic", F.date_trunc("minute", "timestamp").alias("minute"))
+    return (recs.groupBy("topic", floor_utc("timestamp", MINUTE_US).alias("minute"))
             .agg(F.count(F.lit(1)).alias("n_records"),
                  F.coalesce(F.sum(F.length("value")), F.lit(0)).cast("bigint").alias("value_bytes")))
 
@@ -277,7 +278,7 @@ def minute_throughput(log: DataFrame) -> DataFrame:
 def key_cardinality(log: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Records (exact) and distinct non-null keys (HyperLogLog++) per topic per hour."""
     recs = records(log, columns=["timestamp", "key"])
-    return (recs.groupBy("topic", F.date_trunc("hour", "timestamp").alias("hour"))
+    return (recs.groupBy("topic", floor_utc("timestamp", HOUR_US).alias("hour"))
             .agg(F.count(F.lit(1)).alias("n_records"),
                  F.approx_count_distinct("key", rsd).alias("n_keys_approx")))
 

@@ -13,6 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skein.functions.clock import HOUR_US, floor_utc
 from skein.session import materialize
 
 SPAN_ID = ["trace_id", "span_id"]
@@ -255,7 +256,7 @@ def latency_percentiles(spans: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
 def distinct_traces(spans: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct traces (HyperLogLog++) and exact span rows per service per hour."""
-    hour = F.date_trunc("hour", F.timestamp_micros("start_us"))
+    hour = floor_utc(F.timestamp_micros("start_us"), HOUR_US)
     return spans.groupBy("service_name", hour.alias("hour")).agg(
         F.approx_count_distinct("trace_id", rsd).alias("n_traces_approx"),
         F.count(F.lit(1)).alias("n_spans"))

@@ -133,3 +133,15 @@ def test_commit_lag_history_matches_brute_force_with_small_buckets(spark):
         before = [r[2] for r in recs if r[1] == p and T0 + dt.timedelta(seconds=r[3]) <= ts]
         want[(p, ts.replace(tzinfo=None), off)] = max(before) + 1 if before else None
     assert got == want
+
+
+def test_hour_floors_are_utc_whatever_the_session_zone(spark):
+    rows = [("t", 0, 1, 3 * 3600 + 45 * 60, "k", "v"), ("t", 0, 2, 4 * 3600 + 10, "k2", "v")]
+    log = make_log(spark, rows)
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        hours = sorted(r.hour.timestamp() for r in ops.key_cardinality(log).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert hours == [(T0 + dt.timedelta(hours=3)).timestamp(), (T0 + dt.timedelta(hours=4)).timestamp()]
