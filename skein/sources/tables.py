@@ -17,8 +17,13 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+# Files per micro-batch when a stream works through a table: bounds each batch, and
+# with ``availableNow`` the backlog is processed as a series of such batches.
+FILES_PER_TRIGGER = 1000
+
+
 def stream_table(spark: SparkSession, folder: str, name: str, schema: StructType | str | None = None,
-                 files_per_trigger: int | None = None) -> DataFrame:
+                 files_per_trigger: int | None = FILES_PER_TRIGGER) -> DataFrame:
     """Read ``<folder>/<name>.parquet`` as a stream: files already there, then files added later.
 
     The path is given as a one-character glob, which the file stream source
