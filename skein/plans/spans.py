@@ -311,3 +311,21 @@ SELECT r.service_name, n_rows, n_spans, n_rows - n_spans AS repeats, negative_du
 FROM r JOIN s ON r.service_name IS NOT DISTINCT FROM s.service_name
 LEFT JOIN o ON r.service_name IS NOT DISTINCT FROM o.service_name
 """
+
+SPAN_DEPTH_SQL = f"""
+WITH RECURSIVE f AS (SELECT trace_id, span_id, nullif(parent_span_id, '') AS parent FROM {_FIRSTS}),
+     walk(trace_id, span_id, cur, hops, path) AS (
+       SELECT trace_id, span_id, span_id, 0, [span_id] FROM f
+       UNION ALL
+       SELECT w.trace_id, w.span_id, p.span_id, w.hops + 1, list_append(w.path, p.span_id)
+       FROM walk w JOIN f c ON c.trace_id = w.trace_id AND c.span_id = w.cur
+                   JOIN f p ON p.trace_id = c.trace_id AND p.span_id = c.parent
+       WHERE NOT list_contains(w.path, p.span_id)),
+     last AS (SELECT trace_id, span_id, arg_max(cur, hops) AS top, max(hops) AS hops FROM walk GROUP BY ALL)
+SELECT l.trace_id, l.span_id,
+       CAST(CASE WHEN t.parent IS NULL OR p.span_id IS NULL THEN l.hops END AS INTEGER) AS depth,
+       CASE WHEN t.parent IS NULL OR p.span_id IS NULL THEN l.top END AS root_span_id,
+       t.parent IS NOT NULL AS broken
+FROM last l JOIN f t ON t.trace_id = l.trace_id AND t.span_id = l.top
+LEFT JOIN f p ON p.trace_id = t.trace_id AND p.span_id = t.parent
+"""

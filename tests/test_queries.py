@@ -47,6 +47,7 @@ CASES = [
     (topic_log.commit_lag_history, topic_log.COMMIT_LAG_HISTORY_SQL),
     (topic_log.payload_profile, topic_log.PAYLOAD_PROFILE_SQL),
     (spans.span_quality, spans.SPAN_QUALITY_SQL),
+    (spans.span_depth, spans.SPAN_DEPTH_SQL),
     (spans.span_ingest, spans.SPAN_INGEST_SQL),
     (spans.trace_store_ingest, spans.TRACE_STORE_INGEST_SQL),
     (spans.span_batches, spans.SPAN_BATCHES_SQL),

@@ -122,3 +122,21 @@ def test_bucketed_fragments_equal_session_windows_across_many_buckets(spark):
             if n >= 2:
                 expected[trace] = (n, max(gaps))
         assert split == expected
+
+
+def test_depth_reference_sql_agrees_on_loops_and_broken_chains(spark, tmp_path):
+    from skein.plans.spans import SPAN_DEPTH_SQL
+    from tests.reference import bag, sql_rows
+
+    rows = [span("t", "r", None), span("t", "a", "r"), span("t", "b", "a"), span("t", "x", "missing"),
+            span("t", "y", "x"), span("t", "l1", "l2"), span("t", "l2", "l1"), span("t", "z", "l1"),
+            span("t", "self", "self"), span("u", "r", ""), span("u", "a", "r")]
+    df = spark.createDataFrame(rows, SPAN_SCHEMA)
+    df.coalesce(1).write.parquet(str(tmp_path / "tmp"))
+    part = next(p for p in (tmp_path / "tmp").iterdir() if p.name.endswith(".parquet"))
+    part.rename(tmp_path / "span_records.parquet")
+    for name in ["topic_records", "offset_commits", "otlp_batches", "sensor_readings"]:
+        spark.createDataFrame([], "x int").coalesce(1).write.parquet(str(tmp_path / f"{name}.parquet"))
+    got = bag(ops.depth(df).collect())
+    assert got == bag(sql_rows(str(tmp_path), SPAN_DEPTH_SQL))
+    assert dict(((r[0], r[1]), r[2:]) for r in ops.depth(df).collect())[("t", "self")] == (None, None, True)
