@@ -137,16 +137,41 @@ def start_sensor_publish(readings_stream: DataFrame, root: str, checkpoint: str,
 
 
 def start_span_ingest(batches_stream: DataFrame, root: str, checkpoint: str,
-                      available_now: bool = True) -> StreamingQuery:
-    """Parse span batches as they arrive; outputs ``spans`` (raw span table) and ``unparsed``."""
-    sink = multi_sink(root, {
-        "spans": (lambda b: otlp.spans_of(b, ["batch_id", "received_ts"])
-                  .withColumnRenamed("received_ts", "arrival_ts"), "parquet"),
-        "unparsed": (lambda b: otlp.unparsed(b, ["batch_id", "received_ts", "body"]), "parquet"),
-    })
-    writer = otlp.parse_batches(batches_stream).writeStream.foreachBatch(sink).option(
-        "checkpointLocation", checkpoint)
-    return _trigger(writer, available_now, None).start()
+                      available_now: bool = True) -> list[StreamingQuery]:
+    """Parse span batches as they arrive into ``<root>/spans`` and ``<root>/unparsed``.
+
+    Two append-only file sinks, each exactly once with its own checkpoint; the
+    span table can itself be read as a stream by the next stage.
+    """
+    parsed = otlp.parse_batches(batches_stream)
+    spans = otlp.spans_of(parsed, ["batch_id", "received_ts"]).withColumnRenamed("received_ts", "arrival_ts")
+    bad = otlp.unparsed(parsed, ["batch_id", "received_ts", "body"])
+    out = []
+    for name, df in (("spans", spans), ("unparsed", bad)):
+        writer = (df.writeStream.format("parquet").outputMode("append")
+                  .option("checkpointLocation", f"{checkpoint}/{name}"))
+        out.append(_trigger(writer, available_now, None).start(f"{root}/{name}"))
+    return out
+
+
+def start_span_pipeline(batches_stream: DataFrame, root: str, checkpoint: str, watermark: str = "10 seconds",
+                        available_now: bool = True) -> list[StreamingQuery]:
+    """Span batches in, trace fragments out: ingest, then assembly reading the span table as a stream.
+
+    Writes ``<root>/spans`` (every parsed span occurrence), ``<root>/unparsed``
+    and ``<root>/fragments``. With ``available_now`` the stages run one after
+    the other; otherwise all run continuously.
+    """
+    ingest = start_span_ingest(batches_stream, root, checkpoint, available_now)
+    if available_now:
+        for q in ingest:
+            q.awaitTermination()
+    spark = batches_stream.sparkSession
+    spans = spark.readStream.schema(spark.read.parquet(f"{root}/spans").schema).parquet(f"{root}/spans")
+    frags = traces.fragments(spans.withWatermark("arrival_ts", watermark), with_ids=False)
+    writer = (frags.writeStream.format("parquet").outputMode("append")
+              .option("checkpointLocation", f"{checkpoint}/fragments"))
+    return [*ingest, _trigger(writer, available_now, None).start(f"{root}/fragments")]
 
 
 def start_trace_assembly(spans_stream: DataFrame, fragments_sink: str, raw_sink: str, checkpoint: str,

@@ -103,3 +103,30 @@ def test_rerunning_sink_jobs_on_their_checkpoint_writes_nothing_twice(spark, dat
     sink, ckpt = folder(spark, "value-sink"), folder(spark, "value-ckpt")
     first = relay.value_sink(spark, tables, sink=sink, checkpoint=ckpt).count()
     assert relay.value_sink(spark, tables, sink=sink, checkpoint=ckpt).count() == first > 0
+
+
+def test_span_pipeline_streams_batches_to_fragments(spark, data_root):
+    import os
+
+    from skein.plans.spans import ingest
+
+    batches = spark.read.parquet(os.path.join(data_root, "sf0.001", "otlp_batches.parquet"))
+    source = folder(spark, "batches")
+    cut = batches.approxQuantile("batch_id", [0.5], 0.0)[0]
+    batches.where(F.col("batch_id") <= cut).coalesce(1).write.parquet(source)
+    batches.where(F.col("batch_id") > cut).coalesce(1).write.mode("append").parquet(source)
+    # A far-future batch made up for the test: its span closes every open fragment.
+    sentinel = ('{"resourceSpans":[{"resource":{"attributes":[]},"scopeSpans":[{"spans":[{"traceId":"sentinel",'
+                '"spanId":"s","name":"n","kind":5,"startTimeUnixNano":"0","endTimeUnixNano":"0"}]}]}]}')
+    spark.createDataFrame([(10**9, T0 + dt.timedelta(days=3650), sentinel)], batches.schema) \
+        .coalesce(1).write.mode("append").parquet(source)
+    stream = spark.readStream.schema(batches.schema).option("maxFilesPerTrigger", "1").parquet(source)
+    root, ckpt = folder(spark, "pipeline"), folder(spark, "pipeline-ckpt")
+    for q in jobs.start_span_pipeline(stream, root, ckpt, watermark="0 seconds"):
+        q.awaitTermination()
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{root}/fragments").where(F.col("trace_id") != "sentinel")
+                 .select("trace_id", "opened", "closed", "n_spans").collect())
+    spans, bad = ingest(batches)
+    want = sorted(tuple(r) for r in traces.fragments(spans, with_ids=False).collect())
+    assert got == want
+    assert spark.read.parquet(f"{root}/unparsed").count() == bad.count()
