@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skein.functions.clock import HOUR_US, floor_utc
-from skein.session import materialize
+from skein.session import materialize, remove_own
 
 SPAN_ID = ["trace_id", "span_id"]
 
@@ -282,7 +282,8 @@ def depth(spans: DataFrame) -> DataFrame:
         F.when(has_parent, 1).otherwise(0).alias("hops"),
         (~has_parent).alias("top"),
         (~has_parent & F.col("parent_span_id").isNotNull()).alias("dangling"))
-    state = materialize(state, "span-depth")
+    spark = spans.sparkSession
+    state, folder = materialize(state, "span-depth")
     # No chain is longer than the number of spans; only a loop runs to this bound.
     rounds = max(1, math.ceil(math.log2(state.count() + 1)) + 1)
     for _ in range(rounds):
@@ -294,7 +295,10 @@ def depth(spans: DataFrame) -> DataFrame:
                          F.when(F.col("top"), F.col("hops")).otherwise(F.col("hops") + F.col("hops2")).alias("hops"),
                          "top", "dangling",
                          (~F.col("top") & (F.col("up2") != F.col("up"))).alias("moved")))
-        state = materialize(state, "span-depth")
+        # Each round reads only the previous round's table, which can go once this one is written.
+        state, written = materialize(state, "span-depth")
+        remove_own(spark, folder)
+        folder = written
         # Pointers stop moving once every chain has reached its top (loops keep moving until the bound).
         if state.where(F.col("moved")).isEmpty():
             break

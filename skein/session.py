@@ -82,13 +82,21 @@ def new_workspace(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` as a Parquet table in the shared folder and read it back.
+def materialize(df: DataFrame, purpose: str) -> tuple[DataFrame, str]:
+    """Write ``df`` as a Parquet table in a fresh folder of the shared folder and read it back.
 
     Cuts the lineage of iterative or multi-consumer plans; the written table
-    survives lost executors and gives the optimizer exact sizes.
+    survives lost executors and gives the optimizer exact sizes. Returns the
+    table and its folder, which the caller may remove once nothing reads it.
     """
     spark = df.sparkSession
     path = new_workspace(spark, purpose)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(path), path
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder this library wrote earlier in the same run (never a caller's path)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
