@@ -165,7 +165,7 @@ GROUP BY ALL
 """
 
 TOPIC_MINUTE_THROUGHPUT_SQL = f"""
-SELECT topic, date_trunc('minute', "timestamp") AS minute, count(*) AS n_records,
+SELECT topic, to_timestamp(CAST(epoch_us("timestamp") // 60000000 * 60 AS DOUBLE)) AS minute, count(*) AS n_records,
        coalesce(sum(octet_length(value)), 0) AS value_bytes
 FROM {q.distinct_records('topic, "timestamp", value')} GROUP BY ALL
 """
