@@ -52,9 +52,13 @@ def merged_sensor_stream(log_stream: DataFrame, dedupe: bool = True) -> DataFram
 
 
 def start_sensor_merge(log_stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True,
-                       interval: str | None = None, query_name: str = "sensor_merge") -> StreamingQuery:
-    """Run the sensor merge into a Parquet topic folder, append-only, exactly once per checkpoint."""
-    merged = merged_sensor_stream(log_stream)
+                       interval: str | None = None, query_name: str = "sensor_merge",
+                       dedupe: bool = True) -> StreamingQuery:
+    """Run the sensor merge into a Parquet topic folder, append-only, exactly once per checkpoint.
+
+    ``dedupe=False`` suits a broker-fed stream, which holds no stored copies.
+    """
+    merged = merged_sensor_stream(log_stream, dedupe=dedupe)
     writer = (merged.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).queryName(query_name))
     return _trigger(writer, available_now, interval).start(sink)
