@@ -10,6 +10,7 @@ partitioned by ``topic``; both give the same DataFrame shape.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -98,7 +99,6 @@ def kafka_options(topics: Iterable[str], bootstrap: str = DEFAULT_BROKER, start=
         "includeHeaders": "true" if headers else "false",
     }
     if isinstance(start, Mapping):
-        import json
         by_topic: dict[str, dict[str, int]] = {}
         for (topic, partition), offset in start.items():
             by_topic.setdefault(topic, {})[str(partition)] = int(offset)
