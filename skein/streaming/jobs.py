@@ -159,12 +159,15 @@ def start_span_ingest(batches_stream: DataFrame, root: str, checkpoint: str,
 
 
 def start_span_pipeline(batches_stream: DataFrame, root: str, checkpoint: str, watermark: str = "10 seconds",
-                        available_now: bool = True) -> list[StreamingQuery]:
+                        available_now: bool = True, first_arrival_within: str | None = None) -> list[StreamingQuery]:
     """Span batches in, trace fragments out: ingest, then assembly reading the span table as a stream.
 
     Writes ``<root>/spans`` (every parsed span occurrence), ``<root>/unparsed``
-    and ``<root>/fragments``. With ``available_now`` the stages run one after
-    the other; otherwise all run continuously.
+    and ``<root>/fragments``. With ``first_arrival_within`` (a delay such as
+    ``"1 hour"``) a span delivered again within that delay is dropped before
+    assembly, keeping its first arrival as a trace store does; the state for a
+    span is released once the watermark passes. With ``available_now`` the
+    stages run one after the other; otherwise all run continuously.
     """
     ingest = start_span_ingest(batches_stream, root, checkpoint, available_now)
     if available_now:
@@ -172,7 +175,12 @@ def start_span_pipeline(batches_stream: DataFrame, root: str, checkpoint: str, w
             q.awaitTermination()
     spark = batches_stream.sparkSession
     spans = spark.readStream.schema(spark.read.parquet(f"{root}/spans").schema).parquet(f"{root}/spans")
-    frags = traces.fragments(spans.withWatermark("arrival_ts", watermark), with_ids=False)
+    if first_arrival_within:
+        spans = (spans.withWatermark("arrival_ts", first_arrival_within)
+                 .dropDuplicatesWithinWatermark(["trace_id", "span_id"]))
+    else:
+        spans = spans.withWatermark("arrival_ts", watermark)
+    frags = traces.fragments(spans, with_ids=False)
     writer = (frags.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", f"{checkpoint}/fragments"))
     return [*ingest, _trigger(writer, available_now, None).start(f"{root}/fragments")]

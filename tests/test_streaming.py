@@ -130,3 +130,31 @@ def test_span_pipeline_streams_batches_to_fragments(spark, data_root):
     want = sorted(tuple(r) for r in traces.fragments(spans, with_ids=False).collect())
     assert got == want
     assert spark.read.parquet(f"{root}/unparsed").count() == bad.count()
+
+
+def test_span_pipeline_with_first_arrivals_equals_trace_store(spark, data_root):
+    import os
+
+    from skein.plans.spans import trace_store_ingest
+
+    tables = os.path.join(data_root, "sf0.001")
+    batches = spark.read.parquet(os.path.join(tables, "otlp_batches.parquet"))
+    source = folder(spark, "batches")
+    timed = batches.withColumn("_u", F.unix_micros("received_ts"))
+    first, second = timed.approxQuantile("_u", [0.34, 0.67], 0.0)
+    # Three segments in arrival order, written one after another like a live feed.
+    for cond in [F.col("_u") <= first, (F.col("_u") > first) & (F.col("_u") <= second), F.col("_u") > second]:
+        timed.where(cond).drop("_u").coalesce(1).write.mode("append").parquet(source)
+    # A far-future batch made up for the test: its span closes every open fragment.
+    sentinel = ('{"resourceSpans":[{"resource":{"attributes":[]},"scopeSpans":[{"spans":[{"traceId":"sentinel",'
+                '"spanId":"s","name":"n","kind":5,"startTimeUnixNano":"0","endTimeUnixNano":"0"}]}]}]}')
+    spark.createDataFrame([(10**9, T0 + dt.timedelta(days=3650), sentinel)], batches.schema) \
+        .coalesce(1).write.mode("append").parquet(source)
+    stream = spark.readStream.schema(batches.schema).option("maxFilesPerTrigger", "1").parquet(source)
+    root, ckpt = folder(spark, "store"), folder(spark, "store-ckpt")
+    for q in jobs.start_span_pipeline(stream, root, ckpt, first_arrival_within="6 hours"):
+        q.awaitTermination()
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{root}/fragments").where(F.col("trace_id") != "sentinel")
+                 .select("trace_id", "opened", "closed", "n_spans").collect())
+    want = sorted(tuple(r) for r in trace_store_ingest(spark, tables).collect())
+    assert got == want
