@@ -51,3 +51,37 @@ def test_context_classification_matches_the_rule(spark, batch):
     got = {r.offset: (r.n_traceparent, r.context_status, r.context_trace_id, r.context_span_id)
            for r in extract_context(df).collect()}
     assert got == {i: classify(h) for i, h in enumerate(batch)}
+
+
+SPAN_SCHEMA = ("trace_id string, span_id string, parent_span_id string, name string, kind string, "
+               "service_name string, start_us bigint, end_us bigint, arrival_ts timestamp, "
+               "attributes array<struct<key:string,value:string>>")
+# Span fields made up for the test, with quotes, backslashes, control characters and non-ASCII text.
+odd_text = st.text(alphabet=st.characters(blacklist_categories=["Cs"]), max_size=12)
+span_row = st.tuples(
+    hex_id(32), hex_id(16), st.one_of(st.none(), st.just(""), hex_id(16)), odd_text,
+    st.sampled_from(["PRODUCER", "CONSUMER"]), st.one_of(st.none(), odd_text),
+    st.integers(0, 2**52), st.integers(0, 2**52), st.integers(0, 10**6),
+    st.one_of(st.none(), st.lists(st.tuples(odd_text, st.one_of(st.none(), odd_text)), max_size=3)))
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(span_row, min_size=1, max_size=30), st.sampled_from([None, 1, 3]))
+def test_span_batches_round_trip_any_text(spark, spans, buckets):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from skein.operators import otlp
+    from skein.operators.traces import parent_of
+
+    t0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    rows = [(t, s, p, n, k, svc, a, b, t0 + dt.timedelta(seconds=sec), attrs)
+            for t, s, p, n, k, svc, a, b, sec, attrs in spans]
+    df = spark.createDataFrame(rows, SPAN_SCHEMA)
+    docs = otlp.batch_spans(df, "1 hour", buckets, max_spans=4).select("body")
+    back = otlp.spans_of(otlp.parse_batches(docs), []).withColumn("kind", otlp.kind_name(F.col("kind")))
+    cols = ["trace_id", "span_id", "parent_span_id", "name", "kind", "service_name", "start_us", "end_us"]
+    want = df.withColumn("parent_span_id", parent_of()).select(*cols)
+    assert sorted(back.select(*cols).collect()) == sorted(want.collect())
+    assert back.count() == df.count()
