@@ -158,3 +158,50 @@ def test_span_pipeline_with_first_arrivals_equals_trace_store(spark, data_root):
                  .select("trace_id", "opened", "closed", "n_spans").collect())
     want = sorted(tuple(r) for r in trace_store_ingest(spark, tables).collect())
     assert got == want
+
+
+def test_stream_publish_gives_two_traced_records_per_reading(spark):
+    readings_schema = "tick bigint, ts timestamp, pressure int, temperature int"
+    source = folder(spark, "readings")
+    rows = [(i, T0 + dt.timedelta(seconds=i), None if i == 3 else 900 + i, 20 + i % 15) for i in range(12)]
+    spark.createDataFrame(rows[:6] + [rows[2]], readings_schema).coalesce(1).write.parquet(source)
+    spark.createDataFrame(rows[6:], readings_schema).coalesce(1).write.mode("append").parquet(source)
+    stream = spark.readStream.schema(readings_schema).option("maxFilesPerTrigger", "1").parquet(source)
+    out, ckpt = folder(spark, "publish"), folder(spark, "publish-ckpt")
+    jobs.start_sensor_publish(stream, out, ckpt).awaitTermination()
+    recs = read_output(spark, out, "records").collect()
+    assert sorted((r.tick, r.topic) for r in recs) == sorted(
+        (i, t) for i in range(12) for t in ("pressure-topic", "temperature-topic"))
+    assert len({r.traceparent for r in recs}) == len(recs)
+    assert [as_text_value(r) for r in recs if r.tick == 3 and r.topic == "pressure-topic"] == [None]
+    spans = read_output(spark, out, "spans")
+    assert spans.count() == len(recs) and spans.where(F.col("kind") == "PRODUCER").count() == len(recs)
+    assert read_output(spark, out, "lines", "text").count() == 12
+
+
+def as_text_value(row):
+    return None if row.value is None else bytes(row.value).decode()
+
+
+def test_stream_span_batches_forward_every_span_once(spark):
+    schema = ("trace_id string, span_id string, parent_span_id string, name string, kind string, "
+              "service_name string, start_us bigint, end_us bigint, arrival_ts timestamp, "
+              "attributes array<struct<key:string,value:string>>")
+    rows = [(f"t{i % 4}", f"s{i}", None, "input-topic process", "CONSUMER", None if i % 5 == 0 else f"svc{i % 2}",
+             i, i + 1, T0 + dt.timedelta(milliseconds=300 * i), None) for i in range(30)]
+    source = folder(spark, "spans")
+    spark.createDataFrame(rows[:15], schema).coalesce(1).write.parquet(source)
+    spark.createDataFrame(rows[15:], schema).coalesce(1).write.mode("append").parquet(source)
+    # A far-future span made up for the test closes every window.
+    sentinel = [("sentinel", "x", None, "s", "CONSUMER", None, 0, 0, T0 + dt.timedelta(days=3650), None)]
+    spark.createDataFrame(sentinel, schema).coalesce(1).write.mode("append").parquet(source)
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(source)
+    sink, ckpt = folder(spark, "batches"), folder(spark, "batches-ckpt")
+    jobs.start_span_batches(stream, sink, ckpt, window="1 second", buckets=2).awaitTermination()
+    from skein.operators import otlp
+    lines = spark.read.text(sink).withColumnRenamed("value", "body")
+    back = otlp.spans_of(otlp.parse_batches(lines), ["window_start_us"]).where(F.col("trace_id") != "sentinel")
+    got = sorted((r.span_id, r.service_name, r.window_start_us) for r in back.collect())
+    want = sorted((f"s{i}", None if i % 5 == 0 else f"svc{i % 2}",
+                   int((T0 + dt.timedelta(milliseconds=300 * i)).timestamp()) * 1_000_000) for i in range(30))
+    assert got == want
