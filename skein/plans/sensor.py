@@ -303,3 +303,15 @@ SELECT t.tick,
        coalesce(t.ts < p.ts, false) AS late, t.n_copies
 FROM t LEFT JOIN t AS p ON p.tick = t.tick - 1
 """
+
+CO_FLAT_MAP_SQL = f"""
+WITH r AS (SELECT topic, "partition", "offset", {q.epoch_ms('"timestamp"')} AS ms, {q.decoded('value')} AS v
+           FROM {q.distinct_records('*', "topic IN ('pressure-topic', 'temperature-topic')")})
+SELECT topic, "partition", "offset", 'PRESSURE|' || {q.shown('v')} || '|' || ms AS line
+FROM r WHERE topic = 'pressure-topic'
+UNION ALL
+SELECT topic, "partition", "offset", 'TEMPERATURE|' || token || '|' || ms
+FROM (SELECT *, unnest(regexp_split_to_array(trim(v, ' '), '[ \\t\\n\\x0B\\f\\r]+')) AS token
+      FROM r WHERE topic = 'temperature-topic' AND v IS NOT NULL)
+WHERE token <> ''
+"""

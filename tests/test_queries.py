@@ -16,6 +16,7 @@ CASES = [
     (sensor.tag_readings, sensor.TAG_READINGS_SQL),
     (sensor.tag_readings_keyed, sensor.TAG_READINGS_KEYED_SQL),
     (sensor.merge_streams, sensor.MERGE_STREAMS_SQL),
+    (sensor.co_flat_map, sensor.CO_FLAT_MAP_SQL),
     (sensor.sensor_fan_out, sensor.SENSOR_FAN_OUT_SQL),
     (sensor.sensor_sent_lines, sensor.SENSOR_SENT_LINES_SQL),
     (sensor.sensor_value_validation, sensor.SENSOR_VALUE_VALIDATION_SQL),
