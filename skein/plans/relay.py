@@ -313,3 +313,56 @@ FROM (SELECT "partition", "offset", {_upper('k')} AS key, {_upper('v')} AS value
              'Consumed message: ' || {q.shown('v')} AS line
       FROM (SELECT "partition", "offset", {q.decoded('key')} AS k, {q.decoded('value')} AS v FROM {_INPUT}))
 """
+
+
+def _minted(kind: str, *parts: str) -> str:
+    """DuckDB expression for a minted id: MD5 trace ids, 16-hex SHA-256 span ids of the '|'-joined parts."""
+    joined = " || '|' || ".join(parts)
+    if kind == "trace":
+        return f"md5('trace|' || {joined})"
+    return f"substr(sha256('span|' || {joined}), 1, 16)"
+
+
+_IDENT = ["topic", 'CAST("partition" AS VARCHAR)', 'CAST("offset" AS VARCHAR)']
+
+TRACE_RECEIVES_SQL = f"""
+SELECT c.topic, c."partition", c."offset",
+       coalesce(c.trace_id, {_minted('trace', "'receive'", "'otel-group'", *_IDENT)}) AS trace_id,
+       {_minted('span', "'receive'", "'otel-group'", "'uppercase-relay'", *_IDENT)} AS span_id,
+       c.parent_span_id, 'CONSUMER' AS kind, c.topic || ' process' AS name
+FROM ({TRACEPARENT_EXTRACT_SQL}) c
+"""
+
+TRACE_SENDS_SQL = f"""
+SELECT "partition", "offset", t AS trace_id, s AS span_id, 'PRODUCER' AS kind, topic || ' publish' AS name,
+       'input-publisher' AS service_name,
+       list_append(list_filter(coalesce(headers, []), lambda h: h.key IS DISTINCT FROM 'traceparent'),
+                   {{'key': 'traceparent', 'value': encode('00-' || t || '-' || s || '-01')}}) AS out_headers
+FROM (SELECT *, {_minted('trace', "'send'", "'input-publisher'", *_IDENT)} AS t,
+             {_minted('span', "'send'", "'input-publisher'", *_IDENT)} AS s
+      FROM {_INPUT})
+"""
+
+_RELAY_RECEIVES = f"""
+SELECT c.*, {_minted('trace', "'receive'", "'otel-group'", *_IDENT)} AS fresh_trace,
+       {_minted('span', "'receive'", "'otel-group'", "'uppercase-relay'", *_IDENT)} AS receive_span,
+       {_minted('trace', "'send'", "'uppercase-relay'", *_IDENT)} AS send_trace,
+       {_minted('span', "'send'", "'uppercase-relay'", *_IDENT)} AS send_span,
+       r.key, r.value
+FROM ({TRACEPARENT_EXTRACT_SQL}) c JOIN {_INPUT} r USING (topic, "partition", "offset")
+"""
+
+TRACED_UPPERCASE_RELAY_SQL = f"""
+SELECT "partition", "offset", coalesce(trace_id, fresh_trace) AS receive_trace_id,
+       parent_span_id AS receive_parent_span_id, '00-' || send_trace || '-' || send_span || '-01' AS out_traceparent,
+       {_upper(q.decoded('key'))} AS key, {_upper(q.decoded('value'))} AS value
+FROM ({_RELAY_RECEIVES})
+"""
+
+TRACED_RELAY_PROPAGATION_SQL = f"""
+SELECT "partition", "offset", coalesce(trace_id, fresh_trace) AS receive_trace_id, receive_span AS receive_span_id,
+       coalesce(trace_id, fresh_trace) AS send_trace_id, send_span AS send_span_id,
+       receive_span AS send_parent_span_id,
+       '00-' || coalesce(trace_id, fresh_trace) || '-' || send_span || '-01' AS out_traceparent
+FROM ({_RELAY_RECEIVES})
+"""

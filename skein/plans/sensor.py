@@ -315,3 +315,29 @@ FROM (SELECT *, unnest(regexp_split_to_array(trim(v, ' '), '[ \\t\\n\\x0B\\f\\r]
       FROM r WHERE topic = 'temperature-topic' AND v IS NOT NULL)
 WHERE token <> ''
 """
+
+TRACED_SENSOR_MERGE_SQL = f"""
+WITH r AS (SELECT *,
+                  {q.decoded("list_filter(coalesce(headers, []), lambda h: h.key = 'traceparent')[-1].value")} AS tp,
+                  topic || '|' || CAST("partition" AS VARCHAR) || '|' || CAST("offset" AS VARCHAR) AS ident
+           FROM {q.distinct_records('*', "topic IN ('pressure-topic', 'temperature-topic')")}),
+     v AS (SELECT *, regexp_full_match(tp, '00-[0-9a-f]{{32}}-[0-9a-f]{{16}}-[0-9a-fA-F]{{2}}')
+                     AND substr(tp, 4, 32) <> repeat('0', 32) AND substr(tp, 37, 16) <> repeat('0', 16) AS ok
+           FROM r)
+SELECT topic, "partition", "offset",
+       CASE WHEN ok THEN substr(tp, 4, 32) ELSE md5('trace|receive|flink-group|' || ident) END AS receive_trace_id,
+       CASE WHEN ok THEN substr(tp, 37, 16) END AS receive_parent_span_id,
+       md5('trace|send|sensor-merge|' || ident) AS send_trace_id,
+       CASE topic WHEN 'pressure-topic' THEN 'PRESSURE' ELSE 'TEMPERATURE' END || '|'
+       || {q.shown(q.decoded('value'))} || '|' || {q.epoch_ms('"timestamp"')} AS value
+FROM v
+"""
+
+SENSOR_PUBLISH_SQL = f"""
+SELECT tick, topic, key, value, "timestamp",
+       '00-' || md5('trace|send|sensor-publisher|' || topic || '|' || CAST(tick AS VARCHAR)) || '-'
+       || substr(sha256('span|send|sensor-publisher|' || topic || '|' || CAST(tick AS VARCHAR)), 1, 16) || '-01'
+           AS traceparent,
+       line
+FROM ({SENSOR_FAN_OUT_SQL}) JOIN ({SENSOR_SENT_LINES_SQL}) USING (tick)
+"""

@@ -32,6 +32,12 @@ CASES = [
     (relay.record_sink, relay.RECORD_SINK_SQL),
     (relay.keyed_sink, relay.KEYED_SINK_SQL),
     (relay.traceparent_extract, relay.TRACEPARENT_EXTRACT_SQL),
+    (relay.trace_receives_job, relay.TRACE_RECEIVES_SQL),
+    (relay.trace_sends_job, relay.TRACE_SENDS_SQL),
+    (relay.traced_uppercase_relay, relay.TRACED_UPPERCASE_RELAY_SQL),
+    (relay.traced_relay_propagation, relay.TRACED_RELAY_PROPAGATION_SQL),
+    (sensor.traced_sensor_merge, sensor.TRACED_SENSOR_MERGE_SQL),
+    (sensor.sensor_publish, sensor.SENSOR_PUBLISH_SQL),
     (relay.record_span_links, relay.RECORD_SPAN_LINKS_SQL),
     (topic_log.consumer_lag, topic_log.CONSUMER_LAG_SQL),
     (topic_log.resume_from_commits, topic_log.RESUME_FROM_COMMITS_SQL),
