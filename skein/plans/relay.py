@@ -366,3 +366,9 @@ SELECT "partition", "offset", coalesce(trace_id, fresh_trace) AS receive_trace_i
        '00-' || coalesce(trace_id, fresh_trace) || '-' || send_span || '-01' AS out_traceparent
 FROM ({_RELAY_RECEIVES})
 """
+
+CUSTOM_OUTPUT_MAPPING_SQL = f"""
+SELECT topic || '-audit' AS topic, CAST("partition" AS VARCHAR) || ':' || CAST("offset" AS VARCHAR) AS key,
+       {_upper(q.decoded('value'))} AS value
+FROM {q.distinct_records('*')}
+"""

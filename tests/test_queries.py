@@ -31,6 +31,7 @@ CASES = [
     (relay.value_sink, relay.VALUE_SINK_SQL),
     (relay.record_sink, relay.RECORD_SINK_SQL),
     (relay.keyed_sink, relay.KEYED_SINK_SQL),
+    (relay.custom_output_mapping, relay.CUSTOM_OUTPUT_MAPPING_SQL),
     (relay.traceparent_extract, relay.TRACEPARENT_EXTRACT_SQL),
     (relay.trace_receives_job, relay.TRACE_RECEIVES_SQL),
     (relay.trace_sends_job, relay.TRACE_SENDS_SQL),
