@@ -9,6 +9,7 @@ from skein.sources.tables import table
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table ``<data_dir>/<name>.parquet``."""
     return table(spark, data_dir, name)
 
 
@@ -31,6 +32,7 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def workspace(spark: SparkSession, purpose: str) -> str:
+    """A fresh folder for one run of a job, under the shared checkpoint folder."""
     return new_workspace(spark, purpose)
 
 
@@ -40,6 +42,7 @@ def write_lines(df: DataFrame, column: str, location: str) -> None:
 
 
 def write_table(df: DataFrame, location: str, partition_by: list[str] | None = None) -> None:
+    """Write a result table as Parquet, optionally partitioned."""
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

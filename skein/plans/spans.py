@@ -95,14 +95,17 @@ def span_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trace_assembly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace fragments over all span rows: a gap of more than 10 s of arrival time starts a new one."""
     return ops.bucketed_fragments(load(spark, data_dir, SPAN_RECORDS))
 
 
 def split_traces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traces the 10-second idle period splits into several fragments, with the longest arrival gap."""
     return ops.split_traces(load(spark, data_dir, SPAN_RECORDS))
 
 
 def trace_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per trace: spans, time range, services, root presence, orphans and arrival range."""
     return ops.summary(load(spark, data_dir, SPAN_RECORDS))
 
 
@@ -115,6 +118,7 @@ def trace_lookup(spark: SparkSession, data_dir: str, trace_id: str | None = None
 
 
 def trace_listing(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """The ``n`` most recently started traces with root service, span count and duration."""
     return ops.listing(load(spark, data_dir, SPAN_RECORDS), n)
 
 
@@ -135,35 +139,43 @@ def trace_search_by_service(spark: SparkSession, data_dir: str, service: str | N
 
 
 def trace_duration_search(spark: SparkSession, data_dir: str, min_duration_us: int = 1_000_000) -> DataFrame:
+    """Traces lasting at least ``min_duration_us``, longest first."""
     return ops.duration_search(load(spark, data_dir, SPAN_RECORDS), min_duration_us)
 
 
 def orphan_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spans whose parent is missing from their trace, such as receives whose send was never stored."""
     return ops.orphans(load(spark, data_dir, SPAN_RECORDS)).select(
         "trace_id", "span_id", "parent_span_id", "service_name", "name")
 
 
 def span_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each span's depth and root along its parent links; broken chains and loops are flagged."""
     return ops.depth(load(spark, data_dir, SPAN_RECORDS))
 
 
 def publish_to_consume_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per receive span, how long after its parent send it started."""
     return ops.links(load(spark, data_dir, SPAN_RECORDS))
 
 
 def service_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Send-to-receive links counted per producer service, consumer service and topic."""
     return ops.service_links(load(spark, data_dir, SPAN_RECORDS))
 
 
 def latency_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate p50, p95 and p99 of send-to-receive latency per topic and consumer."""
     return ops.latency_percentiles(load(spark, data_dir, SPAN_RECORDS))
 
 
 def span_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per service: stored rows, distinct spans, repeats, clock faults, roots and orphans."""
     return ops.span_quality(load(spark, data_dir, SPAN_RECORDS))
 
 
 def distinct_traces_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct traces and exact span rows per service per hour of span start."""
     return ops.distinct_traces(load(spark, data_dir, SPAN_RECORDS))
 
 

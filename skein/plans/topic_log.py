@@ -12,59 +12,73 @@ from skein.sources.topics import PRINTER_GROUP, records
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per group and partition: position, end offset, lag and records still unread."""
     return ops.consumer_lag(load(spark, data_dir, TOPIC_RECORDS), load(spark, data_dir, OFFSET_COMMITS))
 
 
 def resume_from_commits(spark: SparkSession, data_dir: str, group: str = PRINTER_GROUP) -> DataFrame:
+    """The records ``group`` has still to read, each partition from its last committed offset."""
     return ops.resume_from_commits(load(spark, data_dir, TOPIC_RECORDS), load(spark, data_dir, OFFSET_COMMITS),
                                    group)
 
 
 def commit_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commits that move a group backwards, with how many offsets will be read again."""
     return ops.commit_regressions(load(spark, data_dir, OFFSET_COMMITS))
 
 
 def partition_offset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per partition: records, offset and time ranges, null keys and values, stored copies."""
     return ops.partition_offset_summary(load(spark, data_dir, TOPIC_RECORDS))
 
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every run of missing offsets inside each partition's stored range."""
     return ops.offset_gaps(load(spark, data_dir, TOPIC_RECORDS))
 
 
 def late_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records created earlier than some record before them in their partition."""
     return ops.late_records(load(spark, data_dir, TOPIC_RECORDS))
 
 
 def producer_retries(spark: SparkSession, data_dir: str, window_us: int = 5_000_000) -> DataFrame:
+    """Records sent again by a producer: same key and value at a later offset within ``window_us``."""
     return ops.producer_retries(load(spark, data_dir, TOPIC_RECORDS), window_us)
 
 
 def hot_keys(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Each topic's ``k`` busiest keys with their share of its records."""
     return ops.hot_keys(load(spark, data_dir, TOPIC_RECORDS), k)
 
 
 def partition_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How unevenly each topic's records spread over its partitions."""
     return ops.partition_skew(load(spark, data_dir, TOPIC_RECORDS))
 
 
 def topic_minute_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records and value bytes per topic per minute of create time."""
     return ops.minute_throughput(load(spark, data_dir, TOPIC_RECORDS))
 
 
 def key_cardinality_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records and approximate distinct keys per topic per hour."""
     return ops.key_cardinality(load(spark, data_dir, TOPIC_RECORDS))
 
 
 def commit_lag_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each commit with its partition's end offset at commit time and the lag it left."""
     return ops.commit_lag_history(load(spark, data_dir, TOPIC_RECORDS), load(spark, data_dir, OFFSET_COMMITS))
 
 
 def header_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic and header key: records carrying it, entries, and records repeating it."""
     return ops.header_inventory(load(spark, data_dir, TOPIC_RECORDS))
 
 
 def payload_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic: kinds of payload (null, empty, invalid UTF-8, multi-line, JSON-like) and sizes."""
     return ops.payload_profile(load(spark, data_dir, TOPIC_RECORDS))
 
 
@@ -170,7 +184,8 @@ SELECT topic, to_timestamp(CAST(epoch_us("timestamp") // 60000000 * 60 AS DOUBLE
 FROM {q.distinct_records('topic, "timestamp", value')} GROUP BY ALL
 """
 
-DEDUPE_TOPIC_LOG_SQL = q.distinct_records('key, value, topic, "partition", "offset", "timestamp", timestampType, headers')
+DEDUPE_TOPIC_LOG_SQL = q.distinct_records(
+    'key, value, topic, "partition", "offset", "timestamp", timestampType, headers')
 
 HEADER_INVENTORY_SQL = f"""
 WITH r AS {q.distinct_records('topic, "partition", "offset", headers')},

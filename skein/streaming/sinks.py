@@ -19,6 +19,7 @@ Output = Callable[[DataFrame], DataFrame]
 
 
 def batch_folder(root: str, name: str, batch_id: int) -> str:
+    """Where output ``name`` of micro-batch ``batch_id`` is written."""
     return f"{root}/{name}/batch={batch_id}"
 
 
