@@ -59,21 +59,30 @@ def shared_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
-    master = spark.sparkContext.master
+    master = spark.conf.get("spark.master", "") or ""
     if not master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir must name a folder shared by all executors")
     folder = tempfile.mkdtemp(prefix="skein-")
     spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
+    _set_checkpoint_dir(spark, folder)
     return folder
 
 
+def _set_checkpoint_dir(spark: SparkSession, folder: str) -> None:
+    try:
+        context = spark.sparkContext
+    except Exception:
+        # Spark Connect sessions take the folder from the spark.checkpoint.dir setting.
+        return
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make ``DataFrame.checkpoint()`` usable: point it at the shared folder."""
     folder = shared_dir(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(folder)
+    _set_checkpoint_dir(spark, folder)
     return folder
 
 
@@ -96,7 +105,13 @@ def materialize(df: DataFrame, purpose: str) -> tuple[DataFrame, str]:
 
 
 def remove_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder this library wrote earlier in the same run (never a caller's path)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+    """Delete a folder this library wrote earlier in the same run (never a caller's path).
+
+    Best effort: without access to the JVM (Spark Connect) the folder stays.
+    """
+    try:
+        context = spark.sparkContext
+        hadoop_path = context._jvm.org.apache.hadoop.fs.Path(path)
+        hadoop_path.getFileSystem(context._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+    except Exception:
+        return
