@@ -347,3 +347,54 @@ def span_quality(spans: DataFrame) -> DataFrame:
               .join(orphan_counts, F.col("service_name").eqNullSafe(F.col("o_service")), "left"))
     return joined.select("service_name", "n_rows", "n_spans", (F.col("n_rows") - F.col("n_spans")).alias("repeats"),
                          "negative_duration", "roots", F.coalesce("orphans", F.lit(0)).alias("orphans"))
+
+
+def critical_path(spans: DataFrame) -> DataFrame:
+    """Per trace, the chain of spans from its top to the span that ends last.
+
+    The last span is the one with the largest ``end_us`` (ties: smallest span
+    id, spans taken at their earliest arrival). One walker per trace climbs
+    parent links a step per round, each round one join with the span table,
+    until every walker stops at a span without a parent in the trace (``broken``
+    when that span names a missing parent) or at a loop (``broken``). Returns
+    ``trace_id``, ``path`` (span ids from the top down), ``hops``,
+    ``root_span_id``, ``last_span_id``, ``duration_us`` (last end minus top
+    start) and ``broken``.
+    """
+    firsts = first_arrivals(spans).select("trace_id", "span_id", parent_of().alias("parent_span_id"),
+                                          "start_us", "end_us")
+    known = firsts.select("trace_id", F.col("span_id").alias("parent_span_id"), F.lit(True).alias("_exists"))
+    linked, linked_folder = materialize(
+        firsts.join(known, ["trace_id", "parent_span_id"], "left")
+        .select("trace_id", "span_id", "parent_span_id", F.col("_exists").isNotNull().alias("parent_exists"),
+                "start_us", "end_us"), "critical-path-links")
+    last = Window.partitionBy("trace_id").orderBy(F.col("end_us").desc(), F.col("span_id").asc())
+    walkers = (linked.withColumn("_rn", F.row_number().over(last)).where(F.col("_rn") == 1)
+               .select("trace_id", F.col("span_id").alias("last_span_id"), F.col("end_us").alias("last_end_us"),
+                       F.col("span_id").alias("cur"), F.array("span_id").alias("path"),
+                       F.lit(False).alias("done"), F.lit(False).alias("broken")))
+    spark = spans.sparkSession
+    walkers, folder = materialize(walkers, "critical-path")
+    # No chain is longer than the number of spans; walkers normally stop far earlier.
+    rounds = max(1, linked.count())
+    steps = linked.select("trace_id", F.col("span_id").alias("cur"), "parent_span_id", "parent_exists")
+    for _ in range(rounds):
+        stepped = walkers.join(steps, ["trace_id", "cur"], "left")
+        parent = F.col("parent_span_id")
+        advance = ~F.col("done") & F.col("parent_exists") & ~F.array_contains("path", parent)
+        stop_broken = (~F.col("done") & parent.isNotNull()
+                       & (~F.coalesce(F.col("parent_exists"), F.lit(False)) | F.array_contains("path", parent)))
+        walkers, written = materialize(stepped.select(
+            "trace_id", "last_span_id", "last_end_us",
+            F.when(advance, parent).otherwise(F.col("cur")).alias("cur"),
+            F.when(advance, F.concat(F.array(parent), F.col("path"))).otherwise(F.col("path")).alias("path"),
+            (F.col("done") | ~advance).alias("done"),
+            (F.col("broken") | F.coalesce(stop_broken, F.lit(False))).alias("broken")), "critical-path")
+        remove_own(spark, folder)
+        folder = written
+        if walkers.where(~F.col("done")).isEmpty():
+            break
+    tops = linked.select("trace_id", F.col("span_id").alias("cur"), F.col("start_us").alias("top_start_us"))
+    return (walkers.join(tops, ["trace_id", "cur"])
+            .select("trace_id", "path", (F.size("path") - 1).alias("hops"), F.col("cur").alias("root_span_id"),
+                    "last_span_id", (F.col("last_end_us") - F.col("top_start_us")).alias("duration_us"), "broken"))

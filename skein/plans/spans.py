@@ -169,6 +169,11 @@ def latency_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.latency_percentiles(load(spark, data_dir, SPAN_RECORDS))
 
 
+def trace_critical_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per trace, the chain from its top span to the span that ends last, with hops and duration."""
+    return ops.critical_path(load(spark, data_dir, SPAN_RECORDS))
+
+
 def span_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per service: stored rows, distinct spans, repeats, clock faults, roots and orphans."""
     return ops.span_quality(load(spark, data_dir, SPAN_RECORDS))
@@ -341,3 +346,20 @@ SELECT l.trace_id, l.span_id,
 FROM last l JOIN f t ON t.trace_id = l.trace_id AND t.span_id = l.top
 LEFT JOIN f p ON p.trace_id = t.trace_id AND p.span_id = t.parent
 """
+
+TRACE_CRITICAL_PATH_SQL = f"""
+WITH RECURSIVE f AS (SELECT trace_id, span_id, nullif(parent_span_id, '') AS parent, start_us, end_us FROM {_FIRSTS}),
+     leaf AS (SELECT trace_id, arg_min(span_id, (-end_us, span_id)) AS last_span_id, max(end_us) AS last_end_us
+              FROM f GROUP BY trace_id),
+     walk(trace_id, cur, path, stop) AS (
+       SELECT trace_id, last_span_id, [last_span_id], false FROM leaf
+       UNION ALL
+       SELECT w.trace_id, p.span_id, list_prepend(p.span_id, w.path), false
+       FROM walk w JOIN f c ON c.trace_id = w.trace_id AND c.span_id = w.cur
+                   JOIN f p ON p.trace_id = c.trace_id AND p.span_id = c.parent
+       WHERE NOT list_contains(w.path, p.span_id)),
+     top AS (SELECT trace_id, arg_max(cur, len(path)) AS cur, arg_max(path, len(path)) AS path FROM walk GROUP BY ALL)
+SELECT t.trace_id, t.path, len(t.path) - 1 AS hops, t.cur AS root_span_id, l.last_span_id,
+       l.last_end_us - c.start_us AS duration_us, c.parent IS NOT NULL AS broken
+FROM top t JOIN leaf l USING (trace_id) JOIN f c ON c.trace_id = t.trace_id AND c.span_id = t.cur
+"""

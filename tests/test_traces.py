@@ -140,3 +140,27 @@ def test_depth_reference_sql_agrees_on_loops_and_broken_chains(spark, tmp_path):
     got = bag(ops.depth(df).collect())
     assert got == bag(sql_rows(str(tmp_path), SPAN_DEPTH_SQL))
     assert dict(((r[0], r[1]), r[2:]) for r in ops.depth(df).collect())[("t", "self")] == (None, None, True)
+
+
+def test_critical_path_walks_to_the_top_and_flags_breaks(spark, tmp_path):
+    from skein.plans.spans import TRACE_CRITICAL_PATH_SQL
+    from tests.reference import bag, sql_rows
+
+    chain = [span("deep", f"c{i}", None if i == 0 else f"c{i - 1}", start=i, arrive_s=i) for i in range(9)]
+    rows = chain + [
+        span("deep", "side", "c0", start=3), span("b", "x", "missing", start=5), span("b", "y", "x", start=7),
+        span("l", "l1", "l2", start=1), span("l", "l2", "l1", start=2), span("l", "z", "l1", start=50),
+        span("t", "tie2", None, start=0), span("t", "tie1", None, start=0)]
+    df = spark.createDataFrame(rows, SPAN_SCHEMA)
+    got = {r.trace_id: (r.path, r.hops, r.root_span_id, r.last_span_id, r.duration_us, r.broken)
+           for r in ops.critical_path(df).collect()}
+    assert got["deep"] == ([f"c{i}" for i in range(9)], 8, "c0", "c8", 18, False)
+    assert got["b"] == (["x", "y"], 1, "x", "y", 12, True)
+    assert got["l"][3] == "z" and got["l"][5] is True
+    assert got["t"] == (["tie1"], 0, "tie1", "tie1", 10, False)
+    df.coalesce(1).write.parquet(str(tmp_path / "tmp"))
+    part = next(p for p in (tmp_path / "tmp").iterdir() if p.name.endswith(".parquet"))
+    part.rename(tmp_path / "span_records.parquet")
+    for name in ["topic_records", "offset_commits", "otlp_batches", "sensor_readings"]:
+        spark.createDataFrame([], "x int").coalesce(1).write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert bag(ops.critical_path(df).collect()) == bag(sql_rows(str(tmp_path), TRACE_CRITICAL_PATH_SQL))
