@@ -1,7 +1,9 @@
-"""Run a job by name: ``python -m skein <job> <data_dir> [--out PATH] [--show N]``.
+"""Run a job by name: ``python -m skein <job> <data_dir> [--param NAME=VALUE ...] [--out PATH] [--show N]``.
 
-``data_dir`` holds the input tables as ``<name>.parquet``. The result is
-written as Parquet to ``--out``, or its first rows are shown.
+``data_dir`` holds the input tables as ``<name>.parquet``. ``--param`` sets a
+keyword argument of the job (integers are converted), for example
+``--param trace_id=4bf92f...`` or ``--param k=20``. The result is written as
+Parquet to ``--out``, or its first rows are shown.
 """
 
 from __future__ import annotations
@@ -32,13 +34,19 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m skein", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=sorted(available))
     parser.add_argument("data_dir")
+    parser.add_argument("--param", action="append", default=[], metavar="NAME=VALUE",
+                        help="keyword argument for the job; may repeat")
     parser.add_argument("--out", help="write the result as Parquet here")
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
     parser.add_argument("--cluster", action="store_true", help="apply the large-cluster settings")
     args = parser.parse_args(argv)
+    params = {}
+    for item in args.param:
+        name, _, value = item.partition("=")
+        params[name] = int(value) if value.lstrip("-").isdigit() else value
     spark = build_session(args.master, cluster=args.cluster)
-    result = available[args.job](spark, args.data_dir)
+    result = available[args.job](spark, args.data_dir, **params)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:

@@ -13,3 +13,10 @@ def test_main_writes_a_job_result(spark, data_root, tmp_path):
     out = str(tmp_path / "skew")
     main(["partition_skew", os.path.join(data_root, "sf0.001"), "--out", out])
     assert spark.read.parquet(out).count() > 0
+
+
+def test_main_passes_job_parameters(spark, data_root, tmp_path):
+    out = str(tmp_path / "top")
+    main(["hot_keys", os.path.join(data_root, "sf0.001"), "--param", "k=2", "--out", out])
+    ranks = [r["rank"] for r in spark.read.parquet(out).collect()]
+    assert ranks and max(ranks) <= 2
