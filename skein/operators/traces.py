@@ -398,3 +398,20 @@ def critical_path(spans: DataFrame) -> DataFrame:
     return (walkers.join(tops, ["trace_id", "cur"])
             .select("trace_id", "path", (F.size("path") - 1).alias("hops"), F.col("cur").alias("root_span_id"),
                     "last_span_id", (F.col("last_end_us") - F.col("top_start_us")).alias("duration_us"), "broken"))
+
+
+def hop_latencies(paths: DataFrame, spans: DataFrame) -> DataFrame:
+    """Per hop of each critical path (from ``critical_path``): the child's start minus its parent's.
+
+    ``hop`` counts from 1 at the top. Paths are short, so the per-trace
+    window over hops stays small.
+    """
+    hops = paths.select("trace_id", F.posexplode("path").alias("pos", "span_id"))
+    starts = first_arrivals(spans).select("trace_id", "span_id", "start_us", "service_name")
+    w = Window.partitionBy("trace_id").orderBy("pos")
+    timed = hops.join(starts, ["trace_id", "span_id"]).select(
+        "trace_id", "pos", "span_id", "start_us", "service_name",
+        F.lag("span_id").over(w).alias("parent_span_id"), F.lag("start_us").over(w).alias("parent_start_us"))
+    return timed.where(F.col("pos") > 0).select(
+        "trace_id", F.col("pos").cast("int").alias("hop"), "parent_span_id", "span_id", "service_name",
+        (F.col("start_us") - F.col("parent_start_us")).alias("gap_us"))

@@ -174,6 +174,12 @@ def trace_critical_path(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.critical_path(load(spark, data_dir, SPAN_RECORDS))
 
 
+def trace_hop_latencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hop of each trace's critical path, how long after its parent the span started."""
+    spans = load(spark, data_dir, SPAN_RECORDS)
+    return ops.hop_latencies(ops.critical_path(spans), spans)
+
+
 def span_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per service: stored rows, distinct spans, repeats, clock faults, roots and orphans."""
     return ops.span_quality(load(spark, data_dir, SPAN_RECORDS))
@@ -363,3 +369,15 @@ SELECT t.trace_id, t.path, len(t.path) - 1 AS hops, t.cur AS root_span_id, l.las
        l.last_end_us - c.start_us AS duration_us, c.parent IS NOT NULL AS broken
 FROM top t JOIN leaf l USING (trace_id) JOIN f c ON c.trace_id = t.trace_id AND c.span_id = t.cur
 """
+
+TRACE_HOP_LATENCIES_SQL = f"""
+WITH p AS ({TRACE_CRITICAL_PATH_SQL}),
+     f AS (SELECT trace_id, span_id, start_us, service_name FROM {_FIRSTS}),
+     h AS (SELECT trace_id, unnest(path) AS span_id, generate_subscripts(path, 1) - 1 AS pos FROM p),
+     t AS (SELECT h.trace_id, h.pos, h.span_id, f.start_us, f.service_name,
+                  lag(h.span_id) OVER (PARTITION BY h.trace_id ORDER BY h.pos) AS parent_span_id,
+                  lag(f.start_us) OVER (PARTITION BY h.trace_id ORDER BY h.pos) AS parent_start_us
+           FROM h JOIN f ON f.trace_id = h.trace_id AND f.span_id = h.span_id)
+SELECT trace_id, CAST(pos AS INTEGER) AS hop, parent_span_id, span_id, service_name, start_us - parent_start_us AS gap_us
+FROM t WHERE pos > 0
+"""

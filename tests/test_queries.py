@@ -57,6 +57,7 @@ CASES = [
     (spans.span_quality, spans.SPAN_QUALITY_SQL),
     (spans.span_depth, spans.SPAN_DEPTH_SQL),
     (spans.trace_critical_path, spans.TRACE_CRITICAL_PATH_SQL),
+    (spans.trace_hop_latencies, spans.TRACE_HOP_LATENCIES_SQL),
     (spans.span_ingest, spans.SPAN_INGEST_SQL),
     (spans.trace_store_ingest, spans.TRACE_STORE_INGEST_SQL),
     (spans.span_batches, spans.SPAN_BATCHES_SQL),
