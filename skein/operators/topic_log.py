@@ -362,3 +362,18 @@ def commit_lag_history(log: DataFrame, commits: DataFrame, bucket_us: int = TIME
     return (local.join(carry, [*PARTITION_ID, "bucket"], "left")
             .select("group_id", *PARTITION_ID, F.timestamp_micros("t").alias("commit_ts"), "committed_offset",
                     end.alias("end_offset"), (end - F.col("committed_offset")).alias("lag")))
+
+
+def replayed_records(log: DataFrame, commits: DataFrame) -> DataFrame:
+    """For every commit that moves a group backwards, the stored records the group will read again.
+
+    Those are the records of the partition with offsets from the new position
+    up to (not including) the previous one. Regressions are few, so they are
+    broadcast after a size check and matched with a range condition.
+    """
+    regressions = broadcast_if_small(commit_regressions(commits).select(
+        *COMMIT_ID, "commit_ts", "committed_offset", "previous_offset"))
+    recs = records(log, columns=["key"])
+    return (recs.join(regressions, PARTITION_ID)
+            .where((F.col("offset") >= F.col("committed_offset")) & (F.col("offset") < F.col("previous_offset")))
+            .select("group_id", *PARTITION_ID, "commit_ts", "offset", as_text("key").alias("key")))

@@ -72,6 +72,11 @@ def commit_lag_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.commit_lag_history(load(spark, data_dir, TOPIC_RECORDS), load(spark, data_dir, OFFSET_COMMITS))
 
 
+def replayed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored records each backwards commit makes its group read again."""
+    return ops.replayed_records(load(spark, data_dir, TOPIC_RECORDS), load(spark, data_dir, OFFSET_COMMITS))
+
+
 def header_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic and header key: records carrying it, entries, and records repeating it."""
     return ops.header_inventory(load(spark, data_dir, TOPIC_RECORDS))
@@ -219,3 +224,11 @@ FROM (SELECT c.*, (SELECT max(r."offset") + 1 FROM r WHERE r.topic = c.topic AND
                                                          AND r."timestamp" <= c.commit_ts) AS end_offset
       FROM c)
 """
+
+REPLAYED_RECORDS_SQL = f"""
+WITH g AS ({COMMIT_REGRESSIONS_SQL})
+SELECT g.group_id, r.topic, r."partition", g.commit_ts, r."offset", {q.decoded('r.key')} AS key
+FROM {q.distinct_records('topic, "partition", "offset", key')} r
+JOIN g ON g.topic = r.topic AND g."partition" = r."partition"
+WHERE r."offset" >= g.committed_offset AND r."offset" < g.previous_offset
+"""

@@ -53,6 +53,7 @@ CASES = [
     (topic_log.dedupe_topic_log, topic_log.DEDUPE_TOPIC_LOG_SQL),
     (topic_log.header_inventory, topic_log.HEADER_INVENTORY_SQL),
     (topic_log.commit_lag_history, topic_log.COMMIT_LAG_HISTORY_SQL),
+    (topic_log.replayed_records, topic_log.REPLAYED_RECORDS_SQL),
     (topic_log.payload_profile, topic_log.PAYLOAD_PROFILE_SQL),
     (spans.span_quality, spans.SPAN_QUALITY_SQL),
     (spans.span_depth, spans.SPAN_DEPTH_SQL),

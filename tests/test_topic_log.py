@@ -115,6 +115,8 @@ def test_consumer_lag_and_resume_use_latest_commit(spark):
     assert resumed == [12, 15, 16]
     regressions = ops.commit_regressions(commits).collect()
     assert [(r.previous_offset, r.committed_offset, r.replayed) for r in regressions] == [(16, 12, 4)]
+    replayed = sorted((r.group_id, r.offset, r.key) for r in ops.replayed_records(log, commits).collect())
+    assert replayed == [("g", 12, "k"), ("g", 15, "k")]
 
 
 def test_commit_lag_history_matches_brute_force_with_small_buckets(spark):
