@@ -415,3 +415,36 @@ def hop_latencies(paths: DataFrame, spans: DataFrame) -> DataFrame:
     return timed.where(F.col("pos") > 0).select(
         "trace_id", F.col("pos").cast("int").alias("hop"), "parent_span_id", "span_id", "service_name",
         (F.col("start_us") - F.col("parent_start_us")).alias("gap_us"))
+
+
+def _attribute(name: str) -> Column:
+    """The first value of span attribute ``name``, or null."""
+    return F.try_element_at(F.filter("attributes", lambda a: a["key"] == F.lit(name)), F.lit(1))["value"]
+
+
+def _same(a: Column, b: Column) -> Column:
+    return F.coalesce(a == b, F.lit(False))
+
+
+def span_attribute_checks(traced_records: DataFrame, spans: DataFrame) -> DataFrame:
+    """For each record whose context names a stored span: do the span's attributes describe the record?
+
+    ``traced_records`` carries ``topic``, ``partition``, ``offset``, the decoded
+    ``key`` and ``context_trace_id``/``context_span_id``. The span (earliest
+    arrival) is compared on destination topic, partition, offset and key; a
+    missing attribute counts as a mismatch.
+    """
+    firsts = first_arrivals(spans).select(
+        "trace_id", F.col("span_id").alias("context_span_id"), F.col("name").alias("span_name"),
+        _attribute("messaging.destination.name").alias("a_topic"),
+        _attribute("messaging.kafka.destination.partition").alias("a_partition"),
+        _attribute("messaging.kafka.message.offset").alias("a_offset"),
+        _attribute("messaging.kafka.message.key").alias("a_key"))
+    recs = traced_records.select("topic", "partition", "offset", "key",
+                                 F.col("context_trace_id").alias("trace_id"), "context_span_id")
+    return recs.join(firsts, ["trace_id", "context_span_id"]).select(
+        "topic", "partition", "offset", "trace_id", F.col("context_span_id").alias("span_id"), "span_name",
+        _same(F.col("a_topic"), F.col("topic")).alias("topic_matches"),
+        _same(F.col("a_partition"), F.col("partition").cast("string")).alias("partition_matches"),
+        _same(F.col("a_offset"), F.col("offset").cast("string")).alias("offset_matches"),
+        _same(F.col("a_key"), F.col("key")).alias("key_matches"))

@@ -16,6 +16,7 @@ from skein.functions.text import consumed_line
 from skein.operators import records as ops
 from skein.operators.tracing import extract_context, receive_spans, send_spans, trace_receives, trace_sends
 from skein.operators.traces import record_span_links as link_records
+from skein.operators.traces import span_attribute_checks as check_span_attributes
 from skein.plans import sql_text as q
 from skein.plans.common import load, stage, workspace, write_lines, write_table
 from skein.sources.tables import SPAN_RECORDS, TOPIC_RECORDS, stream_table
@@ -220,6 +221,13 @@ def record_span_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return link_records(traced, load(spark, data_dir, SPAN_RECORDS))
 
 
+def span_attribute_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For records whose context names a stored span, whether the span's attributes describe the record."""
+    recs = records(load(spark, data_dir, TOPIC_RECORDS), columns=["key", "headers"])
+    traced = extract_context(recs).where(F.col("context_status") == "valid").withColumn("key", as_text("key"))
+    return check_span_attributes(traced, load(spark, data_dir, SPAN_RECORDS))
+
+
 # Reference SQL (DuckDB, tables as views under their names).
 _INPUT = q.distinct_records("*", "topic = 'input-topic'")
 _HEX = "[0-9a-f]"
@@ -372,3 +380,23 @@ SELECT topic || '-audit' AS topic, CAST("partition" AS VARCHAR) || ':' || CAST("
        {_upper(q.decoded('value'))} AS value
 FROM {q.distinct_records('*')}
 """
+
+SPAN_ATTRIBUTE_CHECKS_SQL = f"""
+WITH ctx AS ({TRACEPARENT_EXTRACT_SQL}),
+     r AS (SELECT c.*, {q.decoded('d.key')} AS key FROM ctx c JOIN {q.distinct_records('topic, "partition", "offset", key')} d
+           USING (topic, "partition", "offset") WHERE c.status = 'valid'),
+     s AS (SELECT trace_id, span_id, name,
+                  list_filter(attributes, lambda a: a.key = 'messaging.destination.name')[1].value AS a_topic,
+                  list_filter(attributes, lambda a: a.key = 'messaging.kafka.destination.partition')[1].value
+                      AS a_partition,
+                  list_filter(attributes, lambda a: a.key = 'messaging.kafka.message.offset')[1].value AS a_offset,
+                  list_filter(attributes, lambda a: a.key = 'messaging.kafka.message.key')[1].value AS a_key
+           FROM (SELECT *, row_number() OVER (PARTITION BY trace_id, span_id ORDER BY arrival_ts) AS rn
+                 FROM span_records) WHERE rn = 1)
+SELECT r.topic, r."partition", r."offset", r.trace_id, s.span_id, s.name AS span_name,
+       coalesce(s.a_topic = r.topic, false) AS topic_matches,
+       coalesce(s.a_partition = CAST(r."partition" AS VARCHAR), false) AS partition_matches,
+       coalesce(s.a_offset = CAST(r."offset" AS VARCHAR), false) AS offset_matches,
+       coalesce(s.a_key = r.key, false) AS key_matches
+FROM r JOIN s ON s.trace_id = r.trace_id AND s.span_id = r.parent_span_id
+"""

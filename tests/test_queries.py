@@ -40,6 +40,7 @@ CASES = [
     (sensor.traced_sensor_merge, sensor.TRACED_SENSOR_MERGE_SQL),
     (sensor.sensor_publish, sensor.SENSOR_PUBLISH_SQL),
     (relay.record_span_links, relay.RECORD_SPAN_LINKS_SQL),
+    (relay.span_attribute_checks, relay.SPAN_ATTRIBUTE_CHECKS_SQL),
     (topic_log.consumer_lag, topic_log.CONSUMER_LAG_SQL),
     (topic_log.resume_from_commits, topic_log.RESUME_FROM_COMMITS_SQL),
     (topic_log.commit_regressions, topic_log.COMMIT_REGRESSIONS_SQL),
