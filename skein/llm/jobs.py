@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skein.llm import exact_topk, language_id, mixing, packing, quality, sharding, toxicity, warc
+from skein.llm import exact_topk, jaccard_join, language_id, mixing, packing, quality, sharding, toxicity, warc
+from skein.llm.sampling import bounded_sample
 from skein.session import materialize
 from skein.sources.tables import table
 
@@ -27,12 +28,17 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return language_id.predict(docs, model).select("doc_id", "held_out", "lang_pred", "score")
 
 
+def with_labels(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
+    """Texts with their labels, for fitting; at most about ``most`` labels are used, so they can be broadcast."""
+    return docs.join(F.broadcast(bounded_sample(labels, "doc_id", most)[0]), "doc_id")
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is good text, learned from the labels outside fold 2 of 4."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     measured, _ = materialize(quality.with_statistics(docs).drop("text"), "quality-statistics")
     labels = table(spark, data_dir, "labels").select("doc_id", "quality").where(fold("doc_id", 4) != 2)
-    model = quality.fit(measured.join(labels, "doc_id"))
+    model = quality.fit(with_labels(measured, labels, quality.MAX_TRAINING_ROWS))
     return quality.predict(measured, model).select(
         "doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "score",
         (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted"))
@@ -42,7 +48,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is toxic, learned from the labels outside fold 0 of 5."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     labels = table(spark, data_dir, "labels").select("doc_id", "toxic").where(fold("doc_id", 5) != 0)
-    model = toxicity.fit(docs.join(labels, "doc_id"))
+    model = toxicity.fit(with_labels(docs, labels, toxicity.MAX_TRAINING_TEXTS))
     return toxicity.predict(docs, model).select(
         "doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score",
         (F.col("score") >= TOXICITY_THRESHOLD).cast("int").alias("predicted"))
@@ -53,8 +59,13 @@ def packed_documents(spark: SparkSession, data_dir: str, tokenizer: str | None =
 
     ``tokenizer`` is a vocabulary file; by default ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names.
     """
+    return tokenize_and_pack(table(spark, data_dir, "documents"), tokenizer)
+
+
+def tokenize_and_pack(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    """Cut tokenized documents into pieces, store these, and pack them."""
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    cut, _ = materialize(packing.pieces(table(spark, data_dir, "documents"), tokenizer), "token-pieces")
+    cut, _ = materialize(packing.pieces(docs, tokenizer), "token-pieces")
     return packing.pack(cut)
 
 
@@ -80,3 +91,8 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five highest integer scores of every fiftieth vector against all others."""
     return exact_topk.exact_top_k(table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0, 5)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies of every document: five-word shingles, similarity 0.75 or more."""
+    return jaccard_join.similar_documents(table(spark, data_dir, "documents"))
