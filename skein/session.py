@@ -34,6 +34,10 @@ CLUSTER_CONF = {
 }
 
 
+# Deletes a query's shuffle files at its end instead of when the driver's objects are collected.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def build_session(master: str | None = None, app_name: str = "skein", cluster: bool = False,
                   **conf: str) -> SparkSession:
     """Create or fetch a session with the library's recommended settings.
@@ -95,12 +99,19 @@ def materialize(df: DataFrame, purpose: str) -> tuple[DataFrame, str]:
     """Write ``df`` as a Parquet table in a fresh folder of the shared folder and read it back.
 
     Cuts the lineage of iterative or multi-consumer plans; the written table
-    survives lost executors and gives the optimizer exact sizes. Returns the
-    table and its folder, which the caller may remove once nothing reads it.
+    survives lost executors and gives the optimizer exact sizes. Shuffle files
+    of the write are deleted when it ends, since nothing reads them again.
+    Returns the table and its folder, which the caller may remove once nothing
+    reads it.
     """
     spark = df.sparkSession
     path = new_workspace(spark, purpose)
-    df.write.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.parquet(path), path
 
 
