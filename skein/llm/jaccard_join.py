@@ -82,6 +82,12 @@ def common_ngrams(docs: DataFrame, text: str, size: int) -> np.ndarray:
     return table
 
 
+def _set_id(ngrams: np.ndarray) -> int:
+    """One number for a set of distinct hashes, whatever their order."""
+    with np.errstate(over="ignore"):
+        return int(ta.mix(ta.mix(ngrams).sum(keepdims=True) + np.uint64(len(ngrams))).view(np.int64)[0])
+
+
 def _signatures(docs: DataFrame, key: str, text: str, size: int, percent: int) -> DataFrame:
     """Per document: ``key, n, set_id, spread, prefix``; equal sets have equal ids.
 
@@ -98,8 +104,7 @@ def _signatures(docs: DataFrame, key: str, text: str, size: int, percent: int) -
                 for i in range(len(begins) - 1):
                     own = np.unique(hashes[begins[i]:begins[i + 1]])
                     n = len(own)
-                    with np.errstate(over="ignore"):
-                        set_id = int(ta.mix(ta.mix(own).sum(keepdims=True) + np.uint64(n)).view(np.int64)[0])
+                    set_id = _set_id(own)
                     sizes.append(n)
                     ids.append(set_id)
                     spreads.append(np.bincount((own & np.uint64(RANGES - 1)).astype(np.int64), minlength=RANGES))
@@ -134,16 +139,17 @@ def _verify(pairs: DataFrame, sets: DataFrame, docs: DataFrame, key: str, text:
     pairs, _ = materialize(pairs, "ngram-candidates")
     needed = pairs.select(F.explode(F.array("doc_a", "doc_b")).alias("doc")).distinct()
 
-    @F.arrow_udf("array<bigint>")
+    @F.arrow_udf("struct<set_id:bigint,ngrams:array<bigint>>")
     def full_set(column: pa.Array) -> pa.Array:
         own = [np.unique(hashes[begins[i]:begins[i + 1]]) for _, hashes, begins in _ngrams(column, size) for i in range(len(begins) - 1)]
-        return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, own)]), pa.int32()), pa.array(np.concatenate([np.zeros(0, np.uint64), *own]).view(np.int64)))
+        ngrams = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, own)]), pa.int32()), pa.array(np.concatenate([np.zeros(0, np.uint64), *own]).view(np.int64)))
+        return pa.StructArray.from_arrays([pa.array([_set_id(x) for x in own], pa.int64()), ngrams], ["set_id", "ngrams"])
 
     texts = docs.select(F.col(key).alias("doc"), F.col(text).alias("text")).join(broadcast_if_small(needed), "doc", "left_semi")
-    full, _ = materialize(texts.dropDuplicates(["doc"]).select("doc", full_set("text").alias("ngrams")), "ngram-sets")
+    full, _ = materialize(texts.select(full_set("text").alias("s")).select("s.*"), "ngram-sets")
     shared = F.size(F.array_intersect("ngrams_a", "ngrams_b"))
-    return pairs.join(full.select(F.col("doc").alias("doc_a"), F.col("ngrams").alias("ngrams_a")), "doc_a") \
-        .join(full.select(F.col("doc").alias("doc_b"), F.col("ngrams").alias("ngrams_b")), "doc_b") \
+    return pairs.join(full.select(F.col("set_id").alias("a"), F.col("ngrams").alias("ngrams_a")), "a") \
+        .join(full.select(F.col("set_id").alias("b"), F.col("ngrams").alias("ngrams_b")), "b") \
         .where((100 + percent) * shared >= percent * (F.col("n_a") + F.col("n_b"))).select("a", "b")
 
 
