@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from skein.llm import text_arrays as ta
 from skein.llm.components import connected_components
 from skein.operators.sizing import broadcast_if_small
-from skein.session import materialize
+from skein.session import materialize, remove_own
 
 WORDS = 5
 PERCENT = 75
@@ -88,18 +88,20 @@ def _set_id(ngrams: np.ndarray) -> int:
         return int(ta.mix(ta.mix(ngrams).sum(keepdims=True) + np.uint64(len(ngrams))).view(np.int64)[0])
 
 
-def _signatures(docs: DataFrame, key: str, text: str, size: int, percent: int) -> DataFrame:
-    """Per document: ``key, n, set_id, spread, prefix``; equal sets have equal ids.
+def _signatures(docs: DataFrame, key: str, text: str, size: int, percent: int) -> tuple[DataFrame, str]:
+    """Per document: ``key, n, set_id, rare, spread, prefix``; equal sets have equal ids.
+
+    ``rare`` counts the n-grams that are not common, which puts the least changed of many near copies first.
 
     Of equal sets that one worker meets in a row of batches, only the first keeps its prefix.
     """
     common = docs.sparkSession.sparkContext.broadcast(common_ngrams(docs, text, size))
 
-    @F.arrow_udf("struct<n:int,set_id:bigint,spread:array<int>,prefix:array<bigint>>")
+    @F.arrow_udf("struct<n:int,set_id:bigint,rare:int,spread:array<int>,prefix:array<bigint>>")
     def sign(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         seen: set[int] = set()
         for column in columns:
-            sizes, ids, spreads, prefixes = [], [], [], []
+            sizes, ids, rare, spreads, prefixes = [], [], [], [], []
             for _, hashes, begins in _ngrams(column, size):
                 for i in range(len(begins) - 1):
                     own = np.unique(hashes[begins[i]:begins[i + 1]])
@@ -108,20 +110,22 @@ def _signatures(docs: DataFrame, key: str, text: str, size: int, percent: int) -
                     sizes.append(n)
                     ids.append(set_id)
                     spreads.append(np.bincount((own & np.uint64(RANGES - 1)).astype(np.int64), minlength=RANGES))
+                    often = common.value[(own >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)]
+                    rare.append(int((often == 0).sum()))
                     if n == 0 or set_id in seen:
                         prefixes.append(own[:0])
                         continue
                     seen.add(set_id)
-                    order = np.argsort(common.value[(own >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)], kind="stable")
+                    order = np.argsort(often, kind="stable")
                     prefixes.append(own[order[:n - -(-percent * n // 100) + 1]])
             ends = np.cumsum([0, *map(len, prefixes)])
             yield pa.StructArray.from_arrays([
-                pa.array(sizes, pa.int32()), pa.array(ids, pa.int64()),
+                pa.array(sizes, pa.int32()), pa.array(ids, pa.int64()), pa.array(rare, pa.int32()),
                 pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1) * RANGES, pa.int32()), pa.array(np.concatenate([np.zeros(0, int), *spreads]), pa.int32())),
                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.uint64), *prefixes]).view(np.int64))),
-            ], ["n", "set_id", "spread", "prefix"])
+            ], ["n", "set_id", "rare", "spread", "prefix"])
 
-    return materialize(docs.select(F.col(key).alias("key"), sign(F.col(text)).alias("s")).select("key", "s.*"), "ngram-signatures")[0]
+    return materialize(docs.select(F.col(key).alias("key"), sign(F.col(text)).alias("s")).select("key", "s.*"), "ngram-signatures")
 
 
 def _can_match(n: Column, place: Column, m: Column, other: Column, percent: int) -> Column:
@@ -161,15 +165,18 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     than ``size`` the whole sequence is the only n-gram. Keys should be unique; rows that repeat one are kept, and
     one of their texts stands for it. Sets are told apart by 64-bit hashes.
     """
-    signed = _signatures(docs, key, text, size, percent)
+    spark = docs.sparkSession
+    signed, folder = _signatures(docs, key, text, size, percent)
+    members, _ = materialize(signed.select("key", "n", "set_id"), "ngram-members")
     sets, _ = materialize(signed.where("n > 0").groupBy("set_id").agg(F.min("key").alias("doc"), F.first("n").alias("n"), F.first("spread").alias("spread")), "ngram-set-list")
 
-    # Each n-gram of a prefix sees one hub: the set in which it comes first, which in a group of near copies is
-    # the one with the fewest changes of its own.
-    prefixes = signed.select("set_id", "n", F.posexplode("prefix").alias("place", "ngram"))
-    first = Window.partitionBy("ngram").orderBy("place", "set_id")
-    met = prefixes.withColumns({c: F.first(o).over(first) for c, o in (("hub", "set_id"), ("hub_n", "n"), ("hub_place", "place"))}).where("hub != set_id")
+    # Each n-gram of a prefix sees one hub: of the sets that share it, the one with the fewest changes of its own.
+    prefixes = signed.select("set_id", "n", "rare", F.posexplode("prefix").alias("place", "ngram"))
+    first = Window.partitionBy("ngram").orderBy("rare", "set_id")
+    met = prefixes.withColumns({c: F.first(o).over(first) for c, o in (("hub", "set_id"), ("hub_n", "n"), ("hub_place", "place"))}) \
+        .where("hub != set_id").drop("rare")
     met, _ = materialize(met, "ngram-meetings")
+    remove_own(spark, folder)
     c = F.col
     ordered = lambda a, b: (F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
     to_hub = met.where(_can_match(c("n"), c("place"), c("hub_n"), c("hub_place"), percent)).select(*ordered("set_id", "hub"))
@@ -177,8 +184,8 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     labels = connected_components(links)
     label = lambda of, name: labels.select(c("node").alias(of), c("label").alias(name))
-    met, _ = materialize(met.join(label("set_id", "own"), "set_id", "left").join(label("hub", "hubs"), "hub", "left")
-                         .withColumns({"own": F.coalesce("own", "set_id"), "hubs": F.coalesce("hubs", "hub")}), "ngram-meetings")
+    met = met.join(label("set_id", "own"), "set_id", "left").join(label("hub", "hubs"), "hub", "left") \
+        .withColumns({"own": F.coalesce("own", "set_id"), "hubs": F.coalesce("hubs", "hub")})
     # Sets outside their hub's component are compared with whatever else shares the n-gram. The hub is done.
     outside = met.where("own != hubs").select("ngram", "set_id", "n", "place", "own").distinct()
     x, y = outside.alias("x"), met.select("ngram", "set_id", "n", "place", "own").distinct().alias("y")
@@ -188,7 +195,7 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     if not more.isEmpty():
         labels = connected_components(links.unionByName(more))
 
-    grouped = signed.select("key", "n", "set_id").join(label("set_id", "label"), "set_id", "left") \
+    grouped = members.join(label("set_id", "label"), "set_id", "left") \
         .withColumn("label", F.when(c("n") > 0, F.coalesce("label", "set_id")))
     smallest = grouped.where("n > 0").groupBy("label").agg(F.min("key").alias("smallest"), F.count("*").alias("members")).where("members > 1").drop("members")
     return grouped.join(smallest, "label", "left") \
