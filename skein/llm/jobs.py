@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skein.llm import exact_topk, jaccard_join, language_id, mixing, packing, quality, sharding, toxicity, warc
+from skein.llm import exact_topk, jaccard_join, language_id, mixing, nn_descent, packing, quality, sharding, toxicity, warc
 from skein.llm.sampling import bounded_sample
 from skein.session import materialize
 from skein.sources.tables import table
@@ -96,3 +96,8 @@ def best_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies of every document: five-word shingles, similarity 0.75 or more."""
     return jaccard_join.similar_documents(table(spark, data_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty nearest neighbours found for every twentieth vector."""
+    return nn_descent.nearest(table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, 20)
