@@ -103,7 +103,7 @@ def exact_top_k(vectors: DataFrame, is_query: F.Column, k: int, key: str = "vec_
     for width, n in groups:
         parts = max(1, -(-n // QUERY_BLOCK))
         for part in range(parts):
-            block = asked.where((F.size("v") == width) & (F.pmod(F.xxhash64("id"), F.lit(parts)) == part)).toPandas()
+            block = asked.where((F.size("v") == width) & (F.pmod(F.xxhash64("id"), F.lit(parts)) == part)).toArrow().to_pandas()
             if len(block):
                 found.append(_block_top_k(rows, block["id"].to_numpy(np.int64), np.floor(SCALE * np.stack(block["v"])), k))
     if not found:
@@ -126,7 +126,7 @@ def _block_top_k(rows: DataFrame, ids: np.ndarray, queries: np.ndarray, k: int)
         shift = max(0, width - BIN_BITS)
         bins = 1 << (width - shift)
         counts = rows.mapInArrow(_count_bins(ids, queries, low, shift, bins, k - above), "query int, bin int, n long") \
-            .groupBy("query", "bin").agg(F.sum("n").alias("n")).toPandas()  # a few bins per query of the block
+            .groupBy("query", "bin").agg(F.sum("n").alias("n")).toArrow().to_pandas()  # a few bins per query of the block
         table = np.zeros((len(ids), bins), np.int64)
         table[counts["query"], counts["bin"]] = counts["n"]
         higher = table[:, ::-1].cumsum(axis=1)[:, ::-1] - table + above[:, None]

@@ -76,7 +76,7 @@ def common_ngrams(docs: DataFrame, text: str, size: int) -> np.ndarray:
         seen = np.flatnonzero(table)
         yield pa.record_batch([pa.array(seen, pa.int32()), pa.array(table[seen])], ["bucket", "n"])
 
-    counts = docs.select(text).mapInArrow(count, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
+    counts = docs.select(text).mapInArrow(count, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow().to_pandas()
     table = np.zeros(1 << SKETCH_BITS, np.float32)
     table[counts["bucket"]] = counts["n"]
     return table

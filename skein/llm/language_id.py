@@ -85,7 +85,7 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "lang", key: str =
                                    pa.array(table[seen], pa.int64())], ["label", "bucket", "n"])
 
     counts = rows.select("text", "label").mapInArrow(count, "label string, bucket int, n long") \
-        .groupBy("label", "bucket").agg(F.sum("n").alias("n")).toPandas()
+        .groupBy("label", "bucket").agg(F.sum("n").alias("n")).toArrow().to_pandas()
     languages = sorted(counts["label"].unique())
     table = np.full((1 << BUCKET_BITS, len(languages)), SMOOTHING)
     table[counts["bucket"].to_numpy(int), [languages.index(x) for x in counts["label"]]] += counts["n"].to_numpy(float)

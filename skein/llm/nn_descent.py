@@ -40,7 +40,7 @@ def _leaves(nodes: DataFrame, count: int, width: int, seed: int) -> DataFrame:
     """
     planes = max(0, int(np.ceil(np.log2(max(1, count / LEAF)))))
     directions = np.random.default_rng(seed).normal(size=(width, TREES * planes))
-    middle = nodes.select("v").limit(2000).toPandas()["v"]  # where to cut; any few vectors will do
+    middle = nodes.select("v").limit(2000).toArrow().to_pandas()["v"]  # where to cut; any few vectors will do
     cuts = np.median(np.stack(middle) @ directions, axis=0) if planes else np.zeros(0)
 
     @F.arrow_udf("array<int>")
@@ -156,7 +156,7 @@ def nearest(vectors: DataFrame, is_query: F.Column, k: int, key: str = "vec_id",
         asked = rows.where("asked").select("node").distinct().join(nodes, "node")
         blocks = max(1, -(-asked.count() // QUERY_BLOCK))
         for block in range(blocks):
-            starts = asked.where(F.pmod(F.xxhash64("node"), F.lit(blocks)) == block).toPandas()
+            starts = asked.where(F.pmod(F.xxhash64("node"), F.lit(blocks)) == block).toArrow().to_pandas()
             if len(starts):
                 own = asked.where(F.pmod(F.xxhash64("node"), F.lit(blocks)) == block).select(F.col("node").alias("query"), "node", norm.alias("score"))
                 results.append(_search(graph, nodes, starts, k).unionByName(own))

@@ -156,7 +156,7 @@ def fit(labelled: DataFrame, stats: str = "stats", label: str = "quality", key:
         yield pa.record_batch([pa.array([total.tobytes()])], ["total"])
 
     # The sample is bounded and so is the number of tasks: a few matrices of fixed size reach the driver.
-    spread = rows.repartition(FIT_TASKS, "key").select("stats", "label")
+    spread = rows.select("stats", "label").coalesce(FIT_TASKS)
     total = sum((np.frombuffer(r.total).reshape(FEATURES + 1, FEATURES + 2)
                  for r in spread.mapInArrow(normal_equations, "total binary").collect()),
                 np.zeros((FEATURES + 1, FEATURES + 2)))
@@ -171,7 +171,7 @@ def fit(labelled: DataFrame, stats: str = "stats", label: str = "quality", key:
 
     # Rounded raw scores are the calibration bins: their number depends on the range of scores, not on the rows.
     bins = spread.withColumn("bin", F.round(F.greatest(F.lit(-2.0), F.least(F.lit(3.0), raw("stats"))) * CALIBRATION_BINS)) \
-        .groupBy("bin").agg(F.avg("label").alias("mean"), F.count("*").alias("n")).orderBy("bin").toPandas()
+        .groupBy("bin").agg(F.avg("label").alias("mean"), F.count("*").alias("n")).orderBy("bin").toArrow().to_pandas()
     model.steps = bins["bin"].to_numpy() / CALIBRATION_BINS
     model.values = isotonic(bins["mean"].to_numpy(), bins["n"].to_numpy())
     return model

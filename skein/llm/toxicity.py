@@ -114,7 +114,7 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", key: str
     sharded = rows.select(F.pmod(F.xxhash64("key", F.lit(1)), F.lit(shards)).alias("shard"), F.col("key").cast("string").alias("key"),
                           buckets_of("text").alias("buckets"), "label")
     found = sharded.groupBy("shard").applyInPandas(train, "bucket int, weight double") \
-        .groupBy("bucket").agg((F.sum("weight") / shards).alias("weight")).toPandas()
+        .groupBy("bucket").agg((F.sum("weight") / shards).alias("weight")).toArrow().to_pandas()
     own = found["bucket"] >= 0
     return ToxicityModel(found.loc[own, "bucket"].to_numpy(int), found.loc[own, "weight"].to_numpy(float),
                          float(found.loc[~own, "weight"].sum()))
