@@ -26,11 +26,18 @@ SERVICE_NAME = "service.name"
 def parse_batches(batches: DataFrame, body: str = "body") -> DataFrame:
     """Parse each body with the fixed batch schema into a ``batch`` column (null when unparsable).
 
-    A body parses when it is JSON of the batch shape: an object holding a
-    ``resourceSpans`` array. Empty, truncated or non-JSON bodies get null.
+    A body parses when it is one JSON document of the batch shape: an object
+    holding a ``resourceSpans`` array, with every field of the expected type.
+    Empty, truncated or non-JSON bodies, several documents in one body and text
+    after the document get null.
     """
-    parsed = F.from_json(F.col(body), BATCH_SCHEMA, {"mode": "PERMISSIVE"})
-    return batches.withColumn("batch", F.when(parsed["resourceSpans"].isNotNull(), parsed))
+    parsed = F.from_json(F.col(body), f"{BATCH_SCHEMA[:-1]},_corrupt_record:string>", {"mode": "PERMISSIVE"})
+    # The parser stops at the end of the first document. As the only item of an array, and as a value
+    # inside an object, the body must also be complete and alone.
+    alone = [F.json_array_length(F.concat(F.lit(before), F.col(body), F.lit(after))) == 1
+             for before, after in (("[", "]"), ('[{"body":', "}]"))]
+    whole = parsed["resourceSpans"].isNotNull() & parsed["_corrupt_record"].isNull() & alone[0] & alone[1]
+    return batches.withColumn("batch", F.when(whole, parsed))
 
 
 def unparsed(parsed: DataFrame, keep: list[str]) -> DataFrame:
@@ -74,6 +81,11 @@ def _micros(nanos_text: Column) -> Column:
     return F.when(n >= 0, F.floor(n / 1000)).otherwise(F.ceil(n / 1000)).cast("bigint")
 
 
+def window_start(body: str = "body") -> Column:
+    """The window start that a batch document states, in epoch microseconds; null if it states none."""
+    return F.get_json_object(body, "$.windowStartUs").cast("bigint")
+
+
 def kind_name(kind: Column) -> Column:
     """Integer span kind to its name (4 ``PRODUCER``, 5 ``CONSUMER``)."""
     return F.try_element_at(F.array(*[F.lit(k) for k in SPAN_KINDS]), kind + 1)
@@ -101,7 +113,7 @@ def _span_document(df_span_cols: dict[str, Column]) -> Column:
 
 
 def batch_spans(spans: DataFrame, window: str = "1 hour", buckets: int | None = None,
-                time: str = "arrival_ts", max_spans: int = 1000) -> DataFrame:
+                time: str = "arrival_ts", max_spans: int = 1000, state_window: bool = False) -> DataFrame:
     """Group span rows into OTLP/JSON batch documents, one service per batch.
 
     A batch holds the spans of one ``service_name`` (null service in its own
@@ -110,7 +122,8 @@ def batch_spans(spans: DataFrame, window: str = "1 hour", buckets: int | None =
     ``ceil(count / max_spans)`` buckets from a small per-window count table, so
     batches stay near ``max_spans`` however busy a service is; a fixed
     ``buckets`` is what a stream uses. Every input row lands in exactly one
-    batch; nothing is sampled. Returns ``service_name``, ``window_start``,
+    batch; nothing is sampled. ``state_window`` writes the window's start into the
+    document as ``windowStartUs``, which ``window_start`` reads back. Returns ``service_name``, ``window_start``,
     ``bucket``, ``n_spans`` and ``body``.
     """
     cols = {c: F.col(c) for c in ["trace_id", "span_id", "parent_span_id", "name", "kind",
@@ -132,7 +145,8 @@ def batch_spans(spans: DataFrame, window: str = "1 hour", buckets: int | None =
         F.struct(F.lit(SERVICE_NAME).alias("key"),
                  F.struct(F.col("service_name").alias("stringValue"),
                           F.lit(None).cast("string").alias("intValue")).alias("value"))))
-    body = F.to_json(F.struct(F.array(F.struct(
+    stated = [F.unix_micros("w.start").alias("windowStartUs")] if state_window else []
+    body = F.to_json(F.struct(*stated, F.array(F.struct(
         F.struct(resource_attrs.alias("attributes")).alias("resource"),
         F.array(F.struct(F.col("docs").alias("spans"))).alias("scopeSpans"))).alias("resourceSpans")))
     return grouped.select("service_name", F.col("w.start").alias("window_start"), "bucket",

@@ -279,7 +279,7 @@ def depth(spans: DataFrame) -> DataFrame:
     state = linked.select(
         "trace_id", "span_id",
         F.when(has_parent, F.col("parent_span_id")).otherwise(F.col("span_id")).alias("up"),
-        F.when(has_parent, 1).otherwise(0).alias("hops"),
+        F.when(has_parent, 1).otherwise(0).cast("bigint").alias("hops"),
         (~has_parent).alias("top"),
         (~has_parent & F.col("parent_span_id").isNotNull()).alias("dangling"))
     spark = spans.sparkSession

@@ -31,17 +31,20 @@ SENDER_SERVICE = "input-publisher"
 
 
 def uppercase_relay(spark: SparkSession, data_dir: str, strict: bool = False, group: str = RELAY_GROUP,
-                    out: str | None = None) -> DataFrame:
+                    out: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """Relay every input record upper-cased to ``output-topic`` and print its consumed line.
 
     Runs as consumer ``group``: a checkpointed stream over the topic table whose
     checkpoint is the group's position, writing records, console lines and a
-    relay log (source partition and offset with what was sent).
+    relay log (source partition and offset with what was sent). A run on an earlier
+    ``checkpoint`` relays only what arrived since; fresh folders are used when none
+    are given. Returns all that ``out`` holds.
     """
     ws = workspace(spark, "uppercase-relay")
     out = out or f"{ws}/out"
     log = stream_table(spark, data_dir, TOPIC_RECORDS, KAFKA_SCHEMA)
-    jobs.start_uppercase_relay(log, out, f"{ws}/checkpoint-{group}", strict=strict).awaitTermination()
+    checkpoint = checkpoint or f"{ws}/checkpoint-{group}"
+    jobs.start_uppercase_relay(log, out, checkpoint, strict=strict).awaitTermination()
     return read_output(spark, out, "relayed").select("source_partition", "source_offset", "key", "value", "line")
 
 
@@ -71,9 +74,10 @@ def traced_relay(log: DataFrame, service: str = RELAY_SERVICE, group: str = RELA
     return trace_sends(upper, service, ident, headers=None)
 
 
-def traced_uppercase_relay(spark: SparkSession, data_dir: str) -> DataFrame:
+def traced_uppercase_relay(spark: SparkSession, data_dir: str, service: str = RELAY_SERVICE,
+                           group: str = RELAY_GROUP) -> DataFrame:
     """Traced relay: records with one traceparent to ``output-topic``, spans, consumed lines."""
-    traced = stage(traced_relay(load(spark, data_dir, TOPIC_RECORDS)))
+    traced = stage(traced_relay(load(spark, data_dir, TOPIC_RECORDS), service, group))
     ws = workspace(spark, "traced-relay")
     write_records(to_records(traced, "topic", "key", "value", headers="out_headers"), f"{ws}/topics")
     write_table(receive_spans(traced).unionByName(send_spans(traced)), f"{ws}/spans")
@@ -96,16 +100,17 @@ def traced_relay_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_printer(spark: SparkSession, data_dir: str, topic: str = INPUT_TOPIC,
-                  group: str = PRINTER_GROUP) -> DataFrame:
+                  group: str = PRINTER_GROUP, out: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """Consume a topic as ``group`` and print one line per record to a text sink.
 
     A checkpointed stream over the topic table; the checkpoint is the group's
-    position, so a restart prints nothing twice.
+    position, so a run on an earlier ``checkpoint`` prints only what arrived since.
     """
     ws = workspace(spark, "printer")
     log = stream_table(spark, data_dir, TOPIC_RECORDS, KAFKA_SCHEMA)
-    jobs.start_topic_printer(log, f"{ws}/out", f"{ws}/checkpoint-{group}", topic=topic).awaitTermination()
-    return read_output(spark, f"{ws}/out", "printed").select("partition", "offset", "line")
+    out, checkpoint = out or f"{ws}/out", checkpoint or f"{ws}/checkpoint-{group}"
+    jobs.start_topic_printer(log, out, checkpoint, topic=topic).awaitTermination()
+    return read_output(spark, out, "printed").select("partition", "offset", "line")
 
 
 def consumed_lines(spark: SparkSession, data_dir: str) -> DataFrame:

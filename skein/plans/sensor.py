@@ -9,6 +9,8 @@ state.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,7 +44,8 @@ def sensor_lines(log: DataFrame, clock: Column | None = None, keep: list[str] |
 
 
 def run_sensor_merge(spark: SparkSession, data_dir: str, sink: str | None = None,
-                     checkpoint: str | None = None) -> str:
+                     checkpoint: str | None = None,
+                     clock: Column | None = None, keyed: bool = False) -> str:
     """Run the merge job over the topic table as a checkpointed stream; return the sink folder.
 
     The job reads both sensor topics from the earliest offset and writes
@@ -54,14 +57,17 @@ def run_sensor_merge(spark: SparkSession, data_dir: str, sink: str | None = None
     sink = sink or f"{ws}/{OUTPUT_TOPIC}"
     checkpoint = checkpoint or f"{ws}/checkpoint-{MERGE_GROUP}"
     log = stream_table(spark, data_dir, TOPIC_RECORDS, KAFKA_SCHEMA)
-    jobs.start_sensor_merge(log, sink, checkpoint).awaitTermination()
+    jobs.start_sensor_merge(log, sink, checkpoint, clock=clock, keyed=keyed).awaitTermination()
     return sink
 
 
 def sensor_merge(spark: SparkSession, data_dir: str, sink: str | None = None,
-                 checkpoint: str | None = None) -> DataFrame:
-    """Merge both sensor topics into keyless tagged records on ``output-topic``; return them read back."""
-    out = run_sensor_merge(spark, data_dir, sink, checkpoint)
+                 checkpoint: str | None = None, clock: Column | None = None) -> DataFrame:
+    """Merge both sensor topics into keyless tagged records on ``output-topic``; return them read back.
+
+    ``clock`` stamps the lines: each record's own time by default, ``wall_clock()`` for the wall clock.
+    """
+    out = run_sensor_merge(spark, data_dir, sink, checkpoint, clock)
     return spark.read.parquet(out).select(as_text("value").alias("value"))
 
 
@@ -69,18 +75,17 @@ def sensor_merge_records(spark: SparkSession, data_dir: str, sink: str | None =
                          checkpoint: str | None = None) -> DataFrame:
     """The record-based merge: lines built as keyed records, written by a sink that keeps the value only.
 
-    The keyed form is ``tag_readings_keyed``; the record sink drops the key, so
-    what reaches ``output-topic`` is the plain merge's output.
+    What reaches ``output-topic`` is the plain merge's output.
     """
-    out = run_sensor_merge(spark, data_dir, sink, checkpoint)
+    out = run_sensor_merge(spark, data_dir, sink, checkpoint, keyed=True)
     return spark.read.parquet(out).select(as_text("key").alias("key"), as_text("value").alias("value"))
 
 
 def tag_readings(spark: SparkSession, data_dir: str, topic: str = PRESSURE_TOPIC,
-                 label: str = "PRESSURE") -> DataFrame:
-    """Tag one sensor topic's values as ``LABEL|value|ms`` with the record clock."""
+                 label: str = "PRESSURE", clock: Column | None = None) -> DataFrame:
+    """Tag one sensor topic's values as ``LABEL|value|ms``, by default with the record's own time."""
     vals = values(load(spark, data_dir, TOPIC_RECORDS), topic, keep=["partition", "offset", "timestamp"])
-    return ops.tag(vals, label, record_clock("timestamp")).select("partition", "offset", "line")
+    return ops.tag(vals, label, record_clock("timestamp") if clock is None else clock).select("partition", "offset", "line")
 
 
 def tag_readings_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,10 +139,10 @@ def distinct_readings(readings: DataFrame) -> DataFrame:
     return readings.dropDuplicates(["tick"])
 
 
-def sensor_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
+def sensor_fan_out(spark: SparkSession, data_dir: str, sensors: Iterable[str] = ops.SENSORS) -> DataFrame:
     """Each reading as one record per sensor topic, key the sensor, value the reading as text."""
     readings = distinct_readings(load(spark, data_dir, SENSOR_READINGS))
-    return ops.fan_out(readings)
+    return ops.fan_out(readings, sensors)
 
 
 def sensor_sent_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -226,9 +231,10 @@ def traced_merge(log: DataFrame, service: str = MERGE_SERVICE, group: str = MERG
                        topic="out_topic", headers=None)
 
 
-def traced_sensor_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def traced_sensor_merge(spark: SparkSession, data_dir: str, service: str = MERGE_SERVICE,
+                        group: str = MERGE_GROUP) -> DataFrame:
     """Traced merge: records with a traceparent to ``output-topic``, receive and send spans to a span table."""
-    traced = stage(traced_merge(load(spark, data_dir, TOPIC_RECORDS)))
+    traced = stage(traced_merge(load(spark, data_dir, TOPIC_RECORDS), service, group))
     ws = workspace(spark, "traced-sensor-merge")
     write_records(to_records(traced, OUTPUT_TOPIC, None, "value", headers="out_headers"), f"{ws}/topics")
     write_table(receive_spans(traced).unionByName(send_spans(traced)), f"{ws}/spans")

@@ -132,6 +132,8 @@ def trace_search_by_service(spark: SparkSession, data_dir: str, service: str | N
     spans = load(spark, data_dir, SPAN_RECORDS)
     if service is None or from_us is None:
         first = spans.agg(F.min("service_name").alias("s"), F.min("start_us").alias("t")).first()
+        if first["t"] is None:
+            return ops.search_by_service(spans, "", 0, 0)
         service = service if service is not None else first["s"]
         from_us = from_us if from_us is not None else first["t"]
     to_us = to_us if to_us is not None else from_us + 6 * 3600 * 1_000_000

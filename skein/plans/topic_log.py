@@ -92,7 +92,7 @@ def dedupe_topic_log(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = records(load(spark, data_dir, TOPIC_RECORDS))
     out = workspace(spark, "clean-topic-log")
     clean.write.mode("errorifexists").partitionBy("topic").parquet(out)
-    back = spark.read.parquet(out)
+    back = spark.read.schema(clean.schema).parquet(out)  # else a topic named like a number is read as one
     return back.select("key", "value", "topic", "partition", "offset", "timestamp", "timestampType", "headers")
 
 

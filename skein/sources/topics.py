@@ -15,6 +15,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from skein.functions.codec import as_text
 
@@ -206,5 +207,7 @@ def write_records(recs: DataFrame, location: str, mode: str = "append") -> None:
 
 
 def read_records(spark: SparkSession, location: str) -> DataFrame:
-    """Read back a Parquet topic folder written by ``write_records``."""
-    return spark.read.parquet(location)
+    """Read back a Parquet topic folder written by ``write_records``; topics stay text, whatever their names."""
+    found = spark.read.parquet(location).schema
+    typed = StructType([StructField("topic", StringType()) if f.name == "topic" else f for f in found])
+    return spark.read.schema(typed).parquet(location)

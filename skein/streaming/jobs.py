@@ -10,7 +10,7 @@ query stopped, a new checkpoint replays from the source's start.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,7 +23,7 @@ from skein.operators import traces
 from skein.operators.tracing import send_spans
 from skein.operators.publishing import publish_readings
 from skein.sources.topics import INPUT_TOPIC, OUTPUT_TOPIC, RECORD_ID, SENSOR_TOPICS
-from skein.streaming.sinks import multi_sink
+from skein.streaming.sinks import multi_sink, read_output
 
 
 def _trigger(writer, available_now: bool, interval: str | None):
@@ -34,17 +34,23 @@ def _trigger(writer, available_now: bool, interval: str | None):
     return writer
 
 
-def merged_sensor_stream(log_stream: DataFrame, dedupe: bool = True) -> DataFrame:
+def merged_sensor_stream(log_stream: DataFrame, dedupe: bool = True, clock: Column | None = None,
+                         keyed: bool = False) -> DataFrame:
     """Tagged lines of both sensor topics as keyless ``output-topic`` records with their source.
 
     No watermark and no event-time state, so no record is ever late. With
     ``dedupe`` the stream drops stored copies of a record (state keyed by
-    record identity); a broker-fed stream has no copies and needs none.
+    record identity); a broker-fed stream has no copies and needs none. ``clock``
+    stamps the lines, by default with each record's own time. ``keyed`` first
+    builds keyed records, whose key the sink's projection then drops.
     """
     recs = log_stream.where(F.col("topic").isin(SENSOR_TOPICS)).select(*RECORD_ID, "value", "timestamp")
     if dedupe:
         recs = recs.dropDuplicates(RECORD_ID)
-    tagged = ops.tag_sensor_topics(recs.withColumn("value", as_text("value")), record_clock("timestamp"))
+    tagged = ops.tag_sensor_topics(recs.withColumn("value", as_text("value")),
+                                   record_clock("timestamp") if clock is None else clock)
+    if keyed:
+        tagged = tagged.withColumn("key", ops.sensor_record_key("topic"))
     return tagged.select(
         F.lit(OUTPUT_TOPIC).alias("topic"), F.lit(None).cast("binary").alias("key"),
         F.encode("value", "UTF-8").alias("value"), F.col("topic").alias("source_topic"),
@@ -53,21 +59,21 @@ def merged_sensor_stream(log_stream: DataFrame, dedupe: bool = True) -> DataFram
 
 def start_sensor_merge(log_stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True,
                        interval: str | None = None, query_name: str = "sensor_merge",
-                       dedupe: bool = True) -> StreamingQuery:
+                       dedupe: bool = True, clock: Column | None = None, keyed: bool = False) -> StreamingQuery:
     """Run the sensor merge into a Parquet topic folder, append-only, exactly once per checkpoint.
 
     ``dedupe=False`` suits a broker-fed stream, which holds no stored copies.
     """
-    merged = merged_sensor_stream(log_stream, dedupe=dedupe)
+    merged = merged_sensor_stream(log_stream, dedupe, clock, keyed)
     writer = (merged.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).queryName(query_name))
     return _trigger(writer, available_now, interval).start(sink)
 
 
 def kafka_sensor_merge(log_stream: DataFrame, checkpoint: str, bootstrap: str,
-                       interval: str | None = None) -> StreamingQuery:
+                       interval: str | None = None, clock: Column | None = None) -> StreamingQuery:
     """Run the sensor merge into ``output-topic`` on a broker, acknowledged by all replicas."""
-    out = merged_sensor_stream(log_stream, dedupe=False).select("key", "value")
+    out = merged_sensor_stream(log_stream, dedupe=False, clock=clock).select("key", "value")
     writer = (out.writeStream.format("kafka").option("kafka.bootstrap.servers", bootstrap)
               .option("kafka.acks", "all").option("topic", OUTPUT_TOPIC)
               .option("checkpointLocation", checkpoint))
@@ -92,7 +98,7 @@ def start_uppercase_relay(log_stream: DataFrame, root: str, checkpoint: str,
             .dropDuplicates(["partition", "offset"])
             .withColumns({"key": as_text("key"), "value": as_text("value")}))
     relayed = ops.uppercase(ops.consumed_lines(recs, "value", "relay"), strict=strict)
-    sink = multi_sink(root, {
+    sink = multi_sink(root, checkpoint, {
         "records": (lambda b: b.select("topic", F.encode("key", "UTF-8").alias("key"),
                                        F.encode("value", "UTF-8").alias("value")), "parquet"),
         "lines": (lambda b: b.select("line"), "text"),
@@ -109,7 +115,7 @@ def start_topic_printer(log_stream: DataFrame, root: str, checkpoint: str, topic
     recs = (log_stream.where(F.col("topic") == topic).select("partition", "offset", "value")
             .dropDuplicates(["partition", "offset"]))
     lines = recs.select("partition", "offset", consumed_line(as_text("value"), "printer").alias("line"))
-    sink = multi_sink(root, {"lines": (lambda b: b.select("line"), "text"),
+    sink = multi_sink(root, checkpoint, {"lines": (lambda b: b.select("line"), "text"),
                              "printed": (lambda b: b, "parquet")})
     writer = lines.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, None).start()
@@ -125,7 +131,7 @@ def start_sensor_publish(readings_stream: DataFrame, root: str, checkpoint: str,
     def publish(batch: DataFrame) -> DataFrame:
         return publish_readings(batch.dropDuplicates(["tick"]), service)
 
-    sink = multi_sink(root, {
+    sink = multi_sink(root, checkpoint, {
         "records": (lambda b: publish(b).select("tick", "topic", F.encode("key", "UTF-8").alias("key"),
                                                 F.encode("value", "UTF-8").alias("value"), "timestamp",
                                                 F.col("out_headers").alias("headers"), "traceparent"), "parquet"),
@@ -203,16 +209,21 @@ def start_trace_assembly(spans_stream: DataFrame, fragments_sink: str, raw_sink:
             _trigger(out, available_now, None).start(fragments_sink)]
 
 
-def start_span_batches(spans_stream: DataFrame, sink: str, checkpoint: str, window: str = "1 second",
-                       buckets: int = 16, watermark: str = "0 seconds",
-                       available_now: bool = True) -> StreamingQuery:
-    """Batch spans per service and arrival window as JSON lines, one folder per window start.
+def start_span_batches(spans_stream: DataFrame, root: str, checkpoint: str, window: str = "1 second",
+                       buckets: int = 16, available_now: bool = True) -> StreamingQuery:
+    """Batch spans per service and arrival window as JSON lines under ``<root>/batches``.
 
-    Each window's batches are written once the watermark passes the window's
-    end; every span lands in exactly one batch.
+    Every micro-batch groups the spans it brings and forwards them at once: there is
+    no watermark and no state, so a late span only makes one more batch for its
+    window. Each line states its window's start. Read back with ``read_span_batches``.
     """
-    batches = otlp.batch_spans(spans_stream.withWatermark("arrival_ts", watermark), window, buckets)
-    out = batches.select("body", F.unix_micros("window_start").alias("window_start_us"))
-    writer = (out.writeStream.format("text").partitionBy("window_start_us").outputMode("append")
-              .option("checkpointLocation", checkpoint))
-    return _trigger(writer, available_now, None).start(sink)
+    sink = multi_sink(root, checkpoint, {
+        "batches": (lambda b: otlp.batch_spans(b, window, buckets, state_window=True).select("body"), "text")})
+    writer = spans_stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now, None).start()
+
+
+def read_span_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Span rows of all batches that ``start_span_batches`` wrote, with ``window_start_us``."""
+    lines = read_output(spark, root, "batches", "text").select(F.col("value").alias("body"))
+    return otlp.spans_of(otlp.parse_batches(lines.withColumn("window_start_us", otlp.window_start())), ["window_start_us"])

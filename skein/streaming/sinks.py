@@ -4,11 +4,13 @@
 of batch ``n`` into its own ``batch=<n>`` folder with overwrite makes a replayed
 batch (after a failure or restart) replace what it wrote before instead of
 adding to it. Together with the query's checkpoint this writes every output
-exactly once.
+exactly once. Batch numbers belong to a checkpoint, so each checkpoint has a
+folder of its own and never touches what another one wrote.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -18,12 +20,13 @@ from pyspark import StorageLevel
 Output = Callable[[DataFrame], DataFrame]
 
 
-def batch_folder(root: str, name: str, batch_id: int) -> str:
-    """Where output ``name`` of micro-batch ``batch_id`` is written."""
-    return f"{root}/{name}/batch={batch_id}"
+def batch_folder(root: str, name: str, checkpoint: str, batch_id: int) -> str:
+    """Where output ``name`` of micro-batch ``batch_id`` of a checkpoint is written."""
+    writer = hashlib.sha256(checkpoint.rstrip("/").encode()).hexdigest()[:16]
+    return f"{root}/{name}/writer=w{writer}/batch={batch_id}"
 
 
-def multi_sink(root: str, outputs: dict[str, tuple[Output, str]]) -> Callable[[DataFrame, int], None]:
+def multi_sink(root: str, checkpoint: str, outputs: dict[str, tuple[Output, str]]) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function writing several projections of each micro-batch.
 
     ``outputs`` maps an output name to ``(projection, format)`` where format is
@@ -35,7 +38,7 @@ def multi_sink(root: str, outputs: dict[str, tuple[Output, str]]) -> Callable[[D
         staged = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             for name, (project, fmt) in outputs.items():
-                project(staged).write.mode("overwrite").format(fmt).save(batch_folder(root, name, batch_id))
+                project(staged).write.mode("overwrite").format(fmt).save(batch_folder(root, name, checkpoint, batch_id))
         finally:
             staged.unpersist()
 
@@ -43,5 +46,5 @@ def multi_sink(root: str, outputs: dict[str, tuple[Output, str]]) -> Callable[[D
 
 
 def read_output(spark, root: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Everything a multi-sink query wrote under ``name``, all batches."""
-    return spark.read.format(fmt).load(f"{root}/{name}")
+    """Everything multi-sink queries wrote under ``name``, all checkpoints and batches."""
+    return spark.read.format(fmt).load(f"{root}/{name}").drop("writer")

@@ -183,25 +183,44 @@ def as_text_value(row):
     return None if row.value is None else bytes(row.value).decode()
 
 
-def test_stream_span_batches_forward_every_span_once(spark):
+def test_stream_span_batches_forward_every_span_once_late_or_not(spark):
     schema = ("trace_id string, span_id string, parent_span_id string, name string, kind string, "
               "service_name string, start_us bigint, end_us bigint, arrival_ts timestamp, "
               "attributes array<struct<key:string,value:string>>")
+    # Every seventh span comes in a later file than spans that arrived an hour after it.
     rows = [(f"t{i % 4}", f"s{i}", None, "input-topic process", "CONSUMER", None if i % 5 == 0 else f"svc{i % 2}",
-             i, i + 1, T0 + dt.timedelta(milliseconds=300 * i), None) for i in range(30)]
+             i, i + 1, T0 + dt.timedelta(milliseconds=300 * i, hours=i % 7 != 0), None) for i in range(30)]
     source = folder(spark, "spans")
-    spark.createDataFrame(rows[:15], schema).coalesce(1).write.parquet(source)
-    spark.createDataFrame(rows[15:], schema).coalesce(1).write.mode("append").parquet(source)
-    # A far-future span made up for the test closes every window.
-    sentinel = [("sentinel", "x", None, "s", "CONSUMER", None, 0, 0, T0 + dt.timedelta(days=3650), None)]
-    spark.createDataFrame(sentinel, schema).coalesce(1).write.mode("append").parquet(source)
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(source)
-    sink, ckpt = folder(spark, "batches"), folder(spark, "batches-ckpt")
-    jobs.start_span_batches(stream, sink, ckpt, window="1 second", buckets=2).awaitTermination()
-    from skein.operators import otlp
-    lines = spark.read.text(sink).withColumnRenamed("value", "body")
-    back = otlp.spans_of(otlp.parse_batches(lines), ["window_start_us"]).where(F.col("trace_id") != "sentinel")
-    got = sorted((r.span_id, r.service_name, r.window_start_us) for r in back.collect())
-    want = sorted((f"s{i}", None if i % 5 == 0 else f"svc{i % 2}",
-                   int((T0 + dt.timedelta(milliseconds=300 * i)).timestamp()) * 1_000_000) for i in range(30))
+    out, ckpt = folder(spark, "batches"), folder(spark, "batches-ckpt")
+    for late in (False, True, True):
+        part = [r for i, r in enumerate(rows) if (i % 7 == 0) == late]
+        if late not in (True,) or not spark.read.parquet(source).where("span_id = 's0'").count():
+            spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(source)
+        jobs.start_span_batches(spark.readStream.schema(schema).parquet(source), out, ckpt, buckets=2).awaitTermination()
+    got = sorted((r.span_id, r.service_name, r.window_start_us) for r in jobs.read_span_batches(spark, out).collect())
+    want = sorted((r[1], r[5], int(r[8].timestamp()) * 1_000_000) for r in rows)
     assert got == want
+
+
+def test_relay_runs_never_replace_each_other(spark):
+    """Two runs of one group relay each record once; another group relays all into the same folder."""
+    from skein.plans import relay
+    data, out, ckpt = folder(spark, "relay-data"), folder(spark, "relay-out"), folder(spark, "relay-ckpt")
+    schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int, headers array<struct<key:string,value:binary>>"
+    for offsets, seen in ((range(3), 3), (range(3, 6), 6)):
+        spark.createDataFrame([(b"k", b"v", "input-topic", 0, i, T0, 0, None) for i in offsets], schema).write.mode("append").parquet(f"{data}/topic_records.parquet")
+        got = relay.uppercase_relay(spark, data, out=out, checkpoint=ckpt)
+        assert sorted(r.source_offset for r in got.collect()) == list(range(seen))
+    assert relay.uppercase_relay(spark, data, out=out, checkpoint=f"{ckpt}-other").count() == 12
+
+
+def test_malformed_span_batches_are_all_quarantined(spark):
+    """Bodies made up for the test: only the first three are single documents of the batch shape."""
+    from skein.operators import otlp
+    good = '{"resourceSpans":[{"scopeSpans":[{"spans":[{"traceId":"a","spanId":"b","kind":4}]}]}]}'
+    bodies = [good, f" {good}\n", '{"resourceSpans":[]}', f"{good} tail", good + good, f"{good},{good}", f'{good},"x":1', f"{good}]", good + "}",
+              "", "[]", "{}", "null", "abc", good[:-4], '{"resourceSpans":null}', '{"resourceSpans":[{"scopeSpans":"oops"}]}', good.replace("4", '"x"'), None]
+    parsed = otlp.parse_batches(spark.createDataFrame(list(enumerate(bodies)), "id int, body string"))
+    assert sorted(r.id for r in otlp.unparsed(parsed, ["id"]).collect()) == list(range(3, len(bodies)))
+    assert otlp.spans_of(parsed, ["id"]).count() == 2
+
