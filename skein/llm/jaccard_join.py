@@ -26,7 +26,7 @@ from skein.session import materialize, remove_own
 
 WORDS = 5
 PERCENT = 75
-RANGES = 16
+RANGES = 256  # enough that unrelated texts of some thousand words differ in most of them
 SKETCH_BITS = 20
 WINDOW = 1 << 22  # n-grams looked at together when common ones are counted
 COMMON = 8  # repeats within a window from which an n-gram counts as common
