@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,7 +37,7 @@ def _score_blocks(batches: Iterator[pa.RecordBatch], ids: np.ndarray, queries: n
     size = max(1, SCORES_AT_ONCE // len(ids))
     most = np.abs(queries).max(initial=0)
     for batch in batches:
-        own = pa.compute.equal(pa.compute.list_value_length(batch.column(1)), queries.shape[1])
+        own = pc.equal(pc.list_value_length(batch.column(1)), queries.shape[1])
         batch = batch.filter(own)
         for at in range(0, len(batch), size):
             part = batch.slice(at, size)
