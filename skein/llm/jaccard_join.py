@@ -3,11 +3,12 @@
 The n-grams of a set are ordered rarest first. Two similar sets share an n-gram in their first
 quarter (for a similarity of 0.75), so only these prefixes meet in a join. Candidates must then
 pass a length filter, a positional filter (what can still match after the shared n-gram) and a
-suffix filter (how both sets spread over hash ranges) before the sets themselves are compared.
+suffix filter (n-grams that a bitmap of the other set rules out) before the sets themselves are compared.
 
 Large groups of near copies are not paired among themselves. First every set meets only one hub
 per shared n-gram; after linked sets are merged into components, only pairs that could still join
-two different components are looked at. No link between components is lost by this.
+two different components are looked at, the most alike pair of two components first. No link between
+components is lost by this.
 """
 
 from __future__ import annotations
@@ -26,7 +27,6 @@ from skein.session import materialize, remove_own
 
 WORDS = 5
 PERCENT = 75
-RANGES = 256  # enough that unrelated texts of some thousand words differ in most of them
 SKETCH_BITS = 20
 WINDOW = 1 << 22  # n-grams looked at together when common ones are counted
 COMMON = 8  # repeats within a window from which an n-gram counts as common
@@ -82,14 +82,31 @@ def common_ngrams(docs: DataFrame, text: str, size: int) -> np.ndarray:
     return table
 
 
+def _lists(rows: list[np.ndarray]) -> pa.Array:
+    """One list of 64-bit integers per row."""
+    values = np.concatenate([np.zeros(0, np.int64), *(row.view(np.int64) for row in rows)])
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, rows)]), pa.int32()), pa.array(values))
+
+
 def _set_id(ngrams: np.ndarray) -> int:
     """One number for a set of distinct hashes, whatever their order."""
     with np.errstate(over="ignore"):
         return int(ta.mix(ta.mix(ngrams).sum(keepdims=True) + np.uint64(len(ngrams))).view(np.int64)[0])
 
 
+def _bitmap(ngrams: np.ndarray) -> np.ndarray:
+    """Which hash slots a set fills, as 64-bit words: a power of two with at least two slots for each n-gram.
+
+    A bitmap folds into one of half the size by joining its halves.
+    """
+    slots = max(64, 1 << int(2 * len(ngrams) - 1).bit_length()) if len(ngrams) else 0
+    filled = np.zeros(slots, np.uint8)
+    filled[(ngrams & np.uint64(max(slots, 1) - 1)).astype(np.int64)] = 1
+    return np.packbits(filled, bitorder="little").view(np.int64)
+
+
 def _signatures(docs: DataFrame, key: str, text: str, size: int, percent: int) -> tuple[DataFrame, str]:
-    """Per document: ``key, n, set_id, rare, spread, prefix``; equal sets have equal ids.
+    """Per document: ``key, n, set_id, rare, bitmap, prefix``; equal sets have equal ids.
 
     ``rare`` counts the n-grams that are not common, which puts the least changed of many near copies first.
 
@@ -97,11 +114,11 @@ def _signatures(docs: DataFrame, key: str, text: str, size: int, percent: int) -
     """
     common = docs.sparkSession.sparkContext.broadcast(common_ngrams(docs, text, size))
 
-    @F.arrow_udf("struct<n:int,set_id:bigint,rare:int,spread:array<int>,prefix:array<bigint>>")
+    @F.arrow_udf("struct<n:int,set_id:bigint,rare:int,bitmap:array<bigint>,prefix:array<bigint>>")
     def sign(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         seen: set[int] = set()
         for column in columns:
-            sizes, ids, rare, spreads, prefixes = [], [], [], [], []
+            sizes, ids, rare, bitmaps, prefixes = [], [], [], [], []
             for _, hashes, begins in _ngrams(column, size):
                 for i in range(len(begins) - 1):
                     own = np.unique(hashes[begins[i]:begins[i + 1]])
@@ -109,7 +126,7 @@ def _signatures(docs: DataFrame, key: str, text: str, size: int, percent: int) -
                     set_id = _set_id(own)
                     sizes.append(n)
                     ids.append(set_id)
-                    spreads.append(np.bincount((own & np.uint64(RANGES - 1)).astype(np.int64), minlength=RANGES))
+                    bitmaps.append(_bitmap(own))
                     often = common.value[(own >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)]
                     rare.append(int((often == 0).sum()))
                     if n == 0 or set_id in seen:
@@ -118,12 +135,10 @@ def _signatures(docs: DataFrame, key: str, text: str, size: int, percent: int) -
                     seen.add(set_id)
                     order = np.argsort(often, kind="stable")
                     prefixes.append(own[order[:n - -(-percent * n // 100) + 1]])
-            ends = np.cumsum([0, *map(len, prefixes)])
             yield pa.StructArray.from_arrays([
                 pa.array(sizes, pa.int32()), pa.array(ids, pa.int64()), pa.array(rare, pa.int32()),
-                pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1) * RANGES, pa.int32()), pa.array(np.concatenate([np.zeros(0, int), *spreads]), pa.int32())),
-                pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.uint64), *prefixes]).view(np.int64))),
-            ], ["n", "set_id", "rare", "spread", "prefix"])
+                _lists(bitmaps), _lists(prefixes),
+            ], ["n", "set_id", "rare", "bitmap", "prefix"])
 
     return materialize(docs.select(F.col(key).alias("key"), sign(F.col(text)).alias("s")).select("key", "s.*"), "ngram-signatures")
 
@@ -134,27 +149,57 @@ def _can_match(n: Column, place: Column, m: Column, other: Column, percent: int)
     return lengths & ((100 + percent) * F.least(n - place, m - other) >= percent * (n + m))
 
 
-def _verify(pairs: DataFrame, sets: DataFrame, docs: DataFrame, key: str, text: str, size: int, percent: int) -> DataFrame:
-    """Of pairs ``(a, b)`` of set ids, each once, those whose sets are similar enough."""
-    side = lambda name: sets.select(F.col("set_id").alias(name), F.col("doc").alias(f"doc_{name}"), F.col("n").alias(f"n_{name}"), F.col("spread").alias(f"spread_{name}"))
-    common = F.aggregate(F.zip_with("spread_a", "spread_b", lambda x, y: F.least(x, y)), F.lit(0), lambda total, x: total + x)
-    pairs = pairs.distinct().join(side("a"), "a").join(side("b"), "b") \
-        .where((100 + percent) * common >= percent * (F.col("n_a") + F.col("n_b"))).select("a", "b", "doc_a", "doc_b", "n_a", "n_b")
-    pairs, _ = materialize(pairs, "ngram-candidates")
-    needed = pairs.select(F.explode(F.array("doc_a", "doc_b")).alias("doc")).distinct()
+def _fold(bitmap: Column, words: Column) -> Column:
+    """A bitmap in ``words`` words, joining its halves if it has twice as many."""
+    halves = F.zip_with(F.slice(bitmap, F.lit(1), words), F.slice(bitmap, words + 1, words), lambda x, y: x.bitwiseOR(y))
+    return F.when(F.size(bitmap) > words, halves).otherwise(bitmap)
+
+
+def _candidates(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Of pairs ``(a, b)`` of set ids, those that may be similar enough: ``a, b, doc_a, doc_b, n_a, n_b, most``.
+
+    A slot that only one set fills holds an n-gram that the other lacks; ``most`` is how many the sets can still share.
+    """
+    side = lambda name: sets.select(F.col("set_id").alias(name), *(F.col(x).alias(f"{x}_{name}") for x in ("doc", "n", "bitmap")))
+    words = F.least(F.size("bitmap_a"), F.size("bitmap_b"))
+    only = lambda x, y: F.aggregate(F.zip_with(_fold(x, words), _fold(y, words), lambda p, q: F.bit_count(p.bitwiseAND(F.bitwise_not(q)))),
+                                    F.lit(0), lambda total, count: total + count)
+    a, b = F.col("bitmap_a"), F.col("bitmap_b")
+    found = pairs.distinct().join(side("a"), "a").join(side("b"), "b") \
+        .withColumn("most", F.least(F.col("n_a") - only(a, b), F.col("n_b") - only(b, a))) \
+        .where((100 + percent) * F.col("most") >= percent * (F.col("n_a") + F.col("n_b"))).drop("bitmap_a", "bitmap_b")
+    return materialize(found, "ngram-candidates")[0]
+
+
+def _full_sets(candidates: DataFrame, docs: DataFrame, key: str, text: str, size: int) -> tuple[DataFrame, str]:
+    """All n-grams of the sets that candidates name: ``set_id, ngrams``, and the folder that holds them."""
+    needed = candidates.select(F.explode(F.array("doc_a", "doc_b")).alias("doc")).distinct()
 
     @F.arrow_udf("struct<set_id:bigint,ngrams:array<bigint>>")
     def full_set(column: pa.Array) -> pa.Array:
         own = [np.unique(hashes[begins[i]:begins[i + 1]]) for _, hashes, begins in _ngrams(column, size) for i in range(len(begins) - 1)]
-        ngrams = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, own)]), pa.int32()), pa.array(np.concatenate([np.zeros(0, np.uint64), *own]).view(np.int64)))
-        return pa.StructArray.from_arrays([pa.array([_set_id(x) for x in own], pa.int64()), ngrams], ["set_id", "ngrams"])
+        return pa.StructArray.from_arrays([pa.array([_set_id(x) for x in own], pa.int64()), _lists(own)], ["set_id", "ngrams"])
 
     texts = docs.select(F.col(key).alias("doc"), F.col(text).alias("text")).join(broadcast_if_small(needed), "doc", "left_semi")
-    full, _ = materialize(texts.select(full_set("text").alias("s")).select("s.*"), "ngram-sets")
+    return materialize(texts.select(full_set("text").alias("s")).select("s.*"), "ngram-sets")
+
+
+def _verify(candidates: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """The candidates whose sets are similar enough: ``a, b``."""
     shared = F.size(F.array_intersect("ngrams_a", "ngrams_b"))
-    return pairs.join(full.select(F.col("set_id").alias("a"), F.col("ngrams").alias("ngrams_a")), "a") \
+    links = candidates.select("a", "b", "n_a", "n_b") \
+        .join(full.select(F.col("set_id").alias("a"), F.col("ngrams").alias("ngrams_a")), "a") \
         .join(full.select(F.col("set_id").alias("b"), F.col("ngrams").alias("ngrams_b")), "b") \
         .where((100 + percent) * shared >= percent * (F.col("n_a") + F.col("n_b"))).select("a", "b")
+    return materialize(links, "ngram-links")[0]
+
+
+def _between(pairs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The pairs that still lie in two components, with the labels of these: ``low, high``."""
+    label = lambda of: labels.select(F.col("node").alias(of), F.col("label").alias(f"label_{of}"))
+    x, y = F.coalesce("label_a", "a"), F.coalesce("label_b", "b")
+    return pairs.join(label("a"), "a", "left").join(label("b"), "b", "left").where(x != y) \
+        .withColumns({"low": F.least(x, y), "high": F.greatest(x, y)}).drop("label_a", "label_b")
 
 
 def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -168,7 +213,7 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     spark = docs.sparkSession
     signed, folder = _signatures(docs, key, text, size, percent)
     members, _ = materialize(signed.select("key", "n", "set_id"), "ngram-members")
-    sets, _ = materialize(signed.where("n > 0").groupBy("set_id").agg(F.min("key").alias("doc"), F.first("n").alias("n"), F.first("spread").alias("spread")), "ngram-set-list")
+    sets, _ = materialize(signed.where("n > 0").groupBy("set_id").agg(F.min("key").alias("doc"), F.first("n").alias("n"), F.first("bitmap").alias("bitmap")), "ngram-set-list")
 
     # Each n-gram of a prefix sees one hub: of the sets that share it, the one with the fewest changes of its own.
     prefixes = signed.select("set_id", "n", "rare", F.posexplode("prefix").alias("place", "ngram"))
@@ -180,7 +225,10 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     c = F.col
     ordered = lambda a, b: (F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
     to_hub = met.where(_can_match(c("n"), c("place"), c("hub_n"), c("hub_place"), percent)).select(*ordered("set_id", "hub"))
-    links, _ = materialize(_verify(to_hub, sets, docs, key, text, size, percent), "ngram-links")
+    candidates = _candidates(to_hub, sets, percent)
+    full, folder = _full_sets(candidates, docs, key, text, size)
+    links = _verify(candidates, full, percent)
+    remove_own(spark, folder)
 
     labels = connected_components(links)
     label = lambda of, name: labels.select(c("node").alias(of), c("label").alias(name))
@@ -191,9 +239,19 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     x, y = outside.alias("x"), met.select("ngram", "set_id", "n", "place", "own").distinct().alias("y")
     across = x.join(y, (c("x.ngram") == c("y.ngram")) & (c("x.own") != c("y.own"))
                     & _can_match(c("x.n"), c("x.place"), c("y.n"), c("y.place"), percent)).select(*ordered("x.set_id", "y.set_id"))
-    more, _ = materialize(_verify(across, sets, docs, key, text, size, percent), "ngram-links")
-    if not more.isEmpty():
-        labels = connected_components(links.unionByName(more))
+    candidates = _candidates(across, sets, percent)
+    if not candidates.isEmpty():
+        full, folder = _full_sets(candidates, docs, key, text, size)
+        # One link joins two components, so the most alike pair of each two goes first; the others follow if it fails.
+        alike = F.struct(c("most") / (c("n_a") + c("n_b")), "a", "b")
+        best, _ = materialize(_between(candidates, labels).groupBy("low", "high").agg(F.max_by(F.struct(candidates.columns), alike).alias("pair"))
+                              .select("pair.*"), "ngram-best-pairs")
+        links = links.unionByName(_verify(best, full, percent))
+        labels = connected_components(links)
+        rest = _verify(_between(candidates.join(best, ["a", "b"], "left_anti"), labels), full, percent)
+        remove_own(spark, folder)
+        if not rest.isEmpty():
+            labels = connected_components(links.unionByName(rest))
 
     grouped = members.join(label("set_id", "label"), "set_id", "left") \
         .withColumn("label", F.when(c("n") > 0, F.coalesce("label", "set_id")))
