@@ -269,10 +269,11 @@ def partition_skew(log: DataFrame) -> DataFrame:
 
 def minute_throughput(log: DataFrame) -> DataFrame:
     """Records and value bytes per topic per minute of create time."""
-    recs = records(log, columns=["timestamp", "value"])
+    # Only sizes travel to the de-duplication, never the values.
+    recs = records(log.withColumn("bytes", F.length("value")), columns=["timestamp", "bytes"])
     return (recs.groupBy("topic", floor_utc("timestamp", MINUTE_US).alias("minute"))
             .agg(F.count(F.lit(1)).alias("n_records"),
-                 F.coalesce(F.sum(F.length("value")), F.lit(0)).cast("bigint").alias("value_bytes")))
+                 F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("value_bytes")))
 
 
 def key_cardinality(log: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -307,18 +308,20 @@ def payload_profile(log: DataFrame) -> DataFrame:
     Counts null, empty, invalid UTF-8, non-ASCII and multi-line values, values
     that look like JSON objects, and the byte size range of non-null values.
     """
-    recs = records(log, columns=["value"])
     text = as_text("value")
+    flags = {
+        "null_values": F.col("value").isNull(),
+        "empty_values": F.length("value") == 0,
+        "invalid_utf8": ~F.is_valid_utf8(F.col("value").cast("string")),
+        "non_ascii": text.rlike("[^\\x00-\\x7F]"),
+        "multi_line": F.instr(text, "\n") > 0,
+        "json_like": F.ltrim(text).startswith("{"),
+    }
+    # Only sizes and flags travel to the de-duplication, never the values.
+    recs = records(log.withColumns({"bytes": F.length("value"), **flags}), columns=["bytes", *flags])
     return recs.groupBy("topic").agg(
-        F.count(F.lit(1)).alias("n_records"),
-        F.count_if(F.col("value").isNull()).alias("null_values"),
-        F.count_if(F.length("value") == 0).alias("empty_values"),
-        F.count_if(~F.is_valid_utf8(F.col("value").cast("string"))).alias("invalid_utf8"),
-        F.count_if(text.rlike("[^\\x00-\\x7F]")).alias("non_ascii"),
-        F.count_if(F.instr(text, "\n") > 0).alias("multi_line"),
-        F.count_if(F.ltrim(text).startswith("{")).alias("json_like"),
-        F.min(F.length("value")).alias("min_bytes"), F.max(F.length("value")).alias("max_bytes"),
-        F.avg(F.length("value")).alias("avg_bytes"))
+        F.count(F.lit(1)).alias("n_records"), *(F.count_if(name).alias(name) for name in flags),
+        F.min("bytes").alias("min_bytes"), F.max("bytes").alias("max_bytes"), F.avg("bytes").alias("avg_bytes"))
 
 
 # Create-time bucket of the as-of join between commits and records.

@@ -168,11 +168,11 @@ def summary(spans: DataFrame) -> DataFrame:
     per_id = rows.where(F.col("id").isNotNull()).groupBy("trace_id", "id").agg(
         F.sum("f.has").alias("has"), F.sum("f.wants").alias("wants"),
         F.min("f.start_us").alias("start_us"), F.max("f.end_us").alias("end_us"),
-        F.collect_set("f.service_name").alias("services"), F.max("f.is_root").alias("is_root"),
+        F.max("f.service_name").alias("service_name"), F.max("f.is_root").alias("is_root"),
         F.min("f.arrival_ts").alias("first_arrival"), F.max("f.last_arrival").alias("last_arrival"))
     per_trace = per_id.groupBy("trace_id").agg(
         F.sum("has").alias("n_spans"), F.min("start_us").alias("start_us"), F.max("end_us").alias("end_us"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("services")))).alias("services"),
+        F.array_sort(F.collect_set("service_name")).alias("services"),
         F.coalesce(F.max("is_root"), F.lit(False)).alias("has_root"),
         F.sum(F.when(F.col("has") == 0, F.col("wants")).otherwise(0)).alias("n_orphans"),
         F.min("first_arrival").alias("first_arrival"), F.max("last_arrival").alias("last_arrival"))

@@ -42,3 +42,9 @@ def test_trace_summary_scans_spans_once(spark, data_root):
     p = plan(traces.summary(spans))
     assert p.count("FileScan parquet") == 1 or p.count("Scan parquet") == 1
     assert p.count("Exchange") == 3
+
+
+def test_sizes_and_flags_are_shuffled_instead_of_payloads(spark, data_root):
+    for job in (topic_log.minute_throughput, topic_log.payload_profile):
+        keys = [line.split("functions=")[0] for line in plan(job(log(spark, data_root))).splitlines() if "HashAggregate" in line]
+        assert keys and not any("value#" in line for line in keys)
