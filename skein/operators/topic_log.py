@@ -146,20 +146,42 @@ RETRY_SCHEMA = "topic string, partition int, offset bigint, original_offset bigi
 _RETRY_GROUP = ["topic", "partition", "group_tb", "k", "v"]
 
 
+def _whole_groups(batches):
+    """Cut sorted batches anew so that each frame ends where a group ends; only the open group is carried over."""
+    held, held_key = [], None
+    for batch in batches:
+        if batch.empty:
+            continue
+        key = tuple(batch[col].iloc[-1] for col in _RETRY_GROUP)
+        in_last = np.ones(len(batch), dtype=bool)
+        for col, value in zip(_RETRY_GROUP, key):
+            in_last &= batch[col].to_numpy() == value
+        start = int(in_last.argmax())
+        if held and (start > 0 or key != held_key):
+            yield pd.concat([*held, batch.iloc[:start]], ignore_index=True)
+            held = []
+        elif start > 0:
+            yield batch.iloc[:start].reset_index(drop=True)
+        held.append(batch.iloc[start:])
+        held_key = key
+    if held:
+        yield pd.concat(held, ignore_index=True)
+
+
 def _scan_retries(batches, window_us: int):
-    """Per task: rows sorted by group then offset; find each query's latest earlier offset in range.
+    """The retries of each frame of whole groups, so that a task holds little more than one group at a time."""
+    for frame in _whole_groups(batches):
+        yield from _scan_groups(frame, window_us)
+
+
+def _scan_groups(pdf: pd.DataFrame, window_us: int):
+    """Rows sorted by group then offset; find each query's latest earlier offset in range.
 
     Stored copies of a record sit next to each other after the sort and are
     dropped first. Every row of a group is a candidate; a query looks back one
     row at a time, vectorised over all still unresolved queries, until a
     candidate lies within ``window_us`` or its group ends.
     """
-    frames = list(batches)
-    if not frames:
-        return
-    pdf = pd.concat(frames, ignore_index=True)
-    if pdf.empty:
-        return
     same = np.ones(len(pdf) - 1, dtype=bool)
     for col in [*_RETRY_GROUP, "offset"]:
         values = pdf[col].to_numpy()

@@ -1,6 +1,9 @@
 import datetime as dt
 import random
 
+import pandas as pd
+import pytest
+
 from skein.operators import topic_log as ops
 from skein.sources.topics import KAFKA_SCHEMA
 
@@ -84,6 +87,18 @@ def test_producer_retries_match_brute_force(spark):
     assert got == want
 
 
+@pytest.mark.parametrize("size", [1, 2, 3, 7, 100])
+def test_retry_groups_stay_whole_across_batches(size):
+    groups = [("t", 0, 5, b"k", v) for v in (b"a", b"b", b"b", b"b", b"b", b"c", b"d", b"d")]
+    rows = pd.DataFrame(groups, columns=["topic", "partition", "group_tb", "k", "v"]).assign(offset=range(len(groups)))
+    batches = [rows.iloc[i:i + size] for i in range(0, len(rows), size)] + [rows.iloc[:0]]
+    frames = list(ops._whole_groups(batches))
+    assert pd.concat(frames)["offset"].tolist() == rows["offset"].tolist()
+    seen = [v for frame in frames for v in frame["v"].unique()]
+    assert len(seen) == len(set(seen))
+    assert list(ops._whole_groups([])) == []
+
+
 def test_hot_keys_rank_by_count_then_bytes_with_null_last(spark):
     rows = [("t", 0, i, i, k, "v") for i, k in enumerate(["b", "b", "a", "a", None, None, "c", "é", "B"])]
     rows.append(("t", 0, 0, 0, "b", "v"))  # an exact copy counts once
