@@ -30,6 +30,7 @@ PERCENT = 75
 SKETCH_BITS = 20
 WINDOW = 1 << 22  # n-grams looked at together when common ones are counted
 COMMON = 8  # repeats within a window from which an n-gram counts as common
+EARLY = 8  # groups that a set carries along, to see where it first meets another
 
 
 def _ngrams(texts: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -217,9 +218,12 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     # Each n-gram of a prefix sees one hub: of the sets that share it, the one with the fewest changes of its own.
     prefixes = signed.select("set_id", "n", "rare", F.posexplode("prefix").alias("place", "ngram"))
-    first = Window.partitionBy("ngram").orderBy("rare", "set_id")
-    met = prefixes.withColumns({c: F.first(o).over(first) for c, o in (("hub", "set_id"), ("hub_n", "n"), ("hub_place", "place"))}) \
-        .where("hub != set_id").drop("rare")
+    sharing = Window.partitionBy("ngram").orderBy("rare", "set_id").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    halves = F.sum(F.col("set_id").bitwiseAND(0xFFFFFFFF)).over(sharing), F.sum(F.shiftrightunsigned("set_id", 32)).over(sharing)
+    met = prefixes.withColumns({c: F.first(o).over(sharing) for c, o in (("hub", "set_id"), ("hub_n", "n"), ("hub_place", "place"))} | {"group": F.xxhash64(*halves)}) \
+        .where("hub != set_id")
+    # A passage gives many n-grams that the same group of sets shares. The first of them, in the order that all sets have in common, stands for all.
+    met = met.groupBy("group", "set_id", "n", "hub", "hub_n").agg(F.min("place").alias("place"), F.min("hub_place").alias("hub_place"))
     met, _ = materialize(met, "ngram-meetings")
     remove_own(spark, folder)
     c = F.col
@@ -234,11 +238,18 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     label = lambda of, name: labels.select(c("node").alias(of), c("label").alias(name))
     met = met.join(label("set_id", "own"), "set_id", "left").join(label("hub", "hubs"), "hub", "left") \
         .withColumns({"own": F.coalesce("own", "set_id"), "hubs": F.coalesce("hubs", "hub")})
-    # Sets outside their hub's component are compared with whatever else shares the n-gram. The hub is done.
-    outside = met.where("own != hubs").select("ngram", "set_id", "n", "place", "own").distinct()
-    x, y = outside.alias("x"), met.select("ngram", "set_id", "n", "place", "own").distinct().alias("y")
-    across = x.join(y, (c("x.ngram") == c("y.ngram")) & (c("x.own") != c("y.own"))
-                    & _can_match(c("x.n"), c("x.place"), c("y.n"), c("y.place"), percent)).select(*ordered("x.set_id", "y.set_id"))
+    # Sets outside their hub's component are compared with whatever else is in the group. The hub is done.
+    # Two sets meet in the first group they share. If that is among the first groups of both, the later ones are passed over.
+    own = Window.partitionBy("set_id").orderBy("place", "group")
+    early = F.when(F.row_number().over(own) <= EARLY, F.struct("place", "group"))
+    met = met.withColumn("outside", c("own") != c("hubs")).withColumn("early", early) \
+        .withColumn("early", F.array_sort(F.collect_list("early").over(Window.partitionBy("set_id")))["group"]) \
+        .select("group", "set_id", "n", "place", "own", "outside", "early")
+    x, y = met.where("outside").alias("x"), met.alias("y")
+    first = F.get(F.array_intersect("x.early", "y.early"), 0)
+    across = x.join(y, (c("x.group") == c("y.group")) & (c("x.own") != c("y.own")) & (~c("y.outside") | (c("x.set_id") < c("y.set_id")))
+                    & _can_match(c("x.n"), c("x.place"), c("y.n"), c("y.place"), percent)
+                    & (F.coalesce(first, "x.group") == c("x.group"))).select(*ordered("x.set_id", "y.set_id"))
     candidates = _candidates(across, sets, percent)
     if not candidates.isEmpty():
         full, folder = _full_sets(candidates, docs, key, text, size)
