@@ -65,12 +65,11 @@ def similar(texts):
     """Components by comparing all pairs of exact shingle sets."""
     words = [re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]+", lambda m: m.group().lower(), t or "")) for t in texts]
     sets = [{tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} if w else set() for w in words]
+    links = [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets[:i]) if a and b and 100 * len(a & b) >= 75 * len(a | b)]
     found = list(range(len(texts)))
     for _ in texts:
-        for i, a in enumerate(sets):
-            for j, b in enumerate(sets):
-                if a and b and 100 * len(a & b) >= 75 * len(a | b):
-                    found[i] = found[j] = min(found[i], found[j])
+        for i, j in links:
+            found[i] = found[j] = min(found[i], found[j])
     return [(i, len(s), found[i]) for i, s in enumerate(sets)]
 
 
@@ -89,6 +88,18 @@ def test_jaccard_join_equals_all_pairs(spark):
     assert jaccard_join.similar_documents(docs(spark, [(None,)]).limit(0)).count() == 0
 
 
+def test_jaccard_join_of_texts_that_share_passages(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "EARLY", 2)  # so that some pairs first meet beyond these groups
+    rng = random.Random(7)
+    passages = [" ".join(f"p{rng.randrange(3000)}" for _ in range(30)) for _ in range(9)]
+    texts = [" ".join(rng.sample(passages[f:f + 6], rng.choice([3, 4, 5, 6]))) for f in range(4) for _ in range(35)]
+    texts += [" ".join([*passages[:6], f"x{i}", f"y{i}"]) for i in range(20)] + texts[:9]
+    want = similar(texts)
+    assert 20 < len({c for _, _, c in want}) < len(texts) - 20
+    got = jaccard_join.similar_documents(docs(spark, [(t,) for t in texts])).orderBy("doc_id").collect()
+    assert [tuple(r) for r in got] == want
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(200).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b")).union(spark.createDataFrame([(900, 901), (900, 900)], "a long, b long"))
     got = {r.node: r.label for r in connected_components(links).collect()}
