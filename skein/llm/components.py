@@ -11,15 +11,16 @@ from skein.session import materialize
 def connected_components(links: DataFrame) -> DataFrame:
     """Label every node of ``links (a long, b long)`` with one node of its component: ``node, label``.
 
-    Each round maps a node to the smallest of itself and its neighbours and draws the links between those,
-    until no link is left; node numbers should be hashes, so that rounds grow with the logarithm of the longest
-    path. Nodes without links do not appear. Every round is stored, so a lost executor costs no more than that.
+    Each round maps a node to the first of itself and its neighbours, by hash, and draws the links between those,
+    until no link is left. The order by hash keeps rounds near the logarithm of the longest path. Nodes without
+    links do not appear. Every round is stored, so a lost executor costs no more than that.
     """
     edges, _ = materialize(links.where("a != b").select("a", "b").distinct(), "component-links")
     steps = []
+    ranked = lambda node: F.struct(F.xxhash64(node).alias("rank"), F.col(node).alias("node"))
     while not edges.isEmpty():
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        step, _ = materialize(both.groupBy("a").agg(F.least(F.first("a"), F.min("b")).alias("to")).withColumnRenamed("a", "node"), "component-step")
+        step, _ = materialize(both.groupBy("a").agg(F.min(ranked("b")).alias("to")).select(F.col("a").alias("node"), F.least(ranked("a"), "to")["node"].alias("to")), "component-step")
         steps.append(step)
         edges, _ = materialize(
             edges.join(step.select(F.col("node").alias("a"), F.col("to").alias("x")), "a")
