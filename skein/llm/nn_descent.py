@@ -1,13 +1,15 @@
 """Approximate nearest neighbours by inner product on a neighbour graph built with NN-descent.
 
 The graph starts from neighbours within small random-projection leaves. Rounds of joins then let
-the neighbours of each vector meet and keep what is nearer than they had. Queries search the graph
-greedily, all at once: every hop joins the best vectors found so far with their neighbours, until
-no query finds anything better.
+the neighbours of each vector meet and keep what is nearer than they had, until a round changes
+hardly any edge. Queries search the graph greedily, all at once: every hop joins the best vectors
+found so far with their neighbours, until no query finds anything better.
 """
 
 from __future__ import annotations
 
+import itertools
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -15,15 +17,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skein.llm.exact_topk import matrix, usable
-from skein.session import materialize
+from skein.session import materialize, remove_own
 
 NEIGHBOURS = 40
 MEETING = 20  # neighbours of each kind (near to a vector, and those it is near to) that meet in a round
 LEAF = 1024
 TREES = 8
-ROUNDS = 2
+SETTLED = 0.001  # the graph is done when a round changes no more than this share of its edges
 BEAM = 128
-HOPS = 8
 QUERY_BLOCK = 4096
 
 
@@ -68,27 +69,39 @@ def _leaves(nodes: DataFrame, count: int, width: int, seed: int) -> DataFrame:
     return found.groupBy("node", "other").agg(F.max("score").alias("score"))
 
 
-def _meet(graph: DataFrame, nodes: DataFrame) -> DataFrame:
-    """One round of NN-descent: the neighbours of each vector are compared with each other.
-
-    Returns pairs that beat the last neighbour one of them has, in that direction.
-    """
+def _meetings(graph: DataFrame) -> DataFrame:
+    """Which vectors meet at each vector, ``at, member``: the best it is near to, and the best that are near to it."""
     near = graph.where(F.col("place") <= MEETING).select(F.col("node").alias("at"), F.col("other").alias("member"))
     back = _top(graph.select(F.col("other").alias("at"), F.col("node").alias("member"), "score"), "at", "member", MEETING).select("at", "member")
+    return near.unionByName(back).distinct()
+
+
+def _meet(graph: DataFrame, nodes: DataFrame, meetings: DataFrame, before: DataFrame | None) -> DataFrame:
+    """One round of NN-descent: the vectors that meet are compared with each other.
+
+    Returns pairs that beat the last neighbour one of them has, in that direction. Two vectors that met at the
+    same place in the round ``before`` are not compared again: the last neighbours have only become better since.
+    """
+    if before is None:
+        marked = meetings.withColumn("new", F.lit(True))
+    else:
+        marked = meetings.join(before.withColumn("old", F.lit(True)), ["at", "member"], "left").select("at", "member", F.col("old").isNull().alias("new"))
+        marked = marked.join(marked.where("new").select("at").distinct(), "at", "left_semi")
     worst = graph.groupBy("node").agg(F.min("score").alias("worst"))
-    known = nodes.join(worst, "node", "left").select(F.col("node").alias("member"), F.struct("node", F.coalesce("worst", F.lit(float("-inf"))).alias("worst"), F.col("v").cast("array<float>").alias("v")).alias("m"))
-    lists = near.unionByName(back).distinct().join(known, "member").groupBy("at").agg(F.collect_list("m").alias("m"))  # at most 2 * MEETING
+    known = nodes.join(worst, "node", "left").select(F.col("node").alias("member"), F.coalesce("worst", F.lit(float("-inf"))).alias("worst"), F.col("v").cast("array<float>").alias("v"))
+    lists = marked.join(known, "member").groupBy("at").agg(F.collect_list(F.struct("member", "worst", "v", "new")).alias("m"))  # at most 2 * MEETING
 
     def compare(batches):
         for batch in batches:
             column = batch.column(0)
             ends, items = column.offsets.to_numpy() - column.offsets[0].as_py(), column.flatten()
             ids, worst, rows = items.field(0).to_numpy(), items.field(1).to_numpy(), matrix(items.field(2))
+            new = items.field(3).to_numpy(zero_copy_only=False)
             found = []
             for a, b in zip(ends[:-1], ends[1:], strict=True):
                 scores = rows[a:b] @ rows[a:b].T
                 np.fill_diagonal(scores, -np.inf)
-                i, j = np.nonzero(scores > worst[a:b, None])
+                i, j = np.nonzero((scores > worst[a:b, None]) & (new[a:b, None] | new[a:b]))
                 found.append((ids[a:b][i], ids[a:b][j], scores[i, j]))
             if found:
                 yield pa.record_batch([pa.array(np.concatenate(x)) for x in zip(*found, strict=True)], ["node", "other", "score"])
@@ -96,13 +109,25 @@ def _meet(graph: DataFrame, nodes: DataFrame) -> DataFrame:
     return lists.select("m").mapInArrow(compare, "node long, other long, score double").groupBy("node", "other").agg(F.max("score").alias("score"))
 
 
-def build_graph(nodes: DataFrame, rounds: int = ROUNDS, seed: int = 1) -> DataFrame:
+def build_graph(nodes: DataFrame, seed: int = 1) -> DataFrame:
     """The neighbour graph of ``nodes (node, v)`` with vectors of one length: ``node, other, score, place``."""
-    count, first = nodes.count(), nodes.select(F.size("v")).first()
-    graph, _ = materialize(_top(_leaves(nodes, count, first[0] if first else 1, seed), "node", "other", NEIGHBOURS), "neighbour-graph")
-    for _ in range(rounds if count > LEAF else 0):  # one leaf has compared all pairs
-        both = graph.drop("place").unionByName(_meet(graph, nodes)).groupBy("node", "other").agg(F.max("score").alias("score"))
-        graph, _ = materialize(_top(both, "node", "other", NEIGHBOURS), "neighbour-graph")
+    spark, count, first = nodes.sparkSession, nodes.count(), nodes.select(F.size("v")).first()
+    leaves = _top(_leaves(nodes, count, first[0] if first else 1, seed), "node", "other", NEIGHBOURS)
+    graph, folder = materialize(leaves.withColumn("new", F.lit(True)), "neighbour-graph")
+    before, met = None, None
+    settled = count <= LEAF  # one leaf has compared all pairs
+    while not settled:
+        meetings, meeting = materialize(_meetings(graph), "neighbour-meetings")
+        # An edge that was there stays as it was, though a meeting may score it again.
+        both = graph.select("node", "other", "score", F.lit(False).alias("new")).unionByName(_meet(graph, nodes, meetings, before).withColumn("new", F.lit(True))) \
+            .groupBy("node", "other").agg(F.max("score").alias("score"), F.min("new").alias("new"))
+        graph, following = materialize(_top(both, "node", "other", NEIGHBOURS), "neighbour-graph")
+        for old in filter(None, (folder, met)):
+            remove_own(spark, old)
+        before, met, folder = meetings, meeting, following
+        settled = graph.where("new").count() <= SETTLED * NEIGHBOURS * count
+    if met:
+        remove_own(spark, met)
     return graph
 
 
@@ -120,14 +145,17 @@ def _search(graph: DataFrame, nodes: DataFrame, starts: pd.DataFrame, most: int)
     queries = spark.createDataFrame(pd.DataFrame({"query": ids}))
     edges = graph.select(F.col("node").alias("from"), F.col("other").alias("node"))
     fresh = queries.select("query", F.col("query").alias("from"))
-    beam = None
-    for hop in range(HOPS):
+    beam, folder = None, None
+    for hop in itertools.count():
         met = fresh.join(edges, "from").where("node != query").select("query", "node").distinct()
         if beam is not None:
             met = met.join(beam.select("query", "node"), ["query", "node"], "left_anti")
         met = met.join(nodes, "node").select("query", "node", score("query", "v").alias("score"), F.lit(hop).alias("hop"))
         found = met if beam is None else beam.drop("place").unionByName(met)
-        beam, _ = materialize(_top(found, "query", "node", max(BEAM, most)), "search-beam")
+        beam, following = materialize(_top(found, "query", "node", max(BEAM, most)), "search-beam")
+        if folder:
+            remove_own(spark, folder)
+        folder = following
         fresh = beam.where(F.col("hop") == hop).select("query", F.col("node").alias("from"))
         if fresh.isEmpty():
             break

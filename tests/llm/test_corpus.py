@@ -222,3 +222,28 @@ def test_nearest_finds_most_neighbours(spark, monkeypatch):
     assert len(hits) == len(want) and np.mean(hits) >= 0.9
     assert (got.sort_values(["query_id", "rank"]).groupby("query_id")["score"].diff().dropna() <= 0).all()
     assert nn_descent.nearest(table.limit(0), F.col("vec_id") == 0, 5).count() == 0
+
+
+def test_search_follows_a_long_chain(spark):
+    """Points along an arc whose graph links only direct neighbours: the best point is 14 hops away."""
+    angles = [0.05 * i for i in range(15)]
+    nodes = spark.createDataFrame([(i, [float(np.cos(a)) * (1 + i), float(np.sin(a))]) for i, a in enumerate(angles)], "node long, v array<double>")
+    graph = spark.createDataFrame([(i, j, 0.0, 1) for i in range(15) for j in (i - 1, i + 1) if 0 <= j < 15], "node long, other long, score double, place int")
+    found = nn_descent._search(graph, nodes, nodes.where("node = 0").toPandas(), 3)
+    assert found.orderBy(F.desc("score")).first().node == 14
+
+
+def test_graph_is_built_until_it_settles(spark, monkeypatch):
+    monkeypatch.setattr(nn_descent, "LEAF", 32)  # small leaves, so that most neighbours are found by meetings
+    monkeypatch.setattr(nn_descent, "TREES", 2)
+    monkeypatch.setattr(nn_descent, "NEIGHBOURS", 10)
+    monkeypatch.setattr(nn_descent, "MEETING", 10)
+    points = np.random.default_rng(5).normal(size=(1500, 6))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    nodes = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(points)], "node long, v array<double>").cache()
+    graph = nn_descent.build_graph(nodes).toPandas()
+    scores = points @ points.T
+    np.fill_diagonal(scores, -np.inf)
+    want = np.argsort(-scores, axis=1)[:, :10]
+    hits = [len(set(want[i]) & set(g["other"])) / 10 for i, g in graph.groupby("node")]
+    assert len(hits) == 1500 and np.mean(hits) >= 0.95
