@@ -1,13 +1,15 @@
 """Mix sources to target weights by fitting word budgets exactly.
 
 Documents are counted by exact size per source. A source's target is met by whole copies of
-all its documents plus a remainder; the remainder takes an even share of every size and then
-closes the rest of the budget with a bounded knapsack over the size counts. Only then are
-documents picked, by a seeded hash within their size.
+all its documents plus a remainder; the remainder takes an even share of every range of sizes and
+then closes the rest of the budget, about one document's words, with a bounded knapsack over the size
+counts. Only then are documents picked, by a seeded hash within their size.
 """
 
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -49,11 +51,17 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, most:
         .select("source", "source_size", F.least("limit", F.col("level") * F.col("weight")).alias("target"))
 
 
-def _close(sizes: np.ndarray, free: np.ndarray, budget: int) -> np.ndarray:
+def _even_share(there: np.ndarray, share: float, start: float) -> np.ndarray:
+    """``share`` of the documents of every range of sizes; ``start``, from 0 to 1, moves where the fractions round up."""
+    steps = np.floor(np.concatenate([[0], np.cumsum(there)]) * share + start).astype(np.int64)
+    return np.minimum(np.diff(steps), there)
+
+
+def _close(sizes: np.ndarray, free: np.ndarray, budget: int, rng: np.random.Generator) -> np.ndarray:
     """How many documents of each size to add so that their words come nearest to ``budget`` without passing it.
 
-    Largest sizes first down to ``KNAPSACK_WORDS``, then a bounded knapsack: one bit per reachable sum, and
-    each size offered in powers of two of its count.
+    Largest sizes first down to ``KNAPSACK_WORDS``, then a bounded knapsack: one bit per reachable sum. Sizes are
+    offered in random order, first one document of each, then the others in powers of two, until the budget is met.
     """
     taken = np.zeros(len(sizes), np.int64)
     for i in np.argsort(-sizes):
@@ -61,14 +69,23 @@ def _close(sizes: np.ndarray, free: np.ndarray, budget: int) -> np.ndarray:
             break
         taken[i] = min(free[i], (budget - KNAPSACK_WORDS) // sizes[i])
         budget -= int(taken[i] * sizes[i])
+    left, order = np.minimum(free - taken, budget // sizes), rng.permutation(len(sizes))
+
+    def offers():
+        yield from ((i, 1) for i in order if left[i])
+        for i in order:
+            others, part = int(left[i]) - 1, 1
+            while others > 0:
+                part = min(part, others)
+                yield i, part
+                others, part = others - part, part * 2
+
     mask, reach, steps = (1 << (budget + 1)) - 1, 1, []
-    for i in np.argsort(sizes):
-        left, part = min(int(free[i] - taken[i]), budget // int(sizes[i])), 1
-        while left and not reach >> budget & 1:
-            part = min(part, left)
-            steps.append((i, part, reach))
-            reach |= reach << part * int(sizes[i]) & mask
-            left, part = left - part, part * 2
+    for i, part in offers():
+        if reach >> budget & 1:
+            break
+        steps.append((i, part, reach))
+        reach |= reach << part * int(sizes[i]) & mask
     at = reach.bit_length() - 1
     for i, part, before in reversed(steps):
         if not before >> at & 1:
@@ -77,7 +94,28 @@ def _close(sizes: np.ndarray, free: np.ndarray, budget: int) -> np.ndarray:
     return taken
 
 
-def _plan_source(counts: pd.DataFrame) -> pd.DataFrame:
+def _remainder(sizes: np.ndarray, there: np.ndarray, budget: int, rng: np.random.Generator) -> np.ndarray:
+    """How many documents of each size, smallest first, make up ``budget`` words, with an even share of every range of sizes.
+
+    Where no documents close the budget exactly, more and more of the even share are given back, as long as that helps.
+    """
+    even = _even_share(there, min(1.0, budget / int((sizes * there).sum())), rng.random())
+    best, gap, back = even, None, 0
+    while gap is None or gap and back < 2 * even.sum():
+        kept = _even_share(even, max(0.0, 1 - back / max(1, even.sum())), rng.random())
+        while (over := int((kept * sizes).sum()) - budget) > 0:
+            there_now = np.flatnonzero(kept)
+            enough = there_now[sizes[there_now] >= over]
+            kept[enough[0] if len(enough) else there_now[-1]] -= 1
+        extra = kept + _close(sizes, there - kept, budget - int((kept * sizes).sum()), rng)
+        left = budget - int((extra * sizes).sum())
+        if gap is None or left < gap:
+            best, gap = extra, left
+        back = max(1, 2 * back)
+    return best
+
+
+def _plan_source(counts: pd.DataFrame, seed: int) -> pd.DataFrame:
     """Per size of one source: whole copies of every document, and how many documents get one more."""
     counts = counts.sort_values("size").reset_index(drop=True)
     sizes, there = counts["size"].to_numpy(np.int64), counts["n"].to_numpy(np.int64)
@@ -87,8 +125,8 @@ def _plan_source(counts: pd.DataFrame) -> pd.DataFrame:
     budget = round(target - whole * total) if total and whole < MOST_COPIES else 0
     if budget > 0:
         some = sizes > 0
-        extra[some] = there[some] * min(1.0, budget / total)
-        extra[some] += _close(sizes[some], there[some] - extra[some], budget - int((extra * sizes).sum()))
+        rng = np.random.default_rng([abs(seed), zlib.crc32(str(counts["source"].iloc[0]).encode())])
+        extra[some] = _remainder(sizes[some], there[some], budget, rng)
     return counts.assign(whole=whole, extra=extra)
 
 
@@ -106,7 +144,7 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", source
     counts = counts.alias("c").join(totals.alias("t"), F.col("c.source").eqNullSafe(F.col("t.source"))) \
         .select("c.source", "size", "n", "source_size", "target")
     plan = counts.groupBy("source").applyInPandas(
-        _plan_source, "source string, size long, n long, source_size long, target double, whole int, extra long")
+        lambda group: _plan_source(group, seed), "source string, size long, n long, source_size long, target double, whole int, extra long")
 
     # Large size classes are ranked in groups, so that copies of one document never meet in one task:
     # documents fall into groups by hash, and whole groups are taken until one has to be cut.

@@ -118,6 +118,19 @@ def test_mix_meets_targets(spark):
     assert mixing.mix_sources(docs(spark, rows[:1]).limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("count", [500, 5000])
+def test_mix_keeps_the_share_of_every_length(count):
+    rng = np.random.default_rng(3)
+    sizes, there = np.unique(rng.lognormal(5.5, 0.9, count).astype(int) + 20, return_counts=True)
+    total = int((sizes * there).sum())
+    plans = [mixing._plan_source(pd.DataFrame({"source": "a", "size": sizes, "n": there, "target": 0.36 * total}), seed) for seed in (1, 2)]
+    for plan in plans:
+        assert (plan["extra"] <= plan["n"]).all() and abs((plan["extra"] * plan["size"]).sum() - 0.36 * total) <= 1
+        fifths = plan.groupby(np.minimum(4, (plan["n"].cumsum() - 1) * 5 // count))[["extra", "n"]].sum()
+        assert (fifths["extra"] / fifths["n"]).between(0.26, 0.46).all()
+    assert (plans[0]["extra"] != plans[1]["extra"]).any()  # the seed decides
+
+
 def test_targets_stop_at_three_times_the_source(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 1000), ("c", 1000), ("d", 0)], "source string, source_size long")
     got = {r.source: r.target for r in mixing.source_targets(sizes).collect()}
