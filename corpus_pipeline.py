@@ -27,8 +27,11 @@ def drop_poor_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep documents whose language is recognised."""
-    found = language_id.predict(docs, language_id.fit(docs), into="_language", score="_sure")
+    """Keep documents whose language is recognised; all of them where no document has a language label to learn from."""
+    model = language_id.fit(docs)
+    if not model.languages:
+        return docs
+    found = language_id.predict(docs, model, into="_language", score="_sure")
     return found.where((F.col("_language") != language_id.UNDETERMINED) & (F.col("_sure") >= LEAST_LANGUAGE_SCORE)).select(docs.columns)
 
 

@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from skein.llm import jaccard_join, language_id, mixing, nn_descent, packing, quality, sharding, toxicity, warc
 from skein.llm.components import connected_components
 from skein.llm.exact_topk import exact_top_k
@@ -38,6 +39,11 @@ def test_language_id(spark):
     assert {r.lang_pred for r in language_id.predict(rows, language_id.fit(rows.limit(0))).collect()} == {"und"}
 
 
+def test_documents_stay_when_no_language_is_labelled(spark):
+    rows = docs(spark, [(prose(i),) for i in range(5)] + [(None,)])
+    assert corpus_pipeline.drop_unknown_language(spark, rows, "").count() == 6
+
+
 def test_quality_and_empty_inputs(spark):
     rows = docs(spark, [(prose(i),) if i % 2 else (" ".join(["$$$ BUY!!"] * (5 + i)),) for i in range(80)] + [(None,), ("",)])
     measured = quality.with_statistics(rows)
