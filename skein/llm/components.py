@@ -34,3 +34,18 @@ def connected_components(links: DataFrame) -> DataFrame:
         labels = step.join(labels.select(F.col("node").alias("to"), "label"), "to", "left") \
             .select("node", F.coalesce("label", "to").alias("label"))
     return materialize(labels, "components")[0]
+
+
+FREQUENT = 1000  # values held by more than one row in so many are frequent; there are fewer of them than this
+
+
+def attach(rows: DataFrame, facts: DataFrame, on: str, count: str) -> DataFrame:
+    """Left join of stored ``rows`` with ``facts``, one per value of ``on``, where few values may hold most rows.
+
+    ``count`` says in ``facts`` how many rows have the value; it is dropped. Frequent values are broadcast, so that their rows stay
+    where they are; the others are joined by shuffling.
+    """
+    total = facts.agg(F.sum(count)).first()[0] or 0
+    often = F.broadcast(facts.where(F.col(count) * FREQUENT > total).drop(count))
+    rest = facts.where(F.col(count) * FREQUENT <= total).drop(count)
+    return rows.join(often, on).unionByName(rows.join(often.select(on), on, "left_anti").join(rest, on, "left"))
