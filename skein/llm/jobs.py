@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skein.llm import exact_topk, jaccard_join, language_id, mixing, nn_descent, packing, quality, sharding, toxicity, warc
+from skein.llm import exact_topk, hard_negatives, infilling, jaccard_join, language_id, mixing, nn_descent, packing, quality, sharding, simhash, toxicity, warc
 from skein.llm.sampling import bounded_sample
 from skein.session import materialize
 from skein.sources.tables import table
@@ -101,3 +101,21 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty nearest neighbours found for every twentieth vector."""
     return nn_descent.nearest(table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, 20)
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of every document under SimHash fingerprints of three-word shingles, at most two bits apart."""
+    return simhash.near_copies(table(spark, data_dir, "documents"))
+
+
+def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document is rearranged for fill-in-the-middle training, with digests of the output and of the text restored from it."""
+    found = infilling.digests(infilling.fill_in_middle(table(spark, data_dir, "documents")))
+    return found.select(F.col("key").alias("doc_id"), "n", "form", "prefix_chars", "middle_chars", "output_sha256", "restored_sha256")
+
+
+def mined_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth vector. Every seventh vector counts under the next of the ten labels, as a wrongly labelled one would."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = table(spark, data_dir, "embeddings").withColumn("label", label)
+    return hard_negatives.hard_negatives(vectors, F.col("vec_id") % 100 == 0)
