@@ -402,3 +402,17 @@ def replayed_records(log: DataFrame, commits: DataFrame) -> DataFrame:
     return (recs.join(regressions, PARTITION_ID)
             .where((F.col("offset") >= F.col("committed_offset")) & (F.col("offset") < F.col("previous_offset")))
             .select("group_id", *PARTITION_ID, "commit_ts", "offset", as_text("key").alias("key")))
+
+
+def latest_by_key(log: DataFrame) -> DataFrame:
+    """Current values: per partition and key the record with the largest offset, unless that deletes the key (null value).
+
+    Keys are exact bytes; records without a key are left out. Offsets are compared first, without values, so a key with very many
+    records costs one number per task. Only the winners then fetch their value from the log.
+    """
+    keyed = log.where(F.col("key").isNotNull())
+    winners = keyed.select(*RECORD_ID, "key").distinct().groupBy(*PARTITION_ID, "key").agg(
+        F.max("offset").alias("offset"), F.count(F.lit(1)).alias("n_records"))
+    values = keyed.where(F.col("value").isNotNull()).select(*RECORD_ID, "timestamp", "value")
+    current = values.join(broadcast_if_small(winners), RECORD_ID).dropDuplicates(RECORD_ID)
+    return current.select(*PARTITION_ID, "key", "offset", "timestamp", "value", "n_records")

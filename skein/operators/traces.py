@@ -89,15 +89,16 @@ def _bucketed_gaps(spans: DataFrame, time: str, idle_us: int, bucket_us: int) ->
     return rows, per_bucket
 
 
-def bucketed_fragments(spans: DataFrame, idle_us: int = TRACE_IDLE_US, time: str = "arrival_ts",
-                       with_ids: bool = True, bucket_us: int = SESSION_BUCKET_US) -> DataFrame:
-    """``fragments`` for tables, robust to a trace holding a large share of all spans.
-
-    Rows are sessionised inside (trace, time bucket) with a window; a bucket's
-    first local fragment joins the previous bucket's last fragment when the gap
-    between them is at most ``idle_us``. Which fragment that is follows from a
-    running maximum over the small per-bucket table, so chains across many
-    buckets resolve without another pass over the rows.
+def arrival_fragments(spans: DataFrame, idle_us: int = TRACE_IDLE_US, time: str = "arrival_ts",
+                      bucket_us: int = SESSION_BUCKET_US) -> DataFrame:
+    """Add to every row the ``fragment`` of its trace that it arrived in; a wait of more than ``idle_us`` starts a new one.
+
+    Robust to a trace holding a large share of all spans: rows are numbered inside
+    (trace, time bucket) with a window; a bucket's first local fragment joins the
+    previous bucket's last fragment when the gap between them is at most
+    ``idle_us``. Which fragment that is follows from a running maximum over the
+    small per-bucket table, so chains across many buckets resolve without another
+    pass over the rows.
     """
     rows, per_bucket = _bucketed_gaps(spans, time, idle_us, bucket_us)
     by_bucket = Window.partitionBy("trace_id").orderBy("_b")
@@ -111,10 +112,16 @@ def bucketed_fragments(spans: DataFrame, idle_us: int = TRACE_IDLE_US, time: str
     joined = rows.join(per_bucket, ["trace_id", "_b"])
     inherit = (F.col("_lf") == 1) & F.col("cont")
     fid = F.when(inherit, F.col("_prev_last")).otherwise(F.struct(F.col("_b"), F.col("_lf").alias("_n")))
+    return joined.withColumn("fragment", fid).drop("_b", "_gap", "_lf", "cont", "_prev_last")
+
+
+def bucketed_fragments(spans: DataFrame, idle_us: int = TRACE_IDLE_US, time: str = "arrival_ts",
+                       with_ids: bool = True, bucket_us: int = SESSION_BUCKET_US) -> DataFrame:
+    """``fragments`` for tables, robust to a trace holding a large share of all spans (see ``arrival_fragments``)."""
     aggs = [F.min("_t").alias("_open"), F.max("_t").alias("_close"), F.count(F.lit(1)).alias("n_spans")]
     if with_ids:
         aggs.append(F.array_sort(F.collect_list("span_id")).alias("span_ids"))
-    out = joined.withColumn("_fid", fid).groupBy("trace_id", "_fid").agg(*aggs)
+    out = arrival_fragments(spans, idle_us, time, bucket_us).groupBy("trace_id", "fragment").agg(*aggs)
     return out.select("trace_id", F.timestamp_micros("_open").alias("opened"),
                       F.timestamp_micros(F.col("_close") + F.lit(idle_us)).alias("closed"), "n_spans",
                       *(["span_ids"] if with_ids else []))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from skein.functions.codec import as_bytes, as_text, is_valid_text
 from skein.functions.text import consumed_line
 from skein.operators import records as ops
+from skein.operators import traced_jobs
 from skein.operators.tracing import extract_context, receive_spans, send_spans, trace_receives, trace_sends
 from skein.operators.traces import record_span_links as link_records
 from skein.operators.traces import span_attribute_checks as check_span_attributes
@@ -56,22 +57,8 @@ def uppercase_records(spark: SparkSession, data_dir: str, strict: bool = False)
 
 def traced_relay(log: DataFrame, service: str = RELAY_SERVICE, group: str = RELAY_GROUP,
                  propagate: bool = False) -> DataFrame:
-    """Relay with a receive span per consumed record and a send span per republished record.
-
-    Without ``propagate`` the republished record starts a fresh trace, as a job
-    that copies no headers does; with it, the send continues the received trace
-    as a child of the receive span.
-    """
-    recs = records(log, [INPUT_TOPIC], ["timestamp", "key", "value", "headers"])
-    received = trace_receives(recs, service, group)
-    decoded = received.withColumns({"key": as_text("key"), "value": as_text("value")})
-    lined = ops.consumed_lines(decoded, "value", form="relay")
-    upper = ops.uppercase(lined.withColumnRenamed("topic", "source_topic"))
-    ident = [F.col("source_topic"), F.col("partition"), F.col("offset")]
-    if propagate:
-        return trace_sends(upper, service, ident, headers=None, trace_id=F.col("trace_id"),
-                           parent_span_id=F.col("span_id"))
-    return trace_sends(upper, service, ident, headers=None)
+    """The traced relay over a stored log (see ``operators.traced_jobs.relay``)."""
+    return traced_jobs.relay(records(log, [INPUT_TOPIC], ["timestamp", "key", "value", "headers"]), service, group, propagate)
 
 
 def traced_uppercase_relay(spark: SparkSession, data_dir: str, service: str = RELAY_SERVICE,
@@ -279,7 +266,8 @@ TRACEPARENT_EXTRACT_SQL = f"""
 SELECT topic, "partition", "offset", n_traceparent, status,
        CASE WHEN status = 'valid' THEN substr(tp, 4, 32) END AS trace_id,
        CASE WHEN status = 'valid' THEN substr(tp, 37, 16) END AS parent_span_id
-FROM (SELECT *, CASE WHEN tp IS NULL THEN 'none'
+FROM (SELECT *, CASE WHEN n_traceparent = 0 THEN 'none'
+                     WHEN tp IS NULL THEN 'malformed'
                      WHEN regexp_full_match(tp, '{_TP_FORM}')
                           AND (substr(tp, 4, 32) = repeat('0', 32) OR substr(tp, 37, 16) = repeat('0', 16))
                           THEN 'zero'

@@ -18,6 +18,7 @@ from skein.functions.clock import record_clock, wall_clock
 from skein.functions.codec import as_text
 from skein.functions.text import sent_line
 from skein.operators import records as ops
+from skein.operators import traced_jobs
 from skein.operators.publishing import publish_readings
 from skein.operators.tracing import receive_spans, send_spans, trace_receives, trace_sends
 from skein.plans import sql_text as q
@@ -221,14 +222,8 @@ def readings_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def traced_merge(log: DataFrame, service: str = MERGE_SERVICE, group: str = MERGE_GROUP) -> DataFrame:
-    """The sensor merge with a receive span per input record and a send span per output record."""
-    recs = records(log, SENSOR_TOPICS, ["value", "timestamp", "headers"])
-    received = trace_receives(recs, service, group)
-    tagged = ops.tag_sensor_topics(received.withColumn("value", as_text("value")), record_clock("timestamp"))
-    # The output record goes to output-topic and starts a trace of its own.
-    outgoing = tagged.withColumn("out_topic", F.lit(OUTPUT_TOPIC))
-    return trace_sends(outgoing, service, record_id=[F.col("topic"), F.col("partition"), F.col("offset")],
-                       topic="out_topic", headers=None)
+    """The traced merge over a stored log (see ``operators.traced_jobs.merge``)."""
+    return traced_jobs.merge(records(log, SENSOR_TOPICS, ["value", "timestamp", "headers"]), service, group)
 
 
 def traced_sensor_merge(spark: SparkSession, data_dir: str, service: str = MERGE_SERVICE,

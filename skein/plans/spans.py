@@ -193,10 +193,10 @@ def distinct_traces_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB, tables as views under their names).
-_FIRSTS = """(SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY trace_id, span_id
+FIRST_ARRIVALS_SQL = """(SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY trace_id, span_id
                                                          ORDER BY arrival_ts) AS rn FROM span_records) WHERE rn = 1)"""
 
-_FRAGMENT_ROWS = """
+FRAGMENT_ROWS_SQL = """
 SELECT *, sum(is_new) OVER (PARTITION BY trace_id ORDER BY arrival_ts) AS fragment
 FROM (SELECT *, CASE WHEN arrival_ts - lag(arrival_ts) OVER (PARTITION BY trace_id ORDER BY arrival_ts)
                           > INTERVAL 10 SECOND THEN 1 ELSE 0 END AS is_new FROM span_records)
@@ -205,7 +205,7 @@ FROM (SELECT *, CASE WHEN arrival_ts - lag(arrival_ts) OVER (PARTITION BY trace_
 TRACE_ASSEMBLY_SQL = f"""
 SELECT trace_id, min(arrival_ts) AS opened, max(arrival_ts) + INTERVAL 10 SECOND AS closed,
        count(*) AS n_spans, list_sort(list(span_id)) AS span_ids
-FROM ({_FRAGMENT_ROWS}) GROUP BY trace_id, fragment
+FROM ({FRAGMENT_ROWS_SQL}) GROUP BY trace_id, fragment
 """
 
 SPLIT_TRACES_SQL = """
@@ -216,7 +216,7 @@ GROUP BY trace_id HAVING count_if(gap > 10000000) >= 1
 """
 
 _ORPHANS = f"""
-SELECT s.* FROM (SELECT * REPLACE (nullif(parent_span_id, '') AS parent_span_id) FROM {_FIRSTS}) s
+SELECT s.* FROM (SELECT * REPLACE (nullif(parent_span_id, '') AS parent_span_id) FROM {FIRST_ARRIVALS_SQL}) s
 WHERE s.parent_span_id IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM span_records p WHERE p.trace_id = s.trace_id AND p.span_id = s.parent_span_id)
 """
@@ -227,7 +227,7 @@ TRACE_SUMMARY_SQL = f"""
 WITH f AS (SELECT trace_id, count(*) AS n_spans, min(start_us) AS start_us, max(end_us) AS end_us,
                   list_sort(list(DISTINCT service_name) FILTER (WHERE service_name IS NOT NULL)) AS services,
                   bool_or(parent_span_id IS NULL OR parent_span_id = '') AS has_root
-           FROM {_FIRSTS} GROUP BY trace_id),
+           FROM {FIRST_ARRIVALS_SQL} GROUP BY trace_id),
      a AS (SELECT trace_id, min(arrival_ts) AS first_arrival, max(arrival_ts) AS last_arrival
            FROM span_records GROUP BY trace_id),
      o AS (SELECT trace_id, count(*) AS n_orphans FROM ({_ORPHANS}) GROUP BY trace_id)
@@ -239,7 +239,7 @@ FROM f JOIN a USING (trace_id) LEFT JOIN o USING (trace_id)
 TRACE_LOOKUP_SQL = f"""
 SELECT span_id, nullif(parent_span_id, '') AS parent_span_id, name, kind, service_name, start_us,
        end_us - start_us AS duration_us, arrival_ts
-FROM {_FIRSTS} WHERE trace_id = (SELECT min(trace_id) FROM span_records)
+FROM {FIRST_ARRIVALS_SQL} WHERE trace_id = (SELECT min(trace_id) FROM span_records)
 ORDER BY start_us, span_id
 """
 
@@ -266,7 +266,7 @@ ORDER BY duration_us DESC, trace_id ASC
 """
 
 PUBLISH_TO_CONSUME_LATENCY_SQL = f"""
-WITH f AS (SELECT * REPLACE (nullif(parent_span_id, '') AS parent_span_id) FROM {_FIRSTS})
+WITH f AS (SELECT * REPLACE (nullif(parent_span_id, '') AS parent_span_id) FROM {FIRST_ARRIVALS_SQL})
 SELECT c.trace_id, c.span_id, regexp_replace(c.name, ' process$', '') AS topic,
        p.service_name AS producer_service, c.service_name AS consumer_service, c.start_us - p.start_us AS latency_us
 FROM f c JOIN f p ON c.trace_id = p.trace_id AND c.parent_span_id = p.span_id
@@ -326,7 +326,7 @@ FROM f GROUP BY trace_id, fragment
 """
 
 SPAN_QUALITY_SQL = f"""
-WITH f AS (SELECT * REPLACE (nullif(parent_span_id, '') AS parent_span_id) FROM {_FIRSTS}),
+WITH f AS (SELECT * REPLACE (nullif(parent_span_id, '') AS parent_span_id) FROM {FIRST_ARRIVALS_SQL}),
      r AS (SELECT service_name, count(*) AS n_rows FROM span_records GROUP BY ALL),
      s AS (SELECT service_name, count(*) AS n_spans, count(*) FILTER (WHERE end_us < start_us) AS negative_duration,
                   count(*) FILTER (WHERE parent_span_id IS NULL) AS roots FROM f GROUP BY ALL),
@@ -338,7 +338,7 @@ LEFT JOIN o ON r.service_name IS NOT DISTINCT FROM o.service_name
 """
 
 SPAN_DEPTH_SQL = f"""
-WITH RECURSIVE f AS (SELECT trace_id, span_id, nullif(parent_span_id, '') AS parent FROM {_FIRSTS}),
+WITH RECURSIVE f AS (SELECT trace_id, span_id, nullif(parent_span_id, '') AS parent FROM {FIRST_ARRIVALS_SQL}),
      walk(trace_id, span_id, cur, hops, path) AS (
        SELECT trace_id, span_id, span_id, 0, [span_id] FROM f
        UNION ALL
@@ -356,7 +356,7 @@ LEFT JOIN f p ON p.trace_id = t.trace_id AND p.span_id = t.parent
 """
 
 TRACE_CRITICAL_PATH_SQL = f"""
-WITH RECURSIVE f AS (SELECT trace_id, span_id, nullif(parent_span_id, '') AS parent, start_us, end_us FROM {_FIRSTS}),
+WITH RECURSIVE f AS (SELECT trace_id, span_id, nullif(parent_span_id, '') AS parent, start_us, end_us FROM {FIRST_ARRIVALS_SQL}),
      leaf AS (SELECT trace_id, arg_min(span_id, (-end_us, span_id)) AS last_span_id, max(end_us) AS last_end_us
               FROM f GROUP BY trace_id),
      walk(trace_id, cur, path, stop) AS (
@@ -374,7 +374,7 @@ FROM top t JOIN leaf l USING (trace_id) JOIN f c ON c.trace_id = t.trace_id AND
 
 TRACE_HOP_LATENCIES_SQL = f"""
 WITH p AS ({TRACE_CRITICAL_PATH_SQL}),
-     f AS (SELECT trace_id, span_id, start_us, service_name FROM {_FIRSTS}),
+     f AS (SELECT trace_id, span_id, start_us, service_name FROM {FIRST_ARRIVALS_SQL}),
      h AS (SELECT trace_id, unnest(path) AS span_id, generate_subscripts(path, 1) - 1 AS pos FROM p),
      t AS (SELECT h.trace_id, h.pos, h.span_id, f.start_us, f.service_name,
                   lag(h.span_id) OVER (PARTITION BY h.trace_id ORDER BY h.pos) AS parent_span_id,

@@ -96,6 +96,11 @@ def dedupe_topic_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return back.select("key", "value", "topic", "partition", "offset", "timestamp", "timestampType", "headers")
 
 
+def latest_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log as a table of current values: the latest record of every key that is not deleted."""
+    return ops.latest_by_key(load(spark, data_dir, TOPIC_RECORDS))
+
+
 # Reference SQL (DuckDB, tables as views under their names).
 _POSITIONS = """
 SELECT group_id, topic, "partition", max_by(committed_offset, (commit_ts, committed_offset)) AS position,
@@ -232,3 +237,11 @@ FROM {q.distinct_records('topic, "partition", "offset", key')} r
 JOIN g ON g.topic = r.topic AND g."partition" = r."partition"
 WHERE r."offset" >= g.committed_offset AND r."offset" < g.previous_offset
 """
+
+LATEST_BY_KEY_SQL = f"""
+SELECT topic, "partition", key, "offset", timestamp, value, n_records
+FROM (SELECT *, row_number() OVER w AS rn, count(*) OVER (PARTITION BY topic, "partition", key) AS n_records
+      FROM {q.distinct_records('*', 'key IS NOT NULL')}
+      WINDOW w AS (PARTITION BY topic, "partition", key ORDER BY "offset" DESC))
+WHERE rn = 1 AND value IS NOT NULL
+"""

@@ -19,11 +19,11 @@ from skein.functions.codec import as_text
 from skein.functions.text import consumed_line
 from skein.operators import otlp
 from skein.operators import records as ops
-from skein.operators import traces
-from skein.operators.tracing import send_spans
+from skein.operators import traced_jobs, traces
 from skein.operators.publishing import publish_readings
-from skein.sources.topics import INPUT_TOPIC, OUTPUT_TOPIC, RECORD_ID, SENSOR_TOPICS
-from skein.streaming.sinks import multi_sink, read_output
+from skein.operators.tracing import receive_spans, send_spans
+from skein.sources.topics import INPUT_TOPIC, MERGE_GROUP, OUTPUT_TOPIC, RECORD_ID, RELAY_GROUP, SENSOR_TOPICS
+from skein.streaming.sinks import clocked_sink, multi_sink, read_output
 
 
 def _trigger(writer, available_now: bool, interval: str | None):
@@ -41,18 +41,17 @@ def merged_sensor_stream(log_stream: DataFrame, dedupe: bool = True, clock: Colu
     No watermark and no event-time state, so no record is ever late. With
     ``dedupe`` the stream drops stored copies of a record (state keyed by
     record identity); a broker-fed stream has no copies and needs none. ``clock``
-    stamps the lines, by default with each record's own time. ``keyed`` first
-    builds keyed records, whose key the sink's projection then drops.
+    stamps the lines, by default with each record's own time. ``keyed`` gives each
+    record its sensor's key (``pressure-key``, ``temperature-key``).
     """
     recs = log_stream.where(F.col("topic").isin(SENSOR_TOPICS)).select(*RECORD_ID, "value", "timestamp")
     if dedupe:
         recs = recs.dropDuplicates(RECORD_ID)
     tagged = ops.tag_sensor_topics(recs.withColumn("value", as_text("value")),
                                    record_clock("timestamp") if clock is None else clock)
-    if keyed:
-        tagged = tagged.withColumn("key", ops.sensor_record_key("topic"))
+    key = F.encode(ops.sensor_record_key("topic"), "UTF-8") if keyed else F.lit(None).cast("binary")
     return tagged.select(
-        F.lit(OUTPUT_TOPIC).alias("topic"), F.lit(None).cast("binary").alias("key"),
+        F.lit(OUTPUT_TOPIC).alias("topic"), key.alias("key"),
         F.encode("value", "UTF-8").alias("value"), F.col("topic").alias("source_topic"),
         F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"))
 
@@ -62,9 +61,10 @@ def start_sensor_merge(log_stream: DataFrame, sink: str, checkpoint: str, availa
                        dedupe: bool = True, clock: Column | None = None, keyed: bool = False) -> StreamingQuery:
     """Run the sensor merge into a Parquet topic folder, append-only, exactly once per checkpoint.
 
-    ``dedupe=False`` suits a broker-fed stream, which holds no stored copies.
+    ``dedupe=False`` suits a broker-fed stream, which holds no stored copies. The
+    sink writes values only: of ``keyed`` records it drops the key.
     """
-    merged = merged_sensor_stream(log_stream, dedupe, clock, keyed)
+    merged = merged_sensor_stream(log_stream, dedupe, clock, keyed).withColumn("key", F.lit(None).cast("binary"))
     writer = (merged.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).queryName(query_name))
     return _trigger(writer, available_now, interval).start(sink)
@@ -109,6 +109,48 @@ def start_uppercase_relay(log_stream: DataFrame, root: str, checkpoint: str,
     return _trigger(writer, available_now, None).start()
 
 
+def _traced_outputs(*source: str) -> dict:
+    """What traced jobs write of each micro-batch: ``records`` with one header each, and ``spans`` of both kinds."""
+    return {
+        "records": (lambda b: b.select(*source, F.lit(OUTPUT_TOPIC).alias("topic"), F.encode("out_key", "UTF-8").alias("key"), F.encode("value", "UTF-8").alias("value"),
+                                       F.col("out_headers").alias("headers")), "parquet"),
+        "spans": (lambda b: receive_spans(b, F.timestamp_micros("start_us")).unionByName(send_spans(b, F.timestamp_micros("start_us"))), "parquet"),
+    }
+
+
+def start_traced_sensor_merge(log_stream: DataFrame, root: str, checkpoint: str, service: str = "sensor-merge",
+                              group: str = MERGE_GROUP, available_now: bool = True, interval: str | None = None) -> StreamingQuery:
+    """The sensor merge as deployed: lines stamped with the wall clock, and a span for every receive and send.
+
+    Outputs ``records``, ``spans`` and ``merged`` (which record gave which line, and the traces of both spans).
+    A micro-batch has one clock time, which is stored before anything else is written.
+    """
+    recs = (log_stream.where(F.col("topic").isin(SENSOR_TOPICS)).select(*RECORD_ID, "value", "timestamp", "headers")
+            .dropDuplicates(RECORD_ID))
+    prepare = lambda batch, now: traced_jobs.merge(batch, service, group, now).withColumn("out_key", F.lit(None).cast("string"))
+    sink = clocked_sink(root, checkpoint, prepare, _traced_outputs() | {
+        "merged": (lambda b: b.select(*RECORD_ID, F.regexp_extract("value", r"(?s)^(.*)\|[0-9]+\z", 1).alias("tagged"),
+                                      (F.col("start_us") / 1000).cast("bigint").alias("clock_ms"), F.col("trace_id").alias("receive_trace_id"),
+                                      F.col("parent_span_id").alias("receive_parent_span_id"), "send_trace_id", "value"), "parquet")})
+    return _trigger(recs.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint), available_now, interval).start()
+
+
+def start_traced_uppercase_relay(log_stream: DataFrame, root: str, checkpoint: str, service: str = "uppercase-relay",
+                                 group: str = RELAY_GROUP, available_now: bool = True, interval: str | None = None) -> StreamingQuery:
+    """The upper-case relay as deployed, with a span for every receive and send.
+
+    Outputs ``records``, ``spans``, ``lines`` (text) and ``relayed`` (which record was sent as what, and its traces).
+    """
+    recs = (log_stream.where(F.col("topic") == INPUT_TOPIC).select(*RECORD_ID, "key", "value", "timestamp", "headers")
+            .dropDuplicates(RECORD_ID))
+    prepare = lambda batch, now: traced_jobs.relay(batch, service, group, now=now).withColumn("out_key", F.col("key"))
+    sink = clocked_sink(root, checkpoint, prepare, _traced_outputs() | {
+        "lines": (lambda b: b.select("line"), "text"),
+        "relayed": (lambda b: b.select("partition", "offset", "key", "value", F.col("trace_id").alias("receive_trace_id"),
+                                       F.col("parent_span_id").alias("receive_parent_span_id"), F.col("traceparent").alias("out_traceparent")), "parquet")})
+    return _trigger(recs.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint), available_now, interval).start()
+
+
 def start_topic_printer(log_stream: DataFrame, root: str, checkpoint: str, topic: str = INPUT_TOPIC,
                         available_now: bool = True) -> StreamingQuery:
     """Print ``Consumed: <value>`` per record of a topic; outputs ``lines`` (text) and ``printed``."""

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from skein.plans import relay, sensor, spans, topic_log
+from skein.plans import delivery, readings, relay, sensor, spans, topic_log
 from tests.reference import bag, sql_rows
 
 CASES = [
@@ -56,6 +56,15 @@ CASES = [
     (topic_log.commit_lag_history, topic_log.COMMIT_LAG_HISTORY_SQL),
     (topic_log.replayed_records, topic_log.REPLAYED_RECORDS_SQL),
     (topic_log.payload_profile, topic_log.PAYLOAD_PROFILE_SQL),
+    (topic_log.latest_by_key, topic_log.LATEST_BY_KEY_SQL),
+    (readings.sensor_pairs, readings.SENSOR_PAIRS_SQL),
+    (readings.sensor_hourly_stats, readings.SENSOR_HOURLY_STATS_SQL),
+    (readings.sensor_outages, readings.SENSOR_OUTAGES_SQL),
+    (delivery.message_delivery_audit, delivery.MESSAGE_DELIVERY_AUDIT_SQL),
+    (delivery.trace_gaps_by_service, delivery.TRACE_GAPS_BY_SERVICE_SQL),
+    (delivery.message_routes, delivery.MESSAGE_ROUTES_SQL),
+    (delivery.span_duration_metrics, delivery.SPAN_DURATION_METRICS_SQL),
+    (delivery.trace_tail_sampling, delivery.TRACE_TAIL_SAMPLING_SQL),
     (spans.span_quality, spans.SPAN_QUALITY_SQL),
     (spans.span_depth, spans.SPAN_DEPTH_SQL),
     (spans.trace_critical_path, spans.TRACE_CRITICAL_PATH_SQL),
