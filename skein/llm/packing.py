@@ -9,6 +9,7 @@ incumbent, which best-fit packing supplies.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -21,11 +22,23 @@ from pyspark.sql import functions as F
 SEQUENCE_TOKENS = 4096
 END_ID = 1
 GROUP_PIECES = 50_000
-CACHED_WORDS = 400_000  # per worker
+CACHED_WORDS = 1_500_000  # per worker, about 250 MB
 SEARCH_STEPS = 60_000  # steps of the search per group; after them the incumbent stands
 TRIES = 4  # fillings tried beside one opening piece
 
 
+#: A word that ends in an ASCII or Latin-1 letter or a digit, and ASCII punctuation: tokens never span that border.
+PUNCTUATED = re.compile(rb"(.*(?:[0-9A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf]))([!-/:-@\[-`{-~]+)\Z", re.DOTALL)
+
+
+def _folded(text: bytes) -> bytes:
+    """A text in ASCII lower case, as the vocabulary has it, so that fewer distinct words are encoded.
+
+    Texts with markup of special tokens or with combining marks stay as they are: there, case can change the ids.
+    """
+    return text if b"<|" in text or b"\xcc" in text or b"\xcd" in text else text.lower()
+
+
 class WordTokenizer:
     """Token ids of texts, word by word: no token of this vocabulary spans white space, so each word is encoded once."""
 
@@ -38,17 +51,19 @@ class WordTokenizer:
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers, the end id last."""
-        split = [text.split() for text in texts]
-        new = list(set().union(*split).difference(self.known))
-        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        ids = dict(zip(new, (np.array(e.ids, "<u4").tobytes() for e in encoded), strict=True))
-        if len(self.known) + len(ids) <= CACHED_WORDS:
-            self.known.update(ids)
-            ids = {}
+        split = [_folded(text).split() for text in texts]
+        words = set().union(*split)
+        if len(self.known) > CACHED_WORDS:
+            self.known = {}  # frequent words are soon back
+        new = words.difference(self.known)
+        # "house," is "house" and ","; most words with punctuation need no encoding of their own.
+        parted = {w: found.groups() for w in new if b"<|" not in w and (found := PUNCTUATED.match(w))}
+        whole = list(new.difference(parted).union(*parted.values()).difference(self.known))
+        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in whole], add_special_tokens=False)
+        self.known.update(zip(whole, (np.array(e.ids, "<u4").tobytes() for e in encoded), strict=True))
+        self.known.update({w: self.known[word] + self.known[marks] for w, (word, marks) in parted.items()})
         end = np.array([END_ID], "<u4").tobytes()
-        known = self.known
-        look = known.__getitem__ if not ids else lambda w: known.get(w) if w in known else ids[w]
-        return [b"".join(map(look, words)) + end for words in split]
+        return [b"".join(map(self.known.__getitem__, words)) + end for words in split]
 
 
 _tokenizers: dict[str, WordTokenizer] = {}

@@ -266,3 +266,13 @@ def test_graph_is_built_until_it_settles(spark, monkeypatch):
     want = np.argsort(-scores, axis=1)[:, :10]
     hits = [len(set(want[i]) & set(g["other"])) / 10 for i, g in graph.groupby("node")]
     assert len(hits) == 1500 and np.mean(hits) >= 0.95
+
+
+def test_word_by_word_ids_equal_those_of_whole_texts():
+    tokenizer = packing.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    some = random.Random(3)
+    signs = list("abAZé ßß'.,!<|>-_03 ̸̱́İſ½²ª™…‍×日١ \n")
+    texts = ["don't, it's. x's's! 3.14, <|endoftext|>, <|STARTOFTEXT|>. ÉCOLE, Straße! K̸; ...a.,b., 日本、a. ×, ÷!", ""]
+    texts += ["".join(some.choices(signs, k=60)) for _ in range(3000)]
+    whole = tokenizer.tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert tokenizer.encode([t.encode() for t in texts]) == [np.array([*x.ids, packing.END_ID], "<u4").tobytes() for x in whole]
