@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skein.llm import text_arrays as ta
-from skein.llm.components import connected_components
+from skein.llm.components import connected_components, smallest_members
 from skein.operators.sizing import broadcast_if_small
 from skein.session import materialize, remove_own
 
@@ -30,6 +30,7 @@ PERCENT = 75
 SKETCH_BITS = 20
 WINDOW = 1 << 22  # n-grams looked at together when common ones are counted
 COMMON = 8  # repeats within a window from which an n-gram counts as common
+PARTS = 4  # parts in which n-grams are shuffled
 EARLY = 8  # groups that a set carries along, to see where it first meets another
 
 
@@ -213,19 +214,22 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     """
     spark = docs.sparkSession
     signed, folder = _signatures(docs, key, text, size, percent)
-    members, _ = materialize(signed.select("key", "n", "set_id"), "ngram-members")
+    members, _ = materialize(signed.select("key", "n", F.when(F.col("n") > 0, F.col("set_id")).alias("set_id")), "ngram-members")
     sets, _ = materialize(signed.where("n > 0").groupBy("set_id").agg(F.min("key").alias("doc"), F.first("n").alias("n"), F.first("bitmap").alias("bitmap")), "ngram-set-list")
 
     # Each n-gram of a prefix sees one hub: of the sets that share it, the one with the fewest changes of its own.
     prefixes = signed.select("set_id", "n", "rare", F.posexplode("prefix").alias("place", "ngram"))
     sharing = Window.partitionBy("ngram").orderBy("rare", "set_id").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     halves = F.sum(F.col("set_id").bitwiseAND(0xFFFFFFFF)).over(sharing), F.sum(F.shiftrightunsigned("set_id", 32)).over(sharing)
-    met = prefixes.withColumns({c: F.first(o).over(sharing) for c, o in (("hub", "set_id"), ("hub_n", "n"), ("hub_place", "place"))} | {"group": F.xxhash64(*halves)}) \
+    shared = lambda some: some.withColumns({c: F.first(o).over(sharing) for c, o in (("hub", "set_id"), ("hub_n", "n"), ("hub_place", "place"))} | {"group": F.xxhash64(*halves)}) \
         .where("hub != set_id")
     # A passage gives many n-grams that the same group of sets shares. The first of them, in the order that all sets have in common, stands for all.
-    met = met.groupBy("group", "set_id", "n", "hub", "hub_n").agg(F.min("place").alias("place"), F.min("hub_place").alias("hub_place"))
-    met, _ = materialize(met, "ngram-meetings")
-    remove_own(spark, folder)
+    first_place = lambda found: found.groupBy("group", "set_id", "n", "hub", "hub_n").agg(F.min("place").alias("place"), F.min("hub_place").alias("hub_place"))
+    # The n-grams are worked through in parts, one after the other, since shuffling all at once takes more disk than the texts.
+    parts = [materialize(first_place(shared(prefixes.where(F.pmod("ngram", F.lit(PARTS)) == part))), "ngram-meetings")[1] for part in range(PARTS)]
+    met, _ = materialize(first_place(spark.read.parquet(*parts)), "ngram-meetings")
+    for done in (folder, *parts):
+        remove_own(spark, done)
     c = F.col
     ordered = lambda a, b: (F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
     to_hub = met.where(_can_match(c("n"), c("place"), c("hub_n"), c("hub_place"), percent)).select(*ordered("set_id", "hub"))
@@ -264,8 +268,5 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
         if not rest.isEmpty():
             labels = connected_components(links.unionByName(rest))
 
-    grouped = members.join(label("set_id", "label"), "set_id", "left") \
-        .withColumn("label", F.when(c("n") > 0, F.coalesce("label", "set_id")))
-    smallest = grouped.where("n > 0").groupBy("label").agg(F.min("key").alias("smallest"), F.count("*").alias("members")).where("members > 1").drop("members")
-    return grouped.join(smallest, "label", "left") \
+    return smallest_members(members, "set_id", labels=labels) \
         .select(c("key").alias(key), c("n").cast("long").alias("n_shingles"), F.coalesce("smallest", "key").alias("component_id"))

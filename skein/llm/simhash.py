@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skein.llm.components import attach, connected_components
+from skein.llm.components import smallest_members
 from skein.session import materialize
 
 WORDS = 3
@@ -108,15 +108,8 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", size:
     Null texts and texts without words have fingerprint zero and are linked like all others. Every row gives a row,
     repeated keys and null keys included; a null key stays null unless its group has another.
     """
-    signed, _ = materialize(with_fingerprint(docs.select(F.col(key).alias("key"), F.col(text).alias("text"))).drop("text"), "fingerprints")
-    prints, _ = materialize(signed.groupBy("print").agg(F.min("key").alias("first"), F.count("*").alias("n")), "distinct-fingerprints")
-    labels = connected_components(links(prints))
-    linked, _ = materialize(prints.join(labels.withColumnRenamed("node", "print"), "print"), "linked-fingerprints")
-    groups, _ = materialize(linked.groupBy("label").agg(F.min("first").alias("smallest"), F.count("*").alias("members")), "fingerprint-groups")
-    linked = attach(linked, groups, "label", "members").select("print", "smallest", "n")
-    alone = prints.where("n > 1").join(labels.select(F.col("node").alias("print")), "print", "left_anti") \
-        .select("print", F.col("first").alias("smallest"), "n")
-    smallest, _ = materialize(linked.unionByName(alone), "fingerprint-components")
-    return attach(signed, smallest, "print", "n").select(
+    signed, _ = materialize(with_fingerprint(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), size=size).drop("text"), "fingerprints")
+    prints, _ = materialize(signed.select("print").distinct(), "distinct-fingerprints")
+    return smallest_members(signed, "print", links(prints)).select(
         F.col("key").alias(key), F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"),
         F.coalesce("smallest", "key").alias("component_id"))
