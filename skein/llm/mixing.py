@@ -161,6 +161,6 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", source
     chosen = placed.join(cut, F.col("source").eqNullSafe(F.col("s")) & (F.col("size") == F.col("z")) & (F.col("group") == F.col("g")), "left") \
         .withColumn("rank", F.row_number().over(in_group))
     more = (F.col("extra") >= F.col("n")) & (F.col("extra") > 0) | F.coalesce(F.col("rank") <= F.col("room"), F.lit(False))
-    copies = F.col("whole") + more.cast("int")
+    copies = F.when(F.col("size") == 0, 1).otherwise(F.col("whole") + more.cast("int"))
     return chosen.select(F.col("key").alias(key), "size", "source_size", "target", copies.alias("copies"),
                          (F.col("size") * copies).alias("taken"))

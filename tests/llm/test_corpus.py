@@ -276,3 +276,9 @@ def test_word_by_word_ids_equal_those_of_whole_texts():
     texts += ["".join(some.choices(signs, k=60)) for _ in range(3000)]
     whole = tokenizer.tokenizer.encode_batch(texts, add_special_tokens=False)
     assert tokenizer.encode([t.encode() for t in texts]) == [np.array([*x.ids, packing.END_ID], "<u4").tobytes() for x in whole]
+
+
+def test_texts_without_words_are_mixed_in_once(spark):
+    rows = docs(spark, [(prose(i), None, "a" if i % 4 else "b", 1) for i in range(40)] + [(None, None, "a", 1), ("  ", None, "b", 1), ("", None, None, 1)])
+    got = mixing.mix_sources(rows).where("size = 0").collect()
+    assert [(r.copies, r.taken) for r in got] == [(1, 0)] * 3
