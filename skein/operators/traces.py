@@ -8,13 +8,11 @@ whole table into one task.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skein.functions.clock import HOUR_US, floor_utc
-from skein.session import materialize, remove_own
+from skein.session import materialize
 
 SPAN_ID = ["trace_id", "span_id"]
 
@@ -269,57 +267,48 @@ def distinct_traces(spans: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.count(F.lit(1)).alias("n_spans"))
 
 
+def ancestries(firsts: DataFrame, label: Column) -> DataFrame:
+    """For every span whose chain of parents ends: the chain's first span and the ``label`` of each span on the way down.
+
+    Returns ``trace_id, span_id, top, path, dangling``; ``dangling`` is true if the first span names a parent that is
+    not stored. Chains that run into a loop are left out.
+
+    Pointer doubling: each round, a span takes over all that its next ancestor has found, which doubles the steps
+    climbed, so a chain of 1000 spans takes 10 rounds. A round joins and stores only spans that are still under way;
+    when a round finishes none of them, what is left are loops.
+    """
+    spark = firsts.sparkSession
+    spans = firsts.select("trace_id", "span_id", parent_of().alias("parent"), label.alias("label"))
+    known = spans.select("trace_id", F.col("span_id").alias("parent"), F.lit(True).alias("stored"))
+    state, folder = materialize(spans.join(known, ["trace_id", "parent"], "left").select(
+        "trace_id", "span_id", F.when(F.col("stored"), F.col("parent")).alias("up"), F.col("span_id").alias("top"), F.array("label").alias("path"),
+        (F.col("parent").isNotNull() & F.col("stored").isNull()).alias("dangling")), "span-chains")
+    folders, left = [folder], state.where("up is not null").count()
+    while left:
+        climbing = state.where("up is not null")
+        ahead = spark.read.parquet(*folders).where("up is null").unionByName(climbing).select(
+            "trace_id", F.col("span_id").alias("up"), F.col("up").alias("next"), F.col("top").alias("higher"), F.col("path").alias("above"), F.col("dangling").alias("ends"))
+        state, folder = materialize(climbing.join(ahead, ["trace_id", "up"]).select(
+            "trace_id", "span_id", F.col("next").alias("up"), F.col("higher").alias("top"), F.concat("above", "path").alias("path"),
+            F.col("ends").alias("dangling")), "span-chains")
+        folders.append(folder)
+        before, left = left, state.where("up is not null").count()
+        if left == before:
+            break
+    return spark.read.parquet(*folders).where("up is null").drop("up")
+
+
 def depth(spans: DataFrame) -> DataFrame:
     """Each span's depth and root, following parent links within its trace.
 
-    Pointer doubling: every round replaces a span's ancestor pointer by its
-    ancestor's pointer and adds up the hops, so chains of length ``L`` resolve
-    in ``log2(L)`` rounds of one join each, stopping as soon as no pointer
-    moves. A chain whose top names a missing parent is ``broken``; a chain that
-    never reaches a top loops, and gets null depth and root.
+    A chain whose top names a missing parent is ``broken``; a chain that never
+    reaches a top loops, and gets null depth and root.
     """
-    firsts = first_arrivals(spans).select("trace_id", "span_id", parent_of().alias("parent_span_id"))
-    known = firsts.select("trace_id", F.col("span_id").alias("parent_span_id"), F.lit(True).alias("_exists"))
-    linked = firsts.join(known, ["trace_id", "parent_span_id"], "left")
-    has_parent = F.col("_exists").isNotNull()
-    # up: the ancestor reached so far; hops: links followed; top: no parent in the trace.
-    state = linked.select(
-        "trace_id", "span_id",
-        F.when(has_parent, F.col("parent_span_id")).otherwise(F.col("span_id")).alias("up"),
-        F.when(has_parent, 1).otherwise(0).cast("bigint").alias("hops"),
-        (~has_parent).alias("top"),
-        (~has_parent & F.col("parent_span_id").isNotNull()).alias("dangling"))
-    spark = spans.sparkSession
-    state, folder = materialize(state, "span-depth")
-    # No chain is longer than the number of spans; only a loop runs to this bound.
-    rounds = max(1, math.ceil(math.log2(state.count() + 1)) + 1)
-    for _ in range(rounds):
-        ahead = state.select("trace_id", F.col("span_id").alias("up"), F.col("up").alias("up2"),
-                             F.col("hops").alias("hops2"))
-        state = (state.join(ahead, ["trace_id", "up"], "left")
-                 .select("trace_id", "span_id",
-                         F.when(F.col("top"), F.col("up")).otherwise(F.col("up2")).alias("up"),
-                         F.when(F.col("top"), F.col("hops")).otherwise(F.col("hops") + F.col("hops2")).alias("hops"),
-                         "top", "dangling",
-                         (~F.col("top") & (F.col("up2") != F.col("up"))).alias("moved")))
-        # Each round reads only the previous round's table, which can go once this one is written.
-        state, written = materialize(state, "span-depth")
-        remove_own(spark, folder)
-        folder = written
-        # Pointers stop moving once every chain has reached its top (loops keep moving until the bound).
-        if state.where(F.col("moved")).isEmpty():
-            break
-        state = state.drop("moved")
-    state = state.drop("moved") if "moved" in state.columns else state
-    tops = state.where(F.col("top")).select("trace_id", F.col("span_id").alias("up"),
-                                            F.col("dangling").alias("broken"))
-    resolved = state.join(tops, ["trace_id", "up"], "left")
-    reached = F.col("broken").isNotNull()
-    return resolved.select(
-        "trace_id", "span_id",
-        F.when(reached, F.col("hops")).cast("int").alias("depth"),
-        F.when(reached, F.col("up")).alias("root_span_id"),
-        F.coalesce(F.col("broken"), F.lit(True)).alias("broken"))
+    firsts, _ = materialize(first_arrivals(spans.select(*SPAN_ID, "parent_span_id", "arrival_ts")), "first-arrivals")
+    chains = ancestries(firsts, F.lit(True))
+    return firsts.select(*SPAN_ID).join(chains, SPAN_ID, "left").select(
+        *SPAN_ID, F.when(F.col("top").isNotNull(), F.size("path") - 1).alias("depth"), F.col("top").alias("root_span_id"),
+        F.coalesce("dangling", F.lit(True)).alias("broken"))
 
 
 def record_span_links(traced_records: DataFrame, spans: DataFrame) -> DataFrame:
@@ -360,51 +349,34 @@ def critical_path(spans: DataFrame) -> DataFrame:
     """Per trace, the chain of spans from its top to the span that ends last.
 
     The last span is the one with the largest ``end_us`` (ties: smallest span
-    id, spans taken at their earliest arrival). One walker per trace climbs
-    parent links a step per round, each round one join with the span table,
-    until every walker stops at a span without a parent in the trace (``broken``
-    when that span names a missing parent) or at a loop (``broken``). Returns
-    ``trace_id``, ``path`` (span ids from the top down), ``hops``,
-    ``root_span_id``, ``last_span_id``, ``duration_us`` (last end minus top
-    start) and ``broken``.
+    id, spans taken at their earliest arrival). Returns ``trace_id``, ``path`` (span
+    ids from the top down), ``hops``, ``root_span_id``, ``last_span_id``,
+    ``duration_us`` (last end minus top start) and ``broken``, which is true if the
+    top names a missing parent. In a loop, the path goes up until a span would repeat.
     """
-    firsts = first_arrivals(spans).select("trace_id", "span_id", parent_of().alias("parent_span_id"),
-                                          "start_us", "end_us")
-    known = firsts.select("trace_id", F.col("span_id").alias("parent_span_id"), F.lit(True).alias("_exists"))
-    linked, linked_folder = materialize(
-        firsts.join(known, ["trace_id", "parent_span_id"], "left")
-        .select("trace_id", "span_id", "parent_span_id", F.col("_exists").isNotNull().alias("parent_exists"),
-                "start_us", "end_us"), "critical-path-links")
-    last = Window.partitionBy("trace_id").orderBy(F.col("end_us").desc(), F.col("span_id").asc())
-    walkers = (linked.withColumn("_rn", F.row_number().over(last)).where(F.col("_rn") == 1)
-               .select("trace_id", F.col("span_id").alias("last_span_id"), F.col("end_us").alias("last_end_us"),
-                       F.col("span_id").alias("cur"), F.array("span_id").alias("path"),
-                       F.lit(False).alias("done"), F.lit(False).alias("broken")))
-    spark = spans.sparkSession
-    walkers, folder = materialize(walkers, "critical-path")
-    # No chain is longer than the number of spans; walkers normally stop far earlier.
-    rounds = max(1, linked.count())
-    steps = linked.select("trace_id", F.col("span_id").alias("cur"), "parent_span_id", "parent_exists")
-    for _ in range(rounds):
-        stepped = walkers.join(steps, ["trace_id", "cur"], "left")
-        parent = F.col("parent_span_id")
-        advance = ~F.col("done") & F.col("parent_exists") & ~F.array_contains("path", parent)
-        stop_broken = (~F.col("done") & parent.isNotNull()
-                       & (~F.coalesce(F.col("parent_exists"), F.lit(False)) | F.array_contains("path", parent)))
-        walkers, written = materialize(stepped.select(
-            "trace_id", "last_span_id", "last_end_us",
-            F.when(advance, parent).otherwise(F.col("cur")).alias("cur"),
-            F.when(advance, F.concat(F.array(parent), F.col("path"))).otherwise(F.col("path")).alias("path"),
-            (F.col("done") | ~advance).alias("done"),
-            (F.col("broken") | F.coalesce(stop_broken, F.lit(False))).alias("broken")), "critical-path")
-        remove_own(spark, folder)
-        folder = written
-        if walkers.where(~F.col("done")).isEmpty():
-            break
-    tops = linked.select("trace_id", F.col("span_id").alias("cur"), F.col("start_us").alias("top_start_us"))
-    return (walkers.join(tops, ["trace_id", "cur"])
-            .select("trace_id", "path", (F.size("path") - 1).alias("hops"), F.col("cur").alias("root_span_id"),
-                    "last_span_id", (F.col("last_end_us") - F.col("top_start_us")).alias("duration_us"), "broken"))
+    firsts, _ = materialize(first_arrivals(spans.select(*SPAN_ID, "parent_span_id", "start_us", "end_us", "arrival_ts")), "first-arrivals")
+    latest = Window.partitionBy("trace_id").orderBy(F.desc("end_us"), "span_id")
+    last = firsts.withColumn("_rn", F.row_number().over(latest)).where("_rn = 1").select(*SPAN_ID, F.col("end_us").alias("last_end_us"))
+    found, _ = materialize(last.join(ancestries(firsts, F.col("span_id")), SPAN_ID, "left"), "critical-path")
+    looping = _paths_in_loops(found.where("top is null").select(*SPAN_ID, "last_end_us"), firsts)
+    paths = found.where("top is not null").select(*SPAN_ID, "last_end_us", "top", "path", F.col("dangling").alias("broken")).unionByName(looping)
+    tops = firsts.select("trace_id", F.col("span_id").alias("top"), F.col("start_us").alias("top_start_us"))
+    return paths.join(tops, ["trace_id", "top"]).select(
+        "trace_id", "path", (F.size("path") - 1).alias("hops"), F.col("top").alias("root_span_id"), F.col("span_id").alias("last_span_id"),
+        (F.col("last_end_us") - F.col("top_start_us")).alias("duration_us"), "broken")
+
+
+def _paths_in_loops(last: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Chains of spans that run into a loop, climbed step by step until a span would repeat; such traces are faulty and few."""
+    steps = firsts.select("trace_id", F.col("span_id").alias("top"), parent_of().alias("parent"))
+    state = last.select("*", F.col("span_id").alias("top"), F.array("span_id").alias("path"), F.lit(True).alias("broken"))
+    done = state.limit(0)
+    while not state.isEmpty():
+        state, _ = materialize(state.join(steps, ["trace_id", "top"]), "looping-paths")
+        repeats = F.array_contains("path", F.col("parent"))
+        done = done.unionByName(state.where(repeats).drop("parent"))
+        state, _ = materialize(state.where(~repeats).withColumns({"path": F.concat(F.array("parent"), "path"), "top": F.col("parent")}).drop("parent"), "looping-paths")
+    return done
 
 
 def hop_latencies(paths: DataFrame, spans: DataFrame) -> DataFrame:
