@@ -38,7 +38,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     measured, _ = materialize(quality.with_statistics(docs).drop("text"), "quality-statistics")
     labels = table(spark, data_dir, "labels").select("doc_id", "quality").where(fold("doc_id", 4) != 2)
-    model = quality.fit(with_labels(measured, labels, quality.MAX_TRAINING_ROWS))
+    known, _ = materialize(with_labels(measured, labels, quality.MAX_TRAINING_ROWS), "quality-labels")
+    model = quality.fit(known)
     return quality.predict(measured, model).select(
         "doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "score",
         (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted"))

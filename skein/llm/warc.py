@@ -20,6 +20,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skein.llm.components import attach
 from skein.session import materialize, new_workspace
 
 CHUNK_BYTES = 1 << 20
@@ -47,11 +48,12 @@ def payload_chunks(pages: DataFrame, key: str, payload: str, uri: str | None = N
     rows = pages.select(F.col(key).alias("record"), (F.col(uri) if uri else F.lit(None)).cast("string").alias("uri"),
                         F.coalesce(F.col(payload).cast("binary"), F.lit(b"")).alias("payload")) \
         .withColumns({"size": F.octet_length("payload").cast("long"), "digest": F.sha2("payload", 256)})
-    repeated = rows.where(F.col("size") >= REVISIT_FROM).groupBy("digest") \
-        .agg(F.min("record").alias("first"), F.count("*").alias("n")).where("n > 1").select("digest", "first")
+    # Which record revisits which is decided without the payloads, so that copies of a popular page do not meet in one task.
+    digests, _ = materialize(rows.where(F.col("size") >= REVISIT_FROM).select("record", "digest"), "payload-digests")
+    repeated, _ = materialize(digests.groupBy("digest").agg(F.min("record").alias("first"), F.count("*").alias("n")).where("n > 1"), "repeated-payloads")
+    revisits = attach(digests, repeated, "digest", "n").where("first != record").select("record", "digest", F.col("first").alias("refers_to")).distinct()
     starts = F.sequence(F.lit(1), F.greatest(F.col("size"), F.lit(1)), F.lit(chunk_bytes))
-    return rows.join(repeated, "digest", "left") \
-        .withColumn("refers_to", F.when(F.col("first") != F.col("record"), F.col("first"))) \
+    return rows.join(revisits, ["record", "digest"], "left") \
         .withColumn("payload", F.when(F.col("refers_to").isNull(), F.col("payload")).otherwise(F.lit(b""))) \
         .select("record", "uri", "size", "digest", "refers_to", "payload",
                 F.posexplode(F.when(F.col("refers_to").isNull(), starts).otherwise(F.array(F.lit(1).cast("long")))).alias("chunk", "start")) \
@@ -171,7 +173,9 @@ def payload_index(chunks: DataFrame) -> DataFrame:
     """One row per record read: size and digest of its full payload, followed to the stored record for revisits."""
     ends = chunks.where("last").select("record", "record_type", "uri", "refers_to", "bytes_so_far", "digest_so_far")
     ends, _ = materialize(ends, "archive-index")
-    stored = ends.where("record_type = 'response'").select(F.col("record").alias("refers_to"), F.col("bytes_so_far").alias("size"), F.col("digest_so_far").alias("digest"))
-    return ends.join(stored, "refers_to", "left").select(
-        "record", "record_type", "uri", "refers_to", F.coalesce("size", "bytes_so_far").alias("payload_bytes"),
-        F.coalesce("digest", "digest_so_far").alias("payload_digest"))
+    columns = ["record", "record_type", "uri", "refers_to", F.col("bytes_so_far").alias("payload_bytes"), F.col("digest_so_far").alias("payload_digest")]
+    stored = ends.where("record_type = 'response'").select(columns)
+    revisits = ends.where("record_type = 'revisit'").select("record", "record_type", "uri", "refers_to")
+    named = revisits.groupBy("refers_to").agg(F.count("*").alias("n"))
+    originals, _ = materialize(named.join(stored.select(F.col("record").alias("refers_to"), "payload_bytes", "payload_digest"), "refers_to"), "revisited-records")
+    return stored.unionByName(attach(revisits, originals, "refers_to", "n"))

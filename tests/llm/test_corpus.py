@@ -192,6 +192,23 @@ def test_archives_round_trip(spark):
     assert warc.write_archives(warc.payload_chunks(pages.limit(0), "page_id", "html")).count() == 0
 
 
+def test_archive_index_is_spread_over_tasks(spark):
+    # Half of the pages are copies of one, the others are stored records of their own.
+    pages = spark.range(800).selectExpr("id AS page_id", "repeat(if(id % 2 = 0, 'copy', cast(id AS string)), 100) AS html").repartition(4)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = warc.payload_index(warc.read_archives(warc.write_archives(warc.payload_chunks(pages, "page_id", "html"))))
+        held = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(held) == 800 and max(held) <= 300
+        assert found.where("record_type = 'revisit' AND refers_to = '0' AND payload_bytes = 400").count() == 399
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def test_shards_keep_their_limit(spark):
     rows = [(i % 50 if i % 3 else 7, "x" * (i % 40), i) for i in range(3000)] + [(5000, "y" * 900, 0), (5001, None, 0)]
     table = spark.createDataFrame(rows, "doc_id long, text string, bytes int")
