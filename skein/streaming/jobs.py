@@ -23,6 +23,7 @@ from skein.operators import traced_jobs, traces
 from skein.operators.publishing import publish_readings
 from skein.operators.tracing import receive_spans, send_spans
 from skein.sources.topics import INPUT_TOPIC, MERGE_GROUP, OUTPUT_TOPIC, RECORD_ID, RELAY_GROUP, SENSOR_TOPICS
+from skein.streaming.copies import first_copies
 from skein.streaming.sinks import clocked_sink, multi_sink, read_output
 
 
@@ -39,14 +40,14 @@ def merged_sensor_stream(log_stream: DataFrame, dedupe: bool = True, clock: Colu
     """Tagged lines of both sensor topics as keyless ``output-topic`` records with their source.
 
     No watermark and no event-time state, so no record is ever late. With
-    ``dedupe`` the stream drops stored copies of a record (state keyed by
-    record identity); a broker-fed stream has no copies and needs none. ``clock``
+    ``dedupe`` the stream drops stored copies of a record (one bit of state for
+    each record); a broker-fed stream has no copies and needs none. ``clock``
     stamps the lines, by default with each record's own time. ``keyed`` gives each
     record its sensor's key (``pressure-key``, ``temperature-key``).
     """
     recs = log_stream.where(F.col("topic").isin(SENSOR_TOPICS)).select(*RECORD_ID, "value", "timestamp")
     if dedupe:
-        recs = recs.dropDuplicates(RECORD_ID)
+        recs = first_copies(recs)
     tagged = ops.tag_sensor_topics(recs.withColumn("value", as_text("value")),
                                    record_clock("timestamp") if clock is None else clock)
     key = F.encode(ops.sensor_record_key("topic"), "UTF-8") if keyed else F.lit(None).cast("binary")
@@ -83,8 +84,7 @@ def kafka_sensor_merge(log_stream: DataFrame, checkpoint: str, bootstrap: str,
 def start_value_sink(log_stream: DataFrame, sink: str, checkpoint: str, target: str = OUTPUT_TOPIC,
                      source_topic: str = INPUT_TOPIC, available_now: bool = True) -> StreamingQuery:
     """Write a topic's non-null values as keyless records to ``target``, exactly once per checkpoint."""
-    vals = (log_stream.where(F.col("topic") == source_topic).select(*RECORD_ID, "value")
-            .dropDuplicates(RECORD_ID).where(F.col("value").isNotNull()))
+    vals = first_copies(log_stream.where(F.col("topic") == source_topic).select(*RECORD_ID, "value")).where(F.col("value").isNotNull())
     out = vals.select(F.lit(target).alias("topic"), F.lit(None).cast("binary").alias("key"),
                       F.encode(as_text("value"), "UTF-8").alias("value"))
     writer = (out.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint))
@@ -94,9 +94,8 @@ def start_value_sink(log_stream: DataFrame, sink: str, checkpoint: str, target:
 def start_uppercase_relay(log_stream: DataFrame, root: str, checkpoint: str,
                           available_now: bool = True, strict: bool = False) -> StreamingQuery:
     """Relay ``input-topic`` upper-cased; outputs ``records``, ``lines`` (text) and ``relayed``."""
-    recs = (log_stream.where(F.col("topic") == INPUT_TOPIC).select("partition", "offset", "topic", "key", "value")
-            .dropDuplicates(["partition", "offset"])
-            .withColumns({"key": as_text("key"), "value": as_text("value")}))
+    recs = first_copies(log_stream.where(F.col("topic") == INPUT_TOPIC).select(*RECORD_ID, "key", "value")) \
+        .withColumns({"key": as_text("key"), "value": as_text("value")})
     relayed = ops.uppercase(ops.consumed_lines(recs, "value", "relay"), strict=strict)
     sink = multi_sink(root, checkpoint, {
         "records": (lambda b: b.select("topic", F.encode("key", "UTF-8").alias("key"),
@@ -125,8 +124,7 @@ def start_traced_sensor_merge(log_stream: DataFrame, root: str, checkpoint: str,
     Outputs ``records``, ``spans`` and ``merged`` (which record gave which line, and the traces of both spans).
     A micro-batch has one clock time, which is stored before anything else is written.
     """
-    recs = (log_stream.where(F.col("topic").isin(SENSOR_TOPICS)).select(*RECORD_ID, "value", "timestamp", "headers")
-            .dropDuplicates(RECORD_ID))
+    recs = first_copies(log_stream.where(F.col("topic").isin(SENSOR_TOPICS)).select(*RECORD_ID, "value", "timestamp", "headers"))
     prepare = lambda batch, now: traced_jobs.merge(batch, service, group, now).withColumn("out_key", F.lit(None).cast("string"))
     sink = clocked_sink(root, checkpoint, prepare, _traced_outputs() | {
         "merged": (lambda b: b.select(*RECORD_ID, F.regexp_extract("value", r"(?s)^(.*)\|[0-9]+\z", 1).alias("tagged"),
@@ -141,8 +139,7 @@ def start_traced_uppercase_relay(log_stream: DataFrame, root: str, checkpoint: s
 
     Outputs ``records``, ``spans``, ``lines`` (text) and ``relayed`` (which record was sent as what, and its traces).
     """
-    recs = (log_stream.where(F.col("topic") == INPUT_TOPIC).select(*RECORD_ID, "key", "value", "timestamp", "headers")
-            .dropDuplicates(RECORD_ID))
+    recs = first_copies(log_stream.where(F.col("topic") == INPUT_TOPIC).select(*RECORD_ID, "key", "value", "timestamp", "headers"))
     prepare = lambda batch, now: traced_jobs.relay(batch, service, group, now=now).withColumn("out_key", F.col("key"))
     sink = clocked_sink(root, checkpoint, prepare, _traced_outputs() | {
         "lines": (lambda b: b.select("line"), "text"),
@@ -154,8 +151,7 @@ def start_traced_uppercase_relay(log_stream: DataFrame, root: str, checkpoint: s
 def start_topic_printer(log_stream: DataFrame, root: str, checkpoint: str, topic: str = INPUT_TOPIC,
                         available_now: bool = True) -> StreamingQuery:
     """Print ``Consumed: <value>`` per record of a topic; outputs ``lines`` (text) and ``printed``."""
-    recs = (log_stream.where(F.col("topic") == topic).select("partition", "offset", "value")
-            .dropDuplicates(["partition", "offset"]))
+    recs = first_copies(log_stream.where(F.col("topic") == topic).select(*RECORD_ID, "value"))
     lines = recs.select("partition", "offset", consumed_line(as_text("value"), "printer").alias("line"))
     sink = multi_sink(root, checkpoint, {"lines": (lambda b: b.select("line"), "text"),
                              "printed": (lambda b: b, "parquet")})

@@ -10,7 +10,7 @@ from skein.operators import traces
 from skein.plans.sensor import sensor_lines
 from skein.session import shared_dir
 from skein.sources.topics import KAFKA_SCHEMA, stream_log
-from skein.streaming import jobs
+from skein.streaming import copies, jobs
 from skein.streaming.sinks import read_output
 
 T0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
@@ -51,6 +51,23 @@ def test_stream_merge_equals_batch_and_restart_adds_nothing(spark):
     assert len(batch) == 120
 
 
+def test_copies_are_dropped_however_late_and_columns_kept(spark):
+    # Records made up for the test, on both sides of a block of offsets, with odd headers and times.
+    offsets = [0, 1, 7, 8, copies.BLOCK - 1, copies.BLOCK, 5 * copies.BLOCK + 3, 2**60 + 1]
+    headers = [None, [], [("traceparent", bytearray(b"\xff\x00")), ("traceparent", None)], [(None, bytearray(b"")), ("ключ \"", bytearray(b"1"))]]
+    rows = [(None if i % 3 else bytearray(b"\xfe"), bytearray(b"") if i % 2 else None, topic, p, o, None if i == 5 else T0 + dt.timedelta(microseconds=i + 1), 0, headers[i % 4])
+            for topic in ("a", "b") for p in (0, 1) for i, o in enumerate(offsets)]
+    source, sink, ckpt = folder(spark, "src"), folder(spark, "sink"), folder(spark, "ckpt")
+    for part in (rows[:20], rows[10:] + rows[25:], rows):
+        spark.createDataFrame(part, KAFKA_SCHEMA).repartition(2).write.mode("append").parquet(source)
+        once = copies.first_copies(stream_log(spark, source, files_per_trigger=1))
+        once.writeStream.option("checkpointLocation", ckpt).trigger(availableNow=True).start(sink).awaitTermination()
+    kept = spark.read.parquet(sink)
+    want = spark.createDataFrame(rows, KAFKA_SCHEMA).select(kept.columns)
+    assert kept.schema.simpleString() == want.schema.simpleString()
+    assert sorted(map(repr, kept.collect())) == sorted(map(repr, want.collect()))
+
+
 def test_stream_relay_and_printer_write_each_record_once(spark):
     source, out, ckpt = folder(spark, "src"), folder(spark, "out"), folder(spark, "ckpt")
     rows = [("input-topic", 0, o, None if o == 3 else f"user-{o}", "straße".encode() if o % 2 else None)
