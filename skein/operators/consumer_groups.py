@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skein.functions.clock import HOUR_US, floor_utc
 from skein.functions.codec import as_text
 from skein.operators import records as ops
 from skein.operators.sizing import broadcast_if_small
-from skein.operators.topic_log import PARTITION_ID, positions
+from skein.operators.topic_log import COMMIT_ID, PARTITION_ID, positions, since_cut
 from skein.session import materialize
 from skein.sources.topics import INPUT_TOPIC, RELAY_GROUP, records
 
@@ -53,3 +54,31 @@ def relay_run(log: DataFrame, root: str, run: int, group: str = RELAY_GROUP, com
     sent.select("partition", "offset", "key", "value").write.mode("overwrite").parquet(folder("relayed"))
     new.groupBy(F.lit(group).alias("group_id"), *PARTITION_ID).agg((F.max("offset") + 1).alias("committed_offset"), F.current_timestamp().alias("commit_ts")) \
         .write.mode("overwrite").parquet(folder("commits"))
+
+
+def processing_delay(log: DataFrame, commits: DataFrame) -> DataFrame:
+    """Per group, topic and hour: records the group has dealt with, those still pending, and how long the former waited.
+
+    A group has dealt with a record once it commits a larger offset; going back later does not undo that. The log is read
+    once for all groups: records are summed up between the offsets that any group reached, and only these sums meet the groups.
+    """
+    before = Window.partitionBy(*COMMIT_ID).orderBy("commit_ts").rowsBetween(Window.unboundedPreceding, -1)
+    advances = commits.groupBy(*COMMIT_ID, "commit_ts").agg(F.max("committed_offset").alias("upto")) \
+        .withColumn("at", F.coalesce(F.max("upto").over(before), F.lit(-1))).where(F.col("upto") > F.col("at"))
+    advances, _ = materialize(advances, "group-advances")
+    sums = since_cut(log, advances.select(*PARTITION_ID, F.col("upto").alias("cut")).distinct(), ["timestamp"]) \
+        .groupBy(*PARTITION_ID, F.coalesce("cut", F.lit(-1)).alias("at"), floor_utc("timestamp", HOUR_US).alias("hour")) \
+        .agg(F.count("*").alias("n"), F.sum(F.pmod(F.unix_micros("timestamp"), F.lit(HOUR_US))).alias("into_hour"), F.min("timestamp").alias("first"))
+    each = sums.join(advances.select(*COMMIT_ID).distinct(), PARTITION_ID)
+    # Every advance starts where the one before ended; the last one at or below an offset is the one that covers it, if any does.
+    marks = advances.select(*COMMIT_ID, "at", F.struct("at", "upto", "commit_ts").alias("advance"))
+    reached = F.max("advance").over(Window.partitionBy(*COMMIT_ID).orderBy("at"))
+    found = each.unionByName(marks, allowMissingColumns=True).withColumn("advance", reached).where("n is not null")
+    done = F.col("at") < F.col("advance.upto")
+    committed = F.unix_micros("advance.commit_ts")
+    waited = F.col("n") * (committed - F.unix_micros("hour")).cast("double") - F.col("into_hour")
+    n_done = F.coalesce(F.sum(F.when(done, F.col("n"))), F.lit(0))
+    return found.groupBy("group_id", "topic", "hour").agg(
+        n_done.alias("n_done"), (F.sum("n") - n_done).alias("n_pending"),
+        F.try_divide(F.sum(F.when(done, waited)), n_done).alias("mean_delay_us"),
+        F.max(F.when(done, committed - F.unix_micros("first"))).alias("max_delay_us"))

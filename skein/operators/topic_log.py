@@ -37,14 +37,39 @@ def positions(commits: DataFrame, group: str | None = None) -> DataFrame:
                     F.col("c.commit_ts").alias("last_commit")))
 
 
+def since_cut(log: DataFrame, cuts: DataFrame, columns: list[str], bucket: int = OFFSET_BUCKET) -> DataFrame:
+    """Distinct records with the last of their partition's ``cuts`` at or before their offset, as ``cut``; null before the first.
+
+    ``cuts`` has ``topic, partition, cut``. Records and cuts meet in offset buckets, and each bucket starts with the last cut of
+    earlier ones, so no record is paired with a cut and a busy partition spreads over many tasks.
+    """
+    bucket_of = lambda offset: F.floor(F.col(offset) / F.lit(bucket))
+    marks = cuts.select(*PARTITION_ID, F.col("cut").alias("offset"), "cut")
+    per_bucket = log.select(*PARTITION_ID, "offset", F.lit(None).cast("bigint").alias("cut")).unionByName(marks) \
+        .groupBy(*PARTITION_ID, bucket_of("offset").alias("bucket")).agg(F.max("cut").alias("cut"))
+    earlier = Window.partitionBy(*PARTITION_ID).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_bucket.select(*PARTITION_ID, (F.col("bucket") * bucket).alias("offset"), F.max("cut").over(earlier).alias("cut"))
+    rows = log.select(*RECORD_ID, *columns, F.lit(True).alias("stored")).unionByName(marks.unionByName(carried), allowMissingColumns=True)
+    # Copies of a record are equal, so a maximum picks its fields.
+    per_offset = rows.withColumn("bucket", bucket_of("offset")).repartition(*PARTITION_ID, "bucket") \
+        .groupBy(*PARTITION_ID, "bucket", "offset").agg(*[F.max(c).alias(c) for c in ("cut", "stored", *columns)])
+    until = Window.partitionBy(*PARTITION_ID, "bucket").orderBy("offset")
+    return per_offset.withColumn("cut", F.max("cut").over(until)).where("stored").select(*RECORD_ID, *columns, "cut")
+
+
 def consumer_lag(log: DataFrame, commits: DataFrame) -> DataFrame:
-    """Unread records per group and partition after the group's latest committed offset."""
+    """Unread records per group and partition after the group's latest committed offset.
+
+    Records are counted once between the positions of all groups; each group adds up the counts from its own position on.
+    """
     pos = broadcast_if_small(positions(commits))
-    recs = records(log, columns=[])
+    cuts = pos.select(*PARTITION_ID, F.col("position").alias("cut")).distinct()
+    counted = since_cut(log, cuts, []).groupBy(*PARTITION_ID, "cut").agg(F.count(F.lit(1)).alias("n"))
+    onward = Window.partitionBy(*PARTITION_ID).orderBy(F.desc("cut"))
+    unread = cuts.join(counted, [*PARTITION_ID, "cut"], "left") \
+        .select(*PARTITION_ID, F.col("cut").alias("position"), F.sum("n").over(onward).alias("remaining"))
     ends = log.groupBy(*PARTITION_ID).agg((F.max("offset") + 1).alias("end_offset"))
-    unread = (recs.join(pos, PARTITION_ID).where(F.col("offset") >= F.col("position"))
-              .groupBy(*COMMIT_ID).agg(F.count(F.lit(1)).alias("remaining")))
-    return (pos.join(ends, PARTITION_ID, "left").join(unread, COMMIT_ID, "left")
+    return (pos.join(ends, PARTITION_ID, "left").join(unread, [*PARTITION_ID, "position"], "left")
             .select(*COMMIT_ID, "position", "end_offset",
                     (F.col("end_offset") - F.col("position")).alias("lag"),
                     F.coalesce("remaining", F.lit(0)).alias("remaining"), "last_commit"))
@@ -389,17 +414,21 @@ def commit_lag_history(log: DataFrame, commits: DataFrame, bucket_us: int = TIME
                     end.alias("end_offset"), (end - F.col("committed_offset")).alias("lag")))
 
 
+REPLAY_BUCKET = 1 << 14
+
+
 def replayed_records(log: DataFrame, commits: DataFrame) -> DataFrame:
     """For every commit that moves a group backwards, the stored records the group will read again.
 
-    Those are the records of the partition with offsets from the new position
-    up to (not including) the previous one. Regressions are few, so they are
-    broadcast after a size check and matched with a range condition.
+    Those are the records of the partition with offsets from the new position up to (not including) the previous
+    one. A regression meets only records of the offset buckets that it reaches into.
     """
+    bucket_of = lambda offset: F.floor(offset / F.lit(REPLAY_BUCKET))
+    reached = F.sequence(bucket_of(F.col("committed_offset")), bucket_of(F.col("previous_offset") - 1))
     regressions = broadcast_if_small(commit_regressions(commits).select(
-        *COMMIT_ID, "commit_ts", "committed_offset", "previous_offset"))
-    recs = records(log, columns=["key"])
-    return (recs.join(regressions, PARTITION_ID)
+        *COMMIT_ID, "commit_ts", "committed_offset", "previous_offset", F.explode(reached).alias("bucket")))
+    recs = records(log, columns=["key"]).withColumn("bucket", bucket_of(F.col("offset")))
+    return (recs.join(regressions, [*PARTITION_ID, "bucket"])
             .where((F.col("offset") >= F.col("committed_offset")) & (F.col("offset") < F.col("previous_offset")))
             .select("group_id", *PARTITION_ID, "commit_ts", "offset", as_text("key").alias("key")))
 

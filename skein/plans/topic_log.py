@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skein.operators import topic_log as ops
+from skein.operators.consumer_groups import processing_delay
 from skein.plans import sql_text as q
 from skein.plans.common import load, workspace
 from skein.sources.tables import OFFSET_COMMITS, TOPIC_RECORDS
@@ -77,6 +78,11 @@ def replayed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.replayed_records(load(spark, data_dir, TOPIC_RECORDS), load(spark, data_dir, OFFSET_COMMITS))
 
 
+def processing_delay_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long records wait until a consumer group has dealt with them, per group, topic and hour."""
+    return processing_delay(load(spark, data_dir, TOPIC_RECORDS), load(spark, data_dir, OFFSET_COMMITS))
+
+
 def header_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic and header key: records carrying it, entries, and records repeating it."""
     return ops.header_inventory(load(spark, data_dir, TOPIC_RECORDS))
@@ -245,3 +251,14 @@ FROM (SELECT *, row_number() OVER w AS rn, count(*) OVER (PARTITION BY topic, "p
       WINDOW w AS (PARTITION BY topic, "partition", key ORDER BY "offset" DESC))
 WHERE rn = 1 AND value IS NOT NULL
 """
+
+PROCESSING_DELAY_BY_GROUP_SQL = f"""
+WITH g AS (SELECT DISTINCT group_id, topic, "partition" FROM offset_commits),
+     d AS (SELECT g.group_id, r.topic, r.timestamp,
+                  (SELECT min(commit_ts) FROM offset_commits c WHERE c.group_id = g.group_id AND c.topic = r.topic
+                          AND c."partition" = r."partition" AND c.committed_offset > r."offset") AS done
+           FROM {q.distinct_records('*')} r JOIN g ON g.topic = r.topic AND g."partition" = r."partition")
+SELECT group_id, topic, date_trunc('hour', timestamp) AS hour, count(done) AS n_done, count_if(done IS NULL) AS n_pending,
+       avg(epoch_us(done) - epoch_us(timestamp)) AS mean_delay_us, max(epoch_us(done) - epoch_us(timestamp)) AS max_delay_us
+FROM d GROUP BY ALL
+"""

@@ -34,6 +34,7 @@ TEMPERATURE_TOPIC = "temperature-topic"
 INPUT_TOPIC = "input-topic"
 SENSOR_TOPICS = [PRESSURE_TOPIC, TEMPERATURE_TOPIC]
 OUTPUT_TOPIC = "output-topic"
+WORD_COUNT_TOPIC = "streams-wordcount-output"
 MERGE_GROUP = "flink-group"
 RELAY_GROUP = "otel-group"
 PRINTER_GROUP = "consumer-group"

@@ -22,7 +22,7 @@ from skein.operators import records as ops
 from skein.operators import traced_jobs, traces
 from skein.operators.publishing import publish_readings
 from skein.operators.tracing import receive_spans, send_spans
-from skein.sources.topics import INPUT_TOPIC, MERGE_GROUP, OUTPUT_TOPIC, RECORD_ID, RELAY_GROUP, SENSOR_TOPICS
+from skein.sources.topics import INPUT_TOPIC, MERGE_GROUP, OUTPUT_TOPIC, RECORD_ID, RELAY_GROUP, SENSOR_TOPICS, WORD_COUNT_TOPIC
 from skein.streaming.copies import first_copies
 from skein.streaming.sinks import clocked_sink, multi_sink, read_output
 
@@ -148,6 +148,37 @@ def start_traced_uppercase_relay(log_stream: DataFrame, root: str, checkpoint: s
     return _trigger(recs.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint), available_now, interval).start()
 
 
+WORD = r"[\p{L}\p{M}\p{N}]+"
+
+
+def start_word_split(log_stream: DataFrame, sink: str, checkpoint: str, topic: str = INPUT_TOPIC,
+                     available_now: bool = True, interval: str | None = None) -> StreamingQuery:
+    """Write every word of a topic's values as a row ``word``: the longest runs of letters, marks and numbers, as they stand."""
+    recs = first_copies(log_stream.where(F.col("topic") == topic).select(*RECORD_ID, "value"))
+    words = recs.select(F.explode(F.regexp_extract_all(as_text("value"), F.lit(WORD), F.lit(0))).alias("word"))
+    writer = words.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now, interval).start(sink)
+
+
+def start_word_count(words: DataFrame, root: str, checkpoint: str, available_now: bool = True, interval: str | None = None) -> StreamingQuery:
+    """Count the words that ``start_word_split`` writes, publishing each count that a micro-batch changes.
+
+    Outputs ``records`` (one per word, for ``streams-wordcount-output``) and ``counts``. State is one number per word.
+    """
+    sink = multi_sink(root, checkpoint, {
+        "records": (lambda b: b.select(F.lit(WORD_COUNT_TOPIC).alias("topic"), F.encode("word", "UTF-8").alias("key"),
+                                       F.encode(F.col("n_occurrences").cast("string"), "UTF-8").alias("value")), "parquet"),
+        "counts": (lambda b: b, "parquet")})
+    counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("n_occurrences"))
+    writer = counts.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now, interval).start()
+
+
+def read_word_counts(spark: SparkSession, root: str) -> DataFrame:
+    """The latest count of each word. Counts only rise, so the largest is the latest."""
+    return read_output(spark, root, "counts").groupBy("word").agg(F.max("n_occurrences").alias("n_occurrences"))
+
+
 def start_topic_printer(log_stream: DataFrame, root: str, checkpoint: str, topic: str = INPUT_TOPIC,
                         available_now: bool = True) -> StreamingQuery:
     """Print ``Consumed: <value>`` per record of a topic; outputs ``lines`` (text) and ``printed``."""

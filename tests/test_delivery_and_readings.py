@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from skein.functions.codec import as_text
 from skein.functions.context import TRACEPARENT
 from skein.operators import delivery, readings
-from skein.operators.consumer_groups import relay_run, start_offsets
-from skein.operators.topic_log import latest_by_key
+from skein.operators.consumer_groups import processing_delay, relay_run, start_offsets
+from skein.operators.topic_log import latest_by_key, since_cut
 from skein.operators.tracing import extract_context
 from skein.session import shared_dir
 from skein.sources.topics import KAFKA_SCHEMA, read_log, stream_log
@@ -145,3 +145,44 @@ def test_keyed_merge_records_and_contexts_without_value(spark):
     assert sorted(r.k + " " + r.v.split("|")[0] for r in keyed) == ["pressure-key PRESSURE", "temperature-key TEMPERATURE"]
     headers = spark.createDataFrame([([],), ([(TRACEPARENT, None)],), (None,)], "headers array<struct<key:string,value:binary>>")
     assert [r.context_status for r in extract_context(headers).collect()] == ["none", "malformed", "none"]
+
+
+def test_processing_delay_ignores_steps_back_and_counts_pending(spark):
+    at = lambda s: T0 + dt.timedelta(seconds=s)
+    rows = [("t", 0, o, o, None, b"x") for o in (0, 1, 2, 5, 9)] + [("t", 0, 1, 1, None, b"x"), ("t", 1, 0, 0, None, b"x"), ("u", 0, 0, 0, None, b"x")]
+    commits = [("g", "t", 0, 2, at(10)), ("g", "t", 0, 1, at(20)), ("g", "t", 0, 2, at(21)), ("g", "t", 0, 6, at(30)), ("g", "t", 0, 2, at(10)),
+               ("h", "t", 0, 0, at(5)), ("h", "t", 1, 1, at(-3)), ("h", "gone", 0, 7, at(1))]
+    commits = spark.createDataFrame(commits, "group_id string, topic string, partition int, committed_offset bigint, commit_ts timestamp")
+    got = {r.group_id: tuple(r)[1:2] + tuple(r)[3:] for r in processing_delay(log(spark, rows), commits).collect()}
+    assert got == {"g": ("t", 4, 1, (10 + 9 + 28 + 25) * 1e6 / 4, 28_000_000), "h": ("t", 1, 5, -3e6, -3_000_000)}
+
+
+def test_records_take_the_last_cut_across_buckets(spark):
+    rows = log(spark, [("t", 0, o, 0, None, None) for o in range(0, 60, 3)] * 2 + [("t", 1, 5, 0, None, None)])
+    cuts = [7, 8, 30, 90]
+    got = since_cut(rows, spark.createDataFrame([("t", 0, c) for c in cuts], "topic string, partition int, cut bigint"), [], bucket=4)
+    assert sorted((r.partition, r.offset, r.cut) for r in got.collect()) == [
+        *[(0, o, max((c for c in cuts if c <= o), default=None)) for o in range(0, 60, 3)], (1, 5, None)]
+
+
+def test_backlog_carries_waits_over_hours(spark):
+    hour = 3_600_000_000
+    waits = [(hour - 5, hour), (hour - 5, hour + 7), (hour - 1, 3 * hour + 1), (hour + 7, hour + 9), (4, 4), (9, 3)]
+    rows = [row for i, (sent, received) in enumerate(waits) for row in (
+        span("t", f"s{i}", None, kind="PRODUCER", start=sent), span("t", f"r{i}", f"s{i}", start=received, service=None), span("t", f"r{i}", f"s{i}", start=0, arrive_s=9))]
+    got = delivery.backlog_by_hour(spark.createDataFrame(rows, SPAN_SCHEMA)).selectExpr("topic", "service_name", "unix_seconds(hour) / 3600", "peak_waiting", "waiting_at_end")
+    assert sorted(tuple(r) for r in got.collect()) == [("input-topic", None, 0, 3, 3), ("input-topic", None, 1, 2, 1), ("input-topic", None, 3, 1, 0)]
+
+
+def test_words_are_counted_once_over_restarts(spark):
+    source, out, checkpoint = (temp_folder(spark, name) for name in ("words-log", "words", "words-checkpoint"))
+    texts = ["one two,two", "Straße e\u0301t\u00e9 x2-²", None, "", "\U0001d400b one"]
+    rows = [("input-topic", 0, o, 0, None, None if text is None else text.encode()) for o, text in enumerate(texts)] + [("input-topic", 0, 9, 0, None, b"a\xffb"), ("other", 0, 1, 0, None, b"one")]
+    for part in (rows[:2], rows, []):
+        log(spark, part).write.mode("append").parquet(source)
+        jobs.start_word_split(stream_log(spark, source), f"{out}/words", f"{checkpoint}-split").awaitTermination()
+        jobs.start_word_count(spark.readStream.schema("word string").parquet(f"{out}/words"), out, checkpoint).awaitTermination()
+    want = {"one": 2, "two": 2, "Straße": 1, "e\u0301t\u00e9": 1, "x2": 1, "²": 1, "\U0001d400b": 1, "a": 1, "b": 1}
+    assert {r.word: r.n_occurrences for r in jobs.read_word_counts(spark, out).collect()} == want
+    published = sinks.read_output(spark, out, "records").select(as_text("key").alias("k"), as_text("value").alias("v"))
+    assert sorted(r.v for r in published.where("k = 'one'").collect()) == ["1", "2"]

@@ -60,6 +60,8 @@ CASES = [
     (readings.sensor_pairs, readings.SENSOR_PAIRS_SQL),
     (readings.sensor_hourly_stats, readings.SENSOR_HOURLY_STATS_SQL),
     (readings.sensor_outages, readings.SENSOR_OUTAGES_SQL),
+    (topic_log.processing_delay_by_group, topic_log.PROCESSING_DELAY_BY_GROUP_SQL),
+    (delivery.message_backlog_by_hour, delivery.MESSAGE_BACKLOG_BY_HOUR_SQL),
     (delivery.message_delivery_audit, delivery.MESSAGE_DELIVERY_AUDIT_SQL),
     (delivery.trace_gaps_by_service, delivery.TRACE_GAPS_BY_SERVICE_SQL),
     (delivery.message_routes, delivery.MESSAGE_ROUTES_SQL),
