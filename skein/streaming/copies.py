@@ -53,8 +53,10 @@ def _keep_new(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) ->
 def first_copies(stream: DataFrame) -> DataFrame:
     """One row per record (``topic, partition, offset``, never null), however late its copies arrive; no watermark.
 
-    Other columns keep their values and types.
+    Other columns keep their values and types. A table that is no stream needs no state and gives the same rows.
     """
+    if not stream.isStreaming:
+        return stream.dropDuplicates(RECORD_ID)
     carried = [f for f in stream.schema if f.name not in RECORD_ID]
     packed = stream.select(*RECORD_ID, *(_packed(f.name, f.dataType) for f in carried))
     blocks = packed.withColumn("_block", F.shiftright("offset", BLOCK.bit_length() - 1)).groupBy("topic", "partition", "_block")
